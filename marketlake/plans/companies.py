@@ -13,8 +13,11 @@ from marketlake.sources import schemas, storage
 
 def silver_company_load(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_folder(spark, "silver_companies")
-    storage.write_silver(layers.silver_companies(spark, root), out)
-    return storage.read_silver(spark, out, schemas.SILVER_COMPANIES)
+    df = layers.silver_companies(spark, root)
+    storage.write_silver(df, out)
+    # The frame written is returned as is: listing every day folder back
+    # would cost more than recomputing the plan.
+    return df
 
 
 def listing_stub_fill(spark: SparkSession, root: str) -> DataFrame:

@@ -12,8 +12,11 @@ from marketlake.sources import schemas, storage
 
 def silver_macro_load(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_folder(spark, "silver_macro")
-    storage.write_silver(layers.silver_macro(spark, root), out)
-    return storage.read_silver(spark, out, schemas.SILVER_MACRO)
+    df = layers.silver_macro(spark, root)
+    storage.write_silver(df, out)
+    # The frame written is returned as is: listing every day folder back
+    # would cost more than recomputing the plan.
+    return df
 
 
 def fact_macro_load(spark: SparkSession, root: str) -> DataFrame:

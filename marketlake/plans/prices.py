@@ -15,8 +15,11 @@ def silver_prices_load(spark: SparkSession, root: str) -> DataFrame:
     """Clean both feeds' landed bars into the silver price table (one bar
     per ticker and day), written partitioned by run date."""
     out = new_run_folder(spark, "silver_prices")
-    storage.write_silver(layers.silver_prices(spark, root), out)
-    return storage.read_silver(spark, out, schemas.SILVER_PRICES)
+    df = layers.silver_prices(spark, root)
+    storage.write_silver(df, out)
+    # The frame written is returned as is: listing every day folder back
+    # would cost more than recomputing the plan.
+    return df
 
 
 def dim_date_build(spark: SparkSession, root: str) -> DataFrame:

@@ -42,14 +42,24 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 # ---------------------------------------------------------------- bronze
 
+
+def _partitioned_writer(df: DataFrame, path: str):
+    """Writer by ``run_date`` that replaces only the days present in ``df``.
+
+    A table that does not exist yet has nothing to replace, so it is written
+    directly; otherwise dynamic partition overwrite stages the new days and
+    swaps only those folders.
+    """
+    w = df.write.partitionBy("run_date")
+    if path_exists(df.sparkSession, path):
+        return w.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return w.mode("errorifexists")
+
+
 def write_bronze(df: DataFrame, root: str, source: str) -> None:
     """Write records as NDJSON under ``root/source/run_date=<d>/``, replacing those days."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date")
-        .json(f"{root.rstrip('/')}/{source}")
-    )
+    path = f"{root.rstrip('/')}/{source}"
+    _partitioned_writer(df, path).json(path)
 
 
 def read_bronze(spark: SparkSession, root: str, source: str, schema: str, run_date: str | None = None) -> DataFrame:
@@ -84,12 +94,7 @@ def bronze_run_dates(spark: SparkSession, root: str, source: str) -> list[str]:
 def write_silver(df: DataFrame, path: str) -> None:
     """Write a silver table partitioned by ``run_date``, replacing only the
     partitions present in ``df``."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date")
-        .parquet(path)
-    )
+    _partitioned_writer(df, path).parquet(path)
 
 
 def read_silver(spark: SparkSession, path: str, schema: str, run_date: str | None = None) -> DataFrame:
@@ -148,7 +153,7 @@ def read_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(latest).select(*struct(schema).names)
 
 
-def write_snapshot(df: DataFrame, path: str, cluster_by: list[str] | None = None) -> str:
+def write_snapshot(df: DataFrame, path: str, cluster_by: list[str] | None = None, version: int | None = None) -> str:
     """Write ``df`` as the next snapshot of the table at ``path`` and return its folder.
 
     ``df`` may be computed from the current snapshot: that folder is left as
@@ -157,10 +162,13 @@ def write_snapshot(df: DataFrame, path: str, cluster_by: list[str] | None = None
     folder's files only when the job succeeds).
     """
     spark = df.sparkSession
-    versions = snapshot_versions(spark, path)
-    nxt = (versions[-1] + 1) if versions else 0
-    target = f"{path.rstrip('/')}/v={nxt:08d}"
+    if version is None:
+        versions = snapshot_versions(spark, path)
+        version = (versions[-1] + 1) if versions else 0
+    target = f"{path.rstrip('/')}/v={version:08d}"
     if cluster_by:
         df = df.sortWithinPartitions(*cluster_by)
-    df.write.mode("errorifexists").parquet(target)
+    # A given version is written by one job only; rewriting an explicit
+    # version (a retried stream batch) replaces its incomplete files.
+    df.write.mode("overwrite").parquet(target)
     return target
