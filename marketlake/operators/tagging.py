@@ -46,6 +46,8 @@ class Lexicon:
 
 
 def _hit(text: Column, keywords: list[str]) -> Column:
+    """Whether any keyword occurs in ``text`` as a plain substring (OR of
+    ``contains`` tests, which beat one alternation regex per label)."""
     cond = F.lit(False)
     for kw in sorted(set(keywords)):
         cond = cond | text.contains(F.lit(kw))
@@ -72,30 +74,29 @@ def authority_weight(text: Column, is_legal: Column, lex: Lexicon) -> Column:
     return F.greatest(F.lit(1), F.when(is_legal, F.lit(2)).otherwise(F.lit(1)), *parts).cast("int")
 
 
-def tag_columns(title: Column, source: Column, source_type: Column, lex: Lexicon) -> dict[str, Column]:
-    """The eight tag columns for one article, as native expressions."""
-    t = F.lower(F.coalesce(title, F.lit("")))
-    st = F.coalesce(source_type, F.lit(""))
-    is_legal = F.when(st == "", F.lit("news")).otherwise(st) == F.lit("legal")
-    ts = F.lower(F.concat(F.coalesce(title, F.lit("")), F.lit(" "), F.coalesce(source, F.lit(""))))
-    cols = {out: label_set(t, lex.labels.get(kind, {})) for kind, out in TAG_KINDS.items()}
-    cols["impact"] = impact(t, lex)
-    cols["weight"] = authority_weight(ts, is_legal, lex)
-    cols["is_legal"] = is_legal
-    cols["category"] = (
-        F.when(cols["companies"] != "", "company")
-        .when(cols["sectors"] != "", "sector")
-        .when(cols["countries"] != "", "country")
-        .otherwise("general")
-    )
-    return cols
-
-
 def tag_articles(df: DataFrame, lexicon: DataFrame | Lexicon, title: str = "title", source: str = "source",
                  source_type: str = "source_type") -> DataFrame:
-    """Add companies, sectors, countries, topics, impact, weight, is_legal and category."""
+    """Add companies, sectors, countries, topics, impact, weight, is_legal and category.
+
+    The lower-cased texts are computed once, the tags from them, and the
+    category from the tags, each step referring to the previous one's columns.
+    """
     lex = lexicon if isinstance(lexicon, Lexicon) else Lexicon.from_table(lexicon)
-    # Tag expressions reference each other (category uses companies); build
-    # them once and add them together so the plan stays one projection.
-    cols = tag_columns(F.col(title), F.col(source), F.col(source_type), lex)
-    return df.withColumns(cols)
+    st = F.coalesce(F.col(source_type), F.lit(""))
+    texts = df.withColumns({
+        "_t": F.lower(F.coalesce(F.col(title), F.lit(""))),
+        "_ts": F.lower(F.concat(F.coalesce(F.col(title), F.lit("")), F.lit(" "), F.coalesce(F.col(source), F.lit("")))),
+        "is_legal": F.when(st == "", F.lit("news")).otherwise(st) == F.lit("legal"),
+    })
+    t = F.col("_t")
+    tags = {out: label_set(t, lex.labels.get(kind, {})) for kind, out in TAG_KINDS.items()}
+    tags["impact"] = impact(t, lex)
+    tags["weight"] = authority_weight(F.col("_ts"), F.col("is_legal"), lex)
+    tagged = texts.withColumns(tags)
+    category = (
+        F.when(F.col("companies") != "", "company")
+        .when(F.col("sectors") != "", "sector")
+        .when(F.col("countries") != "", "country")
+        .otherwise("general")
+    )
+    return tagged.withColumn("category", category).drop("_t", "_ts")
