@@ -1,12 +1,13 @@
 """Income-flow graphs: per ticker and fiscal year, weighted links between line items.
 
-A graph is small (one model answer), so per-graph work uses ordered arrays
-and windows keyed by the graph; graphs are spread over tasks by key.
+A graph is small (one model answer), so it is gathered into one row of
+ordered arrays by a single shuffle, and everything else is computed from
+those arrays with higher-order functions: no further joins or shuffles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.lineitems import OTHER_EXPENSES_LABEL, classify_line_item, is_net_profit_label
@@ -49,65 +50,75 @@ def line_item_classes(flows: DataFrame) -> DataFrame:
     return labels.select("label", classify_line_item(F.col("label")).alias("kind"))
 
 
-def _with_sink_flag(links: DataFrame) -> DataFrame:
-    sources = links.select(*GRAPH, F.col("source").alias("target")).distinct().withColumn("_has_out", F.lit(True))
-    return links.join(sources, GRAPH + ["target"], "left").withColumn("to_sink", F.col("_has_out").isNull()).drop("_has_out")
+def _sum_values(links: Column) -> Column:
+    return F.aggregate(links, F.lit(0.0), lambda acc, x: acc + x["value"])
 
 
-def collapse_minor_flows(graph: DataFrame, share: float = 0.06) -> DataFrame:
-    """Per source node, links to sinks carrying less than ``share`` of its
-    outflow merge into one link to the other-expenses node when there are at
-    least two of them; every node's total outflow is unchanged."""
-    links = _with_sink_flag(graph_links(graph))
-    w = Window.partitionBy(*GRAPH, "source")
-    total = F.sum("value").over(w)
-    small = F.col("to_sink") & (F.col("value") < F.lit(share) * F.col("_total"))
-    marked = links.withColumn("_total", total).withColumn("_small", small)
-    marked = marked.withColumn("_n_small", F.sum(F.col("_small").cast("int")).over(w))
-    merge = F.col("_small") & (F.col("_n_small") >= 2)
-    kept = marked.where(~merge).select(*GRAPH, "source", "target", "value")
-    merged = marked.where(merge).groupBy(*GRAPH, "source").agg(F.sum("value").alias("value")).select(
-        *GRAPH, "source", F.lit(OTHER_EXPENSES_LABEL).alias("target"), "value"
-    )
-    return kept.unionByName(merged)
-
+def collapsed_links(links: Column, share: float = 0.06) -> Column:
+    """The links of one graph after merging each source node's small links
+    to sinks (below ``share`` of its outflow, at least two of them) into one
+    link to the other-expenses node.  Works on the graph's own array, so
+    collapsing needs no join or shuffle."""
+    sources = F.array_distinct(F.transform(links, lambda x: x["source"]))
 
-def flow_totals(graph: DataFrame, collapsed: DataFrame) -> DataFrame:
-    """Revenue, net income, costs, net margin and cost ratio per graph."""
-    links = graph_links(graph)
-    targets = links.select(*GRAPH, F.col("target").alias("source")).distinct()
-    revenue = links.join(targets, GRAPH + ["source"], "left_anti").groupBy(*GRAPH).agg(F.sum("value").alias("revenue"))
+    def outflow(src):
+        return _sum_values(F.filter(links, lambda x: x["source"] == src))
 
-    inflow = collapsed.groupBy(*GRAPH, F.col("target").alias("node")).agg(F.sum("value").alias("inflow"))
-    nodes = graph.select(*GRAPH, F.posexplode("nodes").alias("ni", "node"))
-    profit_node = nodes.where(is_net_profit_label(F.col("node"))).groupBy(*GRAPH).agg(F.min_by("node", "ni").alias("node"))
-    net = profit_node.join(inflow, GRAPH + ["node"], "left").select(*GRAPH, F.coalesce("inflow", F.lit(0.0)).alias("net_income"))
+    def small(link):
+        return ~F.array_contains(sources, link["target"]) & (link["value"] < F.lit(share) * outflow(link["source"]))
 
-    out_nodes = collapsed.select(*GRAPH, F.col("source").alias("node")).distinct()
-    cost_nodes = inflow.join(out_nodes, GRAPH + ["node"], "left_anti").where(classify_line_item(F.col("node")).isin("cost", "other"))
-    costs = cost_nodes.groupBy(*GRAPH).agg(F.sum("inflow").alias("costs"))
+    def n_small(src):
+        return F.size(F.filter(links, lambda x: (x["source"] == src) & small(x)))
 
-    base = graph.select(*GRAPH)
-    j = base.join(revenue, GRAPH, "left").join(net, GRAPH, "left").join(costs, GRAPH, "left")
-    j = j.withColumn("costs", F.coalesce("costs", F.lit(0.0)))
-    rev = F.when(F.col("revenue") != 0, F.col("revenue"))
-    return j.select(
-        *GRAPH, "revenue", "net_income", "costs",
-        (F.lit(100.0) * F.col("net_income") / rev).alias("net_margin"), (F.lit(100.0) * F.col("costs") / rev).alias("cost_ratio"),
+    kept = F.filter(links, lambda x: ~(small(x) & (n_small(x["source"]) >= 2)))
+    merged = F.transform(
+        F.filter(sources, lambda src: n_small(src) >= 2),
+        lambda src: F.struct(src.alias("source"), F.lit(OTHER_EXPENSES_LABEL).alias("target"),
+                             _sum_values(F.filter(links, lambda x: (x["source"] == src) & small(x))).alias("value")),
     )
+    plain = F.transform(kept, lambda x: F.struct(x["source"].alias("source"), x["target"].alias("target"), x["value"].alias("value")))
+    return F.concat(plain, merged)
 
 
-def flow_shares(collapsed: DataFrame, totals: DataFrame) -> DataFrame:
-    """Each collapsed link and node as a percentage of its graph's revenue, with its kind."""
-    link_rows = collapsed.select(*GRAPH, F.lit("link").alias("element"), "source", "target", F.col("target").alias("label"), "value")
-    outs = collapsed.groupBy(*GRAPH, F.col("source").alias("node")).agg(F.sum("value").alias("out"))
-    ins = collapsed.groupBy(*GRAPH, F.col("target").alias("node")).agg(F.sum("value").alias("inn"))
-    node_vals = outs.join(ins, GRAPH + ["node"], "full")
-    node_rows = node_vals.select(
-        *GRAPH, F.lit("node").alias("element"), F.col("node").alias("source"), F.lit(None).cast("string").alias("target"),
-        F.col("node").alias("label"), F.greatest(F.coalesce("out", F.lit(0.0)), F.coalesce("inn", F.lit(0.0))).alias("value"),
-    )
-    rows = link_rows.unionByName(node_rows).join(totals.select(*GRAPH, "revenue"), GRAPH, "left")
+def collapse_minor_flows(graph: DataFrame, share: float = 0.06) -> DataFrame:
+    """Per source node, links to sinks carrying less than ``share`` of its
+    outflow merge into one link to the other-expenses node when there are at
+    least two of them; every node's total outflow is unchanged."""
+    return graph.select(*GRAPH, F.explode(collapsed_links(F.col("links"), share)).alias("l")).select(
+        *GRAPH, "l.source", "l.target", "l.value")
+
+
+def flow_totals(graph: DataFrame, share: float = 0.06) -> DataFrame:
+    """Revenue, net income, costs, net margin and cost ratio per graph, each
+    computed from the graph's own arrays."""
+    links = F.col("links")
+    targets = F.transform(links, lambda x: x["target"])
+    revenue = _sum_values(F.filter(links, lambda x: ~F.array_contains(targets, x["source"])))
+    c = F.col("collapsed")
+    c_sources = F.transform(c, lambda x: x["source"])
+    net_node = F.get(F.filter(F.col("nodes"), lambda n: is_net_profit_label(n)), 0)
+    net_income = F.when(net_node.isNotNull(), _sum_values(F.filter(c, lambda x: x["target"] == net_node)))
+    costs = _sum_values(F.filter(c, lambda x: ~F.array_contains(c_sources, x["target"]) & classify_line_item(x["target"]).isin("cost", "other")))
+    base = graph.select(*GRAPH, "links", "nodes", collapsed_links(links, share).alias("collapsed"))
+    out = base.select(*GRAPH, revenue.alias("revenue"), net_income.alias("net_income"), costs.alias("costs"))
+    rev = F.when(F.col("revenue") != 0, F.col("revenue"))
+    return out.select(*GRAPH, "revenue", "net_income", "costs", (F.lit(100.0) * F.col("net_income") / rev).alias("net_margin"),
+                      (F.lit(100.0) * F.col("costs") / rev).alias("cost_ratio"))
+
+
+def flow_shares(graph: DataFrame, share: float = 0.06) -> DataFrame:
+    """Each collapsed link and node as a percentage of its graph's revenue,
+    with its line-item kind; a node's value is the larger of its inflow and outflow."""
+    totals = flow_totals(graph, share).select(*GRAPH, "revenue")
+    base = graph.select(*GRAPH, collapsed_links(F.col("links"), share).alias("c")).join(totals, GRAPH)
+    c = F.col("c")
+    link_rows = F.transform(c, lambda x: F.struct(F.lit("link").alias("element"), x["source"].alias("source"), x["target"].alias("target"),
+                                                  x["target"].alias("label"), x["value"].alias("value")))
+    nodes = F.array_distinct(F.flatten(F.transform(c, lambda x: F.array(x["source"], x["target"]))))
+    node_rows = F.transform(nodes, lambda n: F.struct(
+        F.lit("node").alias("element"), n.alias("source"), F.lit(None).cast("string").alias("target"), n.alias("label"),
+        F.greatest(_sum_values(F.filter(c, lambda x: x["source"] == n)), _sum_values(F.filter(c, lambda x: x["target"] == n))).alias("value")))
+    rows = base.select(*GRAPH, "revenue", F.explode(F.concat(link_rows, node_rows)).alias("r")).select(*GRAPH, "revenue", "r.*")
     rev = F.when(F.col("revenue") != 0, F.col("revenue"))
     return rows.select(*GRAPH, "element", "source", "target", "label", "value",
                        (F.lit(100.0) * F.col("value") / rev).alias("share_pct"), classify_line_item(F.col("label")).alias("kind"))
@@ -115,5 +126,3 @@ def flow_shares(collapsed: DataFrame, totals: DataFrame) -> DataFrame:
 
 def flow_years(flows: DataFrame) -> DataFrame:
     return flows.select(*GRAPH).distinct()
-
-

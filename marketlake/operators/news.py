@@ -81,29 +81,27 @@ def gold_news_history(silver: DataFrame, existing: DataFrame | None = None, look
     appended before it is older than ``run_date - lookback_days``.  Rows of
     ``existing`` (the stored table) seed the fold.  Returns only new rows.
     """
-    s = silver.where(F.col("run_date").isNotNull()).withColumn("_day", F.to_date("pub_date"))
-    events = s.select("article_id", F.col("run_date").alias("_d"), F.col("_day"), F.lit(False).alias("_old"))
+    row = F.struct(*[F.col(c) for c in NEWS_COLUMNS])
+    s = silver.where(F.col("run_date").isNotNull())
+    events = s.select("article_id", F.struct(
+        F.lit(True).alias("n"), F.col("run_date").alias("d"), F.to_date("pub_date").alias("p"), row.alias("row")).alias("e"))
     if existing is not None:
-        seed = existing.groupBy("article_id").agg(F.max(F.to_date("pub_date")).alias("_day"))
-        events = events.unionByName(
-            seed.select("article_id", F.lit(None).cast("date").alias("_d"), "_day", F.lit(True).alias("_old"))
-        )
+        seed = existing.groupBy("article_id").agg(F.max(F.to_date("pub_date")).alias("p"))
+        events = events.unionByName(seed.select("article_id", F.struct(
+            F.lit(False).alias("n"), F.lit(None).cast("date").alias("d"), F.col("p"),
+            F.lit(None).cast(silver.select(row.alias("r")).schema["r"].dataType).alias("row")).alias("e")))
     # Stored rows (n = false) sort before new ones, then by run date.
-    per_id = events.groupBy("article_id").agg(
-        F.array_sort(F.collect_list(F.struct((~F.col("_old")).alias("n"), F.col("_d").alias("d"), F.col("_day").alias("p")))).alias("ev")
-    )
-    init = F.struct(F.lit(None).cast("date").alias("mx"), F.array().cast("array<date>").alias("kept"))
+    per_id = events.groupBy("article_id").agg(F.array_sort(F.collect_list("e")).alias("ev"))
+    init = F.struct(F.lit(None).cast("date").alias("mx"), F.filter(F.col("ev.row"), lambda r: F.lit(False)).alias("kept"))
 
     def step(acc, e):
         take = e["n"] & (acc["mx"].isNull() | (acc["mx"] < F.date_sub(e["d"], lookback_days)))
         newmx = F.when(~e["n"] | take, F.greatest(acc["mx"], e["p"])).otherwise(acc["mx"])
-        # A null publication day never blocks later rows.
-        newmx = F.when(e["p"].isNull(), acc["mx"]).otherwise(newmx)
-        kept = F.when(take, F.array_append(acc["kept"], e["d"])).otherwise(acc["kept"])
+        kept = F.when(take, F.array_append(acc["kept"], e["row"])).otherwise(acc["kept"])
         return F.struct(newmx.alias("mx"), kept.alias("kept"))
 
-    decided = per_id.select("article_id", F.explode(F.aggregate(F.col("ev"), init, step)["kept"]).alias("run_date"))
-    return s.drop("_day").join(decided, ["article_id", "run_date"], "left_semi").select(*NEWS_COLUMNS)
+    kept = per_id.select(F.explode(F.aggregate(F.col("ev"), init, step)["kept"]).alias("r"))
+    return kept.select("r.*")
 
 
 def _tag_contains(tags: Column, value: Column, exact: bool = False) -> Column:

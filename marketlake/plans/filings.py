@@ -146,14 +146,11 @@ def minor_flow_collapse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flow_totals(spark: SparkSession, root: str) -> DataFrame:
-    g = flows.flow_graph(_flows(spark, root))
-    return flows.flow_totals(g, flows.collapse_minor_flows(g))
+    return flows.flow_totals(flows.flow_graph(_flows(spark, root)))
 
 
 def flow_shares(spark: SparkSession, root: str) -> DataFrame:
-    g = flows.flow_graph(_flows(spark, root))
-    c = flows.collapse_minor_flows(g)
-    return flows.flow_shares(c, flows.flow_totals(g, c))
+    return flows.flow_shares(flows.flow_graph(_flows(spark, root)))
 
 
 def flow_year_list(spark: SparkSession, root: str) -> DataFrame:

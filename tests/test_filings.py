@@ -99,7 +99,7 @@ def test_flow_graph_order_and_totals(spark):
     g = graph(spark, [("Revenue", "Cost of sales", 60.0), ("Revenue", "Net profit", 40.0), ("Net profit", "Dividends", 10.0)])
     row = g.first()
     assert row.nodes == ["Revenue", "Cost of sales", "Net profit", "Dividends"]
-    t = flows.flow_totals(g, flows.collapse_minor_flows(g)).first()
+    t = flows.flow_totals(g).first()
     assert (t.revenue, t.net_income, t.costs, t.net_margin) == (100.0, 40.0, 60.0, 40.0)
 
 
