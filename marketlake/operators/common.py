@@ -46,3 +46,16 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     out = local.join(F.broadcast(offsets.select("_pid", "_off")), "_pid")
     return out.withColumn(rank_col, (F.col("_off") + F.col("_ln")).cast("int")).drop("_pid", "_ln", "_off")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores before CPU-heavy row work when the
+    scan yields fewer partitions than cores (a small single-row-group file).
+
+    Large inputs already scan as many partitions and pass through unchanged,
+    so no shuffle is added where it would not pay.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import parse_pub_date
-from marketlake.operators.common import latest_per_key, top_k_per_key
+from marketlake.operators.common import latest_per_key, spread, top_k_per_key
 from marketlake.operators.tagging import Lexicon, tag_articles
 from marketlake.sources.schemas import NEWS_COLUMNS
 
@@ -48,7 +48,7 @@ def silver_news(raw: DataFrame, lexicon: DataFrame | Lexicon, as_of: str) -> Dat
 
     Tags are computed from the title and the source and type as landed.
     """
-    norm = normalize_news(raw, as_of)
+    norm = spread(normalize_news(raw, as_of))
     tagged = tag_articles(norm, lexicon, title="title", source="raw_source", source_type="raw_source_type")
     best = latest_per_key(tagged, ["article_id", "run_date"], [F.col("seq").desc()])
     return best.select(*NEWS_COLUMNS)
