@@ -4,9 +4,9 @@ from __future__ import annotations
 
 
 def all_sql() -> dict[str, str]:
-    from marketlake.plans import sql_macro, sql_news, sql_prices
+    from marketlake.plans import sql_filings, sql_macro, sql_news, sql_prices
 
     out: dict[str, str] = {}
-    for mod in (sql_prices, sql_macro, sql_news):
+    for mod in (sql_prices, sql_macro, sql_news, sql_filings):
         out.update(mod.ORACLES)
     return out

@@ -2,14 +2,14 @@
 
 import pytest
 
-from marketlake.plans import companies, macro, news, prices, quality, geo, sql_macro, sql_news, sql_prices
+from marketlake.plans import companies, filings, geo, macro, news, prices, quality, sql_filings, sql_macro, sql_news, sql_prices
 from tests.compare import duck, rows_equal
 from tests.conftest import data_dir
 
 JOBS = {}
-for mod in (sql_prices, sql_macro, sql_news):
+for mod in (sql_prices, sql_macro, sql_news, sql_filings):
     for name, sql in mod.ORACLES.items():
-        fn = next(getattr(m, name) for m in (prices, macro, companies, news, quality, geo) if hasattr(m, name))
+        fn = next(getattr(m, name) for m in (prices, macro, companies, news, quality, geo, filings) if hasattr(m, name))
         JOBS[name] = (fn, sql)
 
 
