@@ -73,3 +73,13 @@ def items(v: Column, path: str = "$") -> Column:
     """Elements of a JSON array as ``array<variant>``; null when not an array."""
     x = field(v, path)
     return F.when(is_array(x), F.try_variant_get(x, "$", "array<variant>"))
+
+
+def number_fields(v: Column) -> Column:
+    """The numeric members of a JSON object as ``map<string,double>``.
+
+    One pass over the object's members; reading many metrics from it is then
+    a map lookup each, which keeps generated code small."""
+    members = F.try_variant_get(v, "$", "map<string,variant>")
+    numeric = F.map_filter(members, lambda k, x: json_type(x).rlike(NUMERIC_TYPES))
+    return F.transform_values(numeric, lambda k, x: F.try_variant_get(x, "$", "double"))

@@ -32,16 +32,15 @@ def catalog_keys(catalog: DataFrame) -> DataFrame:
 def statement_rows(catalog: DataFrame, responses: DataFrame) -> DataFrame:
     """Statement answers joined to their report: keys, currency, units, the
     23 metrics and provenance.  An answer with every metric null gives no row."""
-    ans = parsed_answers(responses, "statement")
-    metrics = [J.number(F.col("v"), f"$.{m}").alias(m) for m in STATEMENT_METRICS]
+    ans = parsed_answers(responses, "statement").withColumn("nums", J.number_fields(F.col("v")))
+    # An answer needs at least one numeric metric; tested on the map's keys
+    # so the map expression is referenced once.
+    ans = ans.where(F.exists(F.map_keys("nums"), lambda k: k.isin(STATEMENT_METRICS)))
+    metrics = [F.col("nums")[m].alias(m) for m in STATEMENT_METRICS]
     rows = ans.select(
         "report_id", J.text(F.col("v"), "$.currency").alias("currency"), J.text(F.col("v"), "$.units").alias("units"),
         *metrics, "extracted_at", "extractor",
     )
-    any_metric = F.lit(False)
-    for m in STATEMENT_METRICS:
-        any_metric = any_metric | F.col(m).isNotNull()
-    rows = rows.where(any_metric)
     rows = latest_per_key(rows, ["report_id", "extracted_at"], [F.col("extractor").desc_nulls_last(), F.col("currency"), F.col("units")])
     joined = rows.join(catalog_keys(catalog), "report_id")
     return joined.select("report_id", "ticker", "fiscal_year", "quarter", "currency", "units", *STATEMENT_METRICS,
