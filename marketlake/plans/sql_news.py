@@ -1,4 +1,8 @@
-"""Reference SQL (DuckDB dialect) for tagging, language detection and the silver news load."""
+"""Reference SQL (DuckDB dialect) for tagging, language detection, the silver and gold news
+loads and the news queries."""
+
+from marketlake.plans.sql_macro import MACRO_FACTS_SQL
+from marketlake.plans.sql_prices import PRICE_FACTS_SQL, PRICE_MOVE_SQL
 
 LANDED_LINES_SQL = "SELECT DISTINCT ON (seq) * FROM news_raw ORDER BY seq"
 
@@ -108,6 +112,74 @@ SELECT owner_id, node AS owned_id, sum(product) * 100 AS effective_pct, CAST(min
 FROM paths WHERE owner_id <> node GROUP BY owner_id, node
 """
 
+
+GOLD_NEWS_SQL = f"""
+WITH RECURSIVE s AS (
+  SELECT *, CAST(pub_date AS DATE) AS p, row_number() OVER (PARTITION BY article_id ORDER BY run_date) AS rn
+  FROM ({SILVER_NEWS_SQL}) x WHERE run_date IS NOT NULL
+),
+fold(article_id, rn, mx, taken) AS (
+  SELECT article_id, rn, p, true FROM s WHERE rn = 1
+  UNION ALL
+  SELECT s.article_id, s.rn,
+    CASE WHEN f.mx IS NULL OR f.mx < s.run_date - 14 THEN greatest(f.mx, s.p) ELSE f.mx END,
+    f.mx IS NULL OR f.mx < s.run_date - 14
+  FROM fold f JOIN s ON s.article_id = f.article_id AND s.rn = f.rn + 1
+)
+SELECT article_id, source, source_type, title, url, pub_date, language, companies, sectors, countries, topics, impact,
+       weight, is_legal, category, description, run_date
+FROM s JOIN fold USING (article_id, rn) WHERE taken
+"""
+
+NEWS_SEARCH_SQL = f"""
+SELECT article_id, pub_date, title, source, url, companies, topics, impact, run_date FROM ({GOLD_NEWS_SQL}) g
+WHERE contains(companies, 'DLNM') AND contains(topics, 'earnings')
+  AND CAST(pub_date AS DATE) BETWEEN DATE '2025-01-01' AND DATE '2026-12-31'
+QUALIFY row_number() OVER (PARTITION BY article_id ORDER BY pub_date DESC NULLS LAST, run_date DESC NULLS LAST) = 1
+"""
+
+BRIEFING_SELECTION_SQL = f"""
+SELECT CAST(row_number() OVER w AS INTEGER) AS rank, article_id, title, source, impact, url, weight, pub_date
+FROM (
+  SELECT * FROM ({GOLD_NEWS_SQL}) g WHERE CAST(pub_date AS DATE) >= DATE '2026-12-29'
+  QUALIFY row_number() OVER (PARTITION BY article_id ORDER BY pub_date DESC NULLS LAST, run_date DESC NULLS LAST) = 1
+) d
+WINDOW w AS (ORDER BY CASE WHEN impact IN ('positive', 'negative') THEN 0 ELSE 1 END, weight DESC NULLS LAST,
+                      pub_date DESC NULLS LAST, article_id)
+QUALIFY row_number() OVER w <= 35
+"""
+
+BRIEFING_CONTEXT_SQL = f"""
+SELECT coalesce(string_agg('[' || (rank - 1) || '] [' || coalesce(source, '') || '] ' || coalesce(title, '') || ' (impact: '
+         || CASE WHEN impact IS NULL OR impact = '' THEN 'neutral' ELSE impact END || ')', chr(10) ORDER BY rank), '') AS context,
+       CAST(count(*) AS INTEGER) AS article_count
+FROM ({BRIEFING_SELECTION_SQL}) s
+"""
+
+NEWS_AROUND_SQL = f"""
+WITH facts AS ({PRICE_FACTS_SQL}),
+req AS (
+  SELECT t.ticker, CAST(r.d AS DATE) AS date
+  FROM (SELECT DISTINCT ticker FROM facts) t
+  CROSS JOIN range(TIMESTAMP '2026-12-01', TIMESTAMP '2027-01-01', INTERVAL 1 DAY) r(d)
+),
+g AS ({GOLD_NEWS_SQL})
+SELECT r.ticker, r.date, CAST(row_number() OVER w AS INTEGER) AS rank, g.article_id, g.pub_date, g.title, g.source, g.impact
+FROM req r JOIN g ON contains(g.companies, r.ticker) AND CAST(g.pub_date AS DATE) BETWEEN r.date - 3 AND r.date + 3
+WINDOW w AS (PARTITION BY r.ticker, r.date ORDER BY g.pub_date DESC NULLS LAST, g.article_id, g.run_date)
+QUALIFY row_number() OVER w <= 20
+"""
+
+CAUSALITY_VIEW_SQL = f"""
+WITH m AS ({PRICE_MOVE_SQL}), a AS ({NEWS_AROUND_SQL}), mf AS ({MACRO_FACTS_SQL})
+SELECT m.ticker, m.date, m.bar_date, m.close, m.prev_close, m.change_pct,
+  coalesce((SELECT list({{'rank': a.rank, 'article_id': a.article_id, 'title': a.title, 'pub_date': a.pub_date, 'impact': a.impact}}
+                        ORDER BY a.rank) FROM a WHERE a.ticker = m.ticker AND a.date = m.date), []) AS news,
+  coalesce((SELECT list({{'indicator_name': mf.indicator_name, 'country_code': mf.country_code, 'value': mf.value}}
+                        ORDER BY mf.indicator_name, mf.country_code) FROM mf WHERE mf.year = year(m.date)), []) AS macro
+FROM m
+"""
+
 ORACLES = {
     "news_tagging": NEWS_TAGGING_SQL,
     "title_language_detect": TITLE_LANGUAGE_SQL,
@@ -115,4 +187,10 @@ ORACLES = {
     "bronze_history_scan": BRONZE_HISTORY_SQL,
     "ownership_one_hop": OWNERSHIP_ONE_HOP_SQL,
     "ownership_effective_stakes": OWNERSHIP_EFFECTIVE_SQL,
+    "news_gold_append": GOLD_NEWS_SQL,
+    "news_search": NEWS_SEARCH_SQL,
+    "briefing_selection": BRIEFING_SELECTION_SQL,
+    "briefing_context": BRIEFING_CONTEXT_SQL,
+    "news_around": NEWS_AROUND_SQL,
+    "causality_view": CAUSALITY_VIEW_SQL,
 }
