@@ -23,3 +23,12 @@ def read_report_files(spark: SparkSession, path: str) -> DataFrame:
     year = F.regexp_extract(F.regexp_extract("path", r"/([^/]+)$", 1), r"(20\d{2})", 1)
     out = df.select("path", ticker.alias("ticker"), F.when(year != "", year.cast("bigint")).alias("fiscal_year"), "length")
     return out.where(F.col("fiscal_year").isNotNull()).withColumn("storage_path", storage_path(F.col("ticker"), F.col("fiscal_year")))
+
+
+def read_geojson_files(spark: SparkSession, path: str) -> DataFrame:
+    """GeoJSON files under ``path`` as ``(layer, body)`` rows, the layer being
+    the file name without its extension; feed the result to
+    :func:`marketlake.operators.geo.read_features`."""
+    df = spark.read.text(path, wholetext=True).withColumn("file", F.input_file_name())
+    layer = F.regexp_extract("file", r"([^/]+?)\.(?:geo)?json$", 1)
+    return df.select(layer.alias("layer"), F.col("value").alias("body"))
