@@ -1,6 +1,9 @@
 """Reference SQL (DuckDB dialect) for the payload parsers, map assets and load checks."""
 
-from marketlake.plans.sql_filings import _num
+from marketlake.plans.sql_filings import ANNUAL_SUMMARY_SQL, _num
+from marketlake.plans.sql_macro import COMPANY_VERSIONS_SQL
+from marketlake.plans.sql_news import SILVER_NEWS_SQL
+from marketlake.plans.sql_prices import LATEST_PRICES_SQL, PRICE_FACTS_SQL, SILVER_PRICES_SQL
 
 
 def _pay(kind: str) -> str:
@@ -167,6 +170,53 @@ QUALITY_REPORT_SQL = " UNION ALL ".join(
     f"SELECT dataset, column_name, CAST(t AS BIGINT) AS total_rows, CAST(n AS BIGINT) AS null_count, CAST(d AS BIGINT) AS duplicate_keys "
     f"FROM ({_quality(t, c, k)}) x(dataset, column_name, t, n, d)" for t, (c, k) in _RAW_COLUMNS.items())
 
+_WATCH_BOARD = f"""
+WITH w AS (SELECT DISTINCT ticker FROM fundamentals_static),
+nm AS (SELECT ticker, shortName FROM ({COMPANY_VERSIONS_SQL}) v WHERE is_current),
+lp AS ({LATEST_PRICES_SQL})
+SELECT w.ticker, nm.shortName AS name, lp.close, lp.open, lp.date,
+  CASE WHEN lp.open IS NOT NULL AND lp.open <> 0 THEN (lp.close - lp.open) / lp.open * 100 END AS change_pct
+FROM w LEFT JOIN nm USING (ticker) LEFT JOIN lp USING (ticker)
+"""
+
+QUOTE_BOARD_SQL = f"SELECT ticker, name, close, change_pct FROM ({_WATCH_BOARD}) b"
+
+RANGE_RETURN_SQL = f"""
+WITH b AS ({_WATCH_BOARD}), f AS ({PRICE_FACTS_SQL}),
+r AS (SELECT ticker, CAST(date - 28 AS DATE) AS start_date, date AS end_date, change_pct FROM b WHERE date IS NOT NULL)
+SELECT r.ticker, r.start_date, r.end_date,
+  CASE WHEN s.close IS NOT NULL AND e.close IS NOT NULL
+       THEN (CAST(e.close AS DOUBLE) - CAST(s.close AS DOUBLE)) / CAST(s.close AS DOUBLE) * 100 ELSE r.change_pct END AS return_pct,
+  NOT (s.close IS NOT NULL AND e.close IS NOT NULL) AS fallback
+FROM r LEFT JOIN f s ON s.ticker = r.ticker AND s.date = r.start_date LEFT JOIN f e ON e.ticker = r.ticker AND e.date = r.end_date
+"""
+
+VALUATION_SQL = f"""
+WITH y AS (SELECT * FROM ({ANNUAL_SUMMARY_SQL}) a QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY fiscal_year DESC) = 1),
+lp AS ({LATEST_PRICES_SQL}),
+b AS (
+  SELECT f.ticker, CASE WHEN lp.close <> 0 THEN lp.close END AS price,
+    CAST(CASE WHEN f.shares_outstanding <> 0 THEN f.shares_outstanding END AS DOUBLE) AS shares,
+    y.eps, y.book_value_ps, y.dps, y.ebitda_bn, y.total_debt_bn, y.cash_bn
+  FROM fundamentals_static f LEFT JOIN lp USING (ticker) LEFT JOIN y USING (ticker)
+)
+SELECT ticker, price, price * shares / 1e9 AS market_cap_bn,
+  price / CASE WHEN eps <> 0 THEN eps END AS pe, price / CASE WHEN book_value_ps <> 0 THEN book_value_ps END AS pb,
+  CASE WHEN dps <> 0 THEN dps END / price * 100 AS div_yield_pct,
+  CASE WHEN price * shares / 1e9 IS NOT NULL AND ebitda_bn > 0 THEN (price * shares / 1e9 + total_debt_bn - cash_bn) / ebitda_bn END AS ev_ebitda
+FROM b
+"""
+
+COVERAGE_SQL = f"""
+SELECT 'prices' AS dataset, currency AS grp, count(*) AS rows, min(date) AS first_date, max(date) AS last_date,
+       list_sort(list(DISTINCT ticker) FILTER (WHERE ticker IS NOT NULL)) AS entities
+FROM ({SILVER_PRICES_SQL}) p GROUP BY currency
+UNION ALL
+SELECT 'news', source, count(*), min(CAST(pub_date AS DATE)), max(CAST(pub_date AS DATE)),
+       list_sort(list(DISTINCT language) FILTER (WHERE language IS NOT NULL))
+FROM ({SILVER_NEWS_SQL}) n GROUP BY source
+"""
+
 ORACLES = {
     "exchange_bars_extract": EXCHANGE_BARS_SQL,
     "indicator_extract": INDICATOR_SQL,
@@ -176,4 +226,8 @@ ORACLES = {
     "asset_size_class": ASSET_SIZE_SQL,
     "filing_candidates": FILING_CANDIDATES_SQL,
     "quality_report": QUALITY_REPORT_SQL,
+    "quote_board": QUOTE_BOARD_SQL,
+    "range_return": RANGE_RETURN_SQL,
+    "valuation": VALUATION_SQL,
+    "coverage_report": COVERAGE_SQL,
 }

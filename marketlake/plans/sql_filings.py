@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the statement, flow and analytics jobs."""
 
+from marketlake.functions.lineitems import LINE_ITEM_PATTERNS
 from marketlake.sources.schemas import STATEMENT_METRICS
 
 
@@ -195,6 +196,97 @@ FROM (SELECT report_id, min(ticker) AS ticker, min(fiscal_year) AS fiscal_year F
       GROUP BY report_id HAVING NOT bool_or(coalesce(extracted, false))) p
 """
 
+
+MARK_EXTRACTED_SQL = f"""
+SELECT r.report_id, r.ticker, r.fiscal_year, r.doc_type, r.quarter, r.source_url,
+  CASE WHEN d.report_id IS NOT NULL THEN 'reports/' || r.ticker || '/' || r.ticker || '_' || r.fiscal_year || '_annual_ifrs.pdf'
+       ELSE r.storage_path END AS storage_path,
+  r.filing_date, r.language, d.report_id IS NOT NULL OR r.extracted AS extracted, r.indexed_at
+FROM report_index r LEFT JOIN (SELECT DISTINCT report_id FROM ({STATEMENT_LOAD_SQL}) s) d USING (report_id)
+"""
+
+MISSING_EBITDA_SQL = f"""
+WITH s AS (SELECT DISTINCT report_id, extracted_at, ticker, fiscal_year FROM ({STATEMENT_LOAD_SQL}) x
+           WHERE ebitda IS NULL AND operating_profit IS NOT NULL),
+p AS (SELECT report_id, max(storage_path) AS storage_path FROM report_index
+      WHERE storage_path IS NOT NULL AND storage_path <> '' GROUP BY report_id)
+SELECT s.report_id, s.extracted_at, s.ticker, s.fiscal_year, p.storage_path,
+  CAST(row_number() OVER (ORDER BY s.ticker, s.fiscal_year, s.report_id, s.extracted_at) AS INTEGER) AS rank
+FROM s JOIN p USING (report_id)
+"""
+
+
+def _factor(units: str) -> str:
+    first = f"lower(split_part(trim({units}), ' ', 1))"
+    return f"CASE {first} WHEN 'thousands' THEN 1e3 WHEN 'millions' THEN 1e6 WHEN 'billions' THEN 1e9 ELSE 1e6 END"
+
+
+EBITDA_BACKFILL_SQL = f"""
+WITH a AS (
+  SELECT report_id, {_num('body', '$.ebitda')} AS a_ebitda, {_num('body', '$.depreciation_amortization')} AS a_da,
+         json_extract_string(body, '$.units') AS a_units
+  FROM ({_answers('ebitda')}) x
+  QUALIFY row_number() OVER (PARTITION BY report_id ORDER BY extracted_at DESC, extractor DESC NULLS LAST) = 1
+),
+j AS (
+  SELECT s.report_id, s.extracted_at, s.ebitda, a.report_id IS NOT NULL AS has_answer,
+    coalesce(a.a_ebitda * {_factor('a.a_units')} / {_factor('s.units')},
+             s.operating_profit + a.a_da * {_factor('a.a_units')} / {_factor('s.units')}) AS new
+  FROM ({STATEMENT_LOAD_SQL}) s LEFT JOIN a USING (report_id)
+)
+SELECT report_id, extracted_at, coalesce(ebitda, CASE WHEN has_answer THEN new END) AS ebitda,
+       ebitda IS NULL AND has_answer AND new IS NOT NULL AS filled
+FROM j
+"""
+
+GROWTH_VS_PROFIT_SQL = f"""
+WITH e AS (
+  SELECT ticker, fiscal_year, report_id, {_bn('eff_revenue', 'analytics')} AS rev, {_bn('eff_ebitda', 'analytics')} AS ebitda,
+         {_bn('total_assets', 'analytics')} AS assets
+  FROM ({EFFECTIVE_SQL}) x
+),
+l AS (SELECT *, lag(rev) OVER (PARTITION BY ticker ORDER BY fiscal_year, report_id) AS prev_rev FROM e),
+last AS (SELECT * FROM l QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY fiscal_year DESC, report_id DESC) = 1),
+o AS (
+  SELECT ticker, fiscal_year, {_pct('ebitda', 'rev')} AS ebitda_margin,
+    CASE WHEN rev IS NOT NULL AND rev <> 0 AND prev_rev IS NOT NULL AND prev_rev <> 0 THEN {_pct('rev - prev_rev', 'prev_rev')} END AS revenue_growth,
+    coalesce(assets, 1.0) AS assets_bn
+  FROM last
+)
+SELECT * FROM o WHERE ebitda_margin IS NOT NULL AND revenue_growth IS NOT NULL
+"""
+
+REVENUE_CAGR_SQL = f"""
+WITH e AS (
+  SELECT ticker, fiscal_year, report_id, coalesce({_bn('eff_revenue', 'analytics')}, 0.0) AS rev FROM ({EFFECTIVE_SQL}) x
+),
+f AS (SELECT ticker, fiscal_year AS from_year, rev AS first_rev FROM e
+      QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY fiscal_year, report_id) = 1),
+l AS (SELECT ticker, fiscal_year AS to_year, rev AS last_rev FROM e
+      QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY fiscal_year DESC, report_id DESC) = 1),
+n AS (SELECT ticker, count(*) AS n FROM e GROUP BY ticker)
+SELECT ticker, from_year, to_year, to_year - from_year AS years,
+  {_r('pow(last_rev / first_rev, 1.0 / (to_year - from_year)) * 100 - 100', 1)} AS cagr
+FROM f JOIN l USING (ticker) JOIN n USING (ticker)
+WHERE n >= 2 AND to_year - from_year > 0 AND first_rev > 0 AND last_rev > 0
+"""
+
+
+
+def _classify(label: str) -> str:
+    whens = " ".join(
+        f"WHEN {' OR '.join(f'contains(lower({label}), {chr(39)}{p}{chr(39)})' for p in pats)} THEN '{kind}'"
+        for kind, pats in LINE_ITEM_PATTERNS)
+    return f"CASE {whens} ELSE 'subtotal' END"
+
+
+LINE_ITEM_CLASS_SQL = f"""
+SELECT label, {_classify('label')} AS kind FROM (
+  SELECT source_label AS label FROM ({FLOW_LOAD_SQL}) a UNION SELECT target_label FROM ({FLOW_LOAD_SQL}) b
+) x
+"""
+
+
 ORACLES = {
     "statement_load": STATEMENT_LOAD_SQL,
     "latest_statements": LATEST_STATEMENTS_SQL,
@@ -211,4 +303,10 @@ ORACLES = {
     "flow_year_list": FLOW_YEAR_LIST_SQL,
     "statement_ticker_list": STATEMENT_TICKER_LIST_SQL,
     "pending_reports": PENDING_REPORTS_SQL,
+    "mark_extracted": MARK_EXTRACTED_SQL,
+    "missing_ebitda": MISSING_EBITDA_SQL,
+    "ebitda_backfill": EBITDA_BACKFILL_SQL,
+    "growth_vs_profit": GROWTH_VS_PROFIT_SQL,
+    "revenue_cagr": REVENUE_CAGR_SQL,
+    "line_item_class": LINE_ITEM_CLASS_SQL,
 }
