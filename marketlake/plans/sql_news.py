@@ -180,6 +180,70 @@ SELECT m.ticker, m.date, m.bar_date, m.close, m.prev_close, m.change_pct,
 FROM m
 """
 
+BRIEFING_RESOLVE_SQL = rf"""
+WITH resp AS (
+  SELECT CAST(substr(report_id, 10, 10) AS DATE) AS briefing_date,
+    CASE WHEN starts_with(t, '```')
+         THEN regexp_replace(regexp_replace(split_part(t, '```', 2), '^json', ''), '^\s+|\s+$', '', 'g') ELSE t END AS body
+  FROM (SELECT *, regexp_replace(text, '^\s+|\s+$', '', 'g') AS t FROM model_responses
+        WHERE kind = 'briefing' AND regexp_full_match(report_id, 'briefing-\d{{4}}-\d{{2}}-\d{{2}}')) x
+),
+r AS (SELECT *, coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) AS ok FROM resp),
+arts AS (
+  SELECT * FROM ({GOLD_NEWS_SQL}) g
+  QUALIFY row_number() OVER (PARTITION BY article_id ORDER BY pub_date DESC NULLS LAST, run_date DESC NULLS LAST) = 1
+),
+sel AS (
+  SELECT d.briefing_date, a.url, a.source,
+    row_number() OVER (PARTITION BY d.briefing_date ORDER BY CASE WHEN a.impact IN ('positive', 'negative') THEN 0 ELSE 1 END,
+                       a.weight DESC NULLS LAST, a.pub_date DESC NULLS LAST, a.article_id) AS rank
+  FROM (SELECT DISTINCT briefing_date FROM r) d JOIN arts a ON CAST(a.pub_date AS DATE) >= d.briefing_date - 2
+  QUALIFY rank <= 35
+),
+cnt AS (SELECT briefing_date, CAST(count(*) AS INTEGER) AS article_count FROM sel GROUP BY briefing_date),
+b AS (
+  SELECT r.briefing_date, json_extract_string(r.body, '$.headline') AS headline, s.section, CAST(g.i AS INTEGER) AS pos,
+    json_extract(r.body, '$.' || s.section || '_bullets[' || g.i || ']') AS bullet
+  FROM r CROSS JOIN (VALUES ('kz'), ('world')) s(section)
+  CROSS JOIN LATERAL (SELECT unnest(range(0, CASE WHEN json_type(r.body, '$.' || s.section || '_bullets') = 'ARRAY'
+                      THEN CAST(json_array_length(r.body, '$.' || s.section || '_bullets') AS BIGINT) ELSE 0 END)) AS i) g
+  WHERE r.ok
+),
+bb AS (
+  SELECT b.*, json_extract_string(bullet, '$.text') AS text,
+    CASE WHEN json_type(bullet, '$.ref') IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract(bullet, '$.ref') AS BIGINT) END AS ref,
+    coalesce(c.article_count, 0) AS article_count
+  FROM b LEFT JOIN cnt c USING (briefing_date)
+)
+SELECT bb.briefing_date, bb.headline, bb.section, bb.pos, bb.text, bb.ref,
+  CASE WHEN bb.ref >= 0 AND bb.ref < bb.article_count THEN s.url ELSE '' END AS url,
+  CASE WHEN bb.ref >= 0 AND bb.ref < bb.article_count THEN s.source ELSE '' END AS source,
+  bb.article_count, CAST(NULL AS VARCHAR) AS error
+FROM bb LEFT JOIN sel s ON s.briefing_date = bb.briefing_date AND s.rank = bb.ref + 1
+UNION ALL
+SELECT r.briefing_date, '', NULL, NULL, NULL, NULL, '', '', coalesce(c.article_count, 0), 'invalid response'
+FROM r LEFT JOIN cnt c USING (briefing_date) WHERE NOT r.ok
+"""
+
+CHANNEL_SQL = rf"""
+WITH m AS (
+  SELECT seq, run_date, json_extract_string(body, '$.channel') AS channel, json_extract_string(body, '$.id') AS id,
+    try_strptime(json_extract_string(body, '$.date'), '%Y-%m-%dT%H:%M:%S%z') AS ts, json_extract_string(body, '$.message') AS message
+  FROM feed_payloads WHERE source = 'channel_message' AND json_valid(body)
+),
+a AS (
+  SELECT *, 'https://msg.example/' || channel || '/' || id AS url FROM m
+  WHERE message IS NOT NULL AND regexp_replace(message, '\s', '', 'g') <> ''
+)
+SELECT md5(url) AS article_id, channel AS source, 'news' AS source_type, substr(message, 1, 200) AS title, url,
+  strftime(timezone('UTC', ts) + INTERVAL 5 HOUR, '%Y-%m-%dT%H:%M:%S') || '+05:00' AS pub_date,
+  CASE WHEN length(message) = 0 THEN 'ru'
+       WHEN length(regexp_replace(message, '[^\x{{0400}}-\x{{04FF}}]', '', 'g')) > 0.2 * length(message) THEN 'ru' ELSE 'en' END AS language,
+  substr(message, 1, 500) AS description, run_date
+FROM a
+QUALIFY row_number() OVER (PARTITION BY md5(url) ORDER BY seq DESC) = 1
+"""
+
 ORACLES = {
     "news_tagging": NEWS_TAGGING_SQL,
     "title_language_detect": TITLE_LANGUAGE_SQL,
@@ -193,4 +257,6 @@ ORACLES = {
     "briefing_context": BRIEFING_CONTEXT_SQL,
     "news_around": NEWS_AROUND_SQL,
     "causality_view": CAUSALITY_VIEW_SQL,
+    "briefing_resolve": BRIEFING_RESOLVE_SQL,
+    "channel_extract": CHANNEL_SQL,
 }
