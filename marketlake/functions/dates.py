@@ -65,3 +65,36 @@ def dotted_local_timestamp(text, offset: str = "+05:00") -> Column:
     t = collapse_whitespace(text)
     parsed = F.try_to_timestamp(t, F.lit("dd.MM.yyyy · HH:mm"))
     return F.when(parsed.isNotNull(), F.concat(F.date_format(parsed, "yyyy-MM-dd'T'HH:mm:ss"), F.lit(offset))).otherwise(t)
+
+
+# Russian month names in the genitive, as dates are written ("6 апреля 2026"), January first.
+RU_MONTHS = ["января", "февраля", "марта", "апреля", "мая", "июня", "июля", "августа", "сентября", "октября", "ноября", "декабря"]
+
+
+def local_timestamp(text, style: str, run_date=None, offset: str = "+05:00") -> Column:
+    """A listing's local date text rewritten as ``yyyy-MM-ddTHH:mm:ss+05:00``.
+
+    Styles: ``dotted`` (``09.04.2026 · 15:37``), ``short`` (``09.04.26 15:03``,
+    two-digit years in the 2000s), ``english`` (``April 9, 2026``) and
+    ``russian`` (``от 6 апреля 2026``).  The first three give the collapsed
+    text back when it does not parse; ``russian`` gives ``run_date`` instead,
+    and an unknown month name counts as January.
+    """
+    t = collapse_whitespace(text)
+    if style == "dotted":
+        return dotted_local_timestamp(text, offset)
+    if style in ("short", "english"):
+        pattern = "dd.MM.yy HH:mm" if style == "short" else "MMMM d, yyyy"
+        parsed = F.try_to_timestamp(t, F.lit(pattern))
+        return F.when(parsed.isNotNull(), F.concat(F.date_format(parsed, "yyyy-MM-dd'T'HH:mm:ss"), F.lit(offset))).otherwise(t)
+    if style == "russian":
+        m = F.regexp_extract(F.lower(t), r"(?U)(\d{1,2})\s+(\w+)\s+(\d{4})", 0)
+        day = F.regexp_extract(F.lower(t), r"(?U)(\d{1,2})\s+(\w+)\s+(\d{4})", 1)
+        name = F.regexp_extract(F.lower(t), r"(?U)(\d{1,2})\s+(\w+)\s+(\d{4})", 2)
+        year = F.regexp_extract(F.lower(t), r"(?U)(\d{1,2})\s+(\w+)\s+(\d{4})", 3)
+        month = F.coalesce(F.array_position(F.array(*[F.lit(x) for x in RU_MONTHS]), name).cast("int"), F.lit(0))
+        month = F.when(month == 0, F.lit(1)).otherwise(month)
+        d = F.try_make_timestamp(year.try_cast("int"), month, day.try_cast("int"), F.lit(0), F.lit(0), F.lit(0))
+        fallback = F.concat(F.date_format(run_date if run_date is not None else F.current_date(), "yyyy-MM-dd"), F.lit("T00:00:00"), F.lit(offset))
+        return F.when((m != "") & d.isNotNull(), F.concat(F.date_format(d, "yyyy-MM-dd'T'HH:mm:ss"), F.lit(offset))).otherwise(fallback)
+    raise ValueError(f"unknown date style {style!r}")

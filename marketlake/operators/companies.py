@@ -92,6 +92,14 @@ def _close_versions(starts: DataFrame) -> DataFrame:
     )
 
 
+def changed_keys(dim: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Tickers whose current version differs from the snapshot in any tracked
+    field, compared null-safely (a change to or from null counts)."""
+    cur = dim.where("is_current").select("ticker", *[F.col(c).alias(f"_c_{c}") for c in TRACKED])
+    j = snapshot.select("ticker", *TRACKED).join(cur, "ticker")
+    return j.where(_changed("_c_")).select("ticker").distinct()
+
+
 def merge_company_snapshots(dim: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Merge dated snapshots into a stored dimension, as if each day were
     merged in ascending order.

@@ -262,3 +262,32 @@ def stack_quotes(wide: DataFrame, tickers: list[str], fields: dict[str, str] | N
         structs.append(F.struct(*cols))
     out = wide.select(F.col("date").cast("string").alias("date"), F.inline(F.array(*structs)))
     return out.where(F.col("close").isNotNull())
+
+
+def company_profiles(payloads: DataFrame, source: str = "profile") -> DataFrame:
+    """Company profile answers projected to the snapshot fields; absent keys are null."""
+    v = J.parse(F.col("body"))
+    df = of_kind(payloads, source).where(J.is_object(v))
+    return df.select(
+        J.text(v, "$.symbol").alias("symbol"), J.text(v, "$.shortName").alias("shortName"), J.text(v, "$.sector").alias("sector"),
+        J.text(v, "$.industry").alias("industry"), J.text(v, "$.country").alias("country"),
+        F.try_variant_get(v, "$.marketCap", "bigint").alias("marketCap"), J.text(v, "$.currency").alias("currency"),
+        F.col("run_date").cast("string").alias("run_date"),
+    )
+
+
+def identify_articles(df: DataFrame, base_url: str, link: str = "url") -> DataFrame:
+    """Make relative links absolute against ``base_url`` and key each row by
+    the hex MD5 of its absolute link (query string included)."""
+    absolute = H.absolute_url(F.col(link), F.lit(base_url))
+    return df.withColumn(link, absolute).withColumn("article_id", md5_hex(absolute))
+
+
+def dedupe_articles(df: DataFrame, keep: str = "last") -> DataFrame:
+    """One row per ``article_id`` by landing order ``(seq, pos)``: ``first``
+    keeps the first seen and drops empty ids (the RSS rule), ``last`` keeps the
+    last seen."""
+    order = [F.col("seq"), F.col("pos")] if keep == "first" else [F.col("seq").desc(), F.col("pos").desc()]
+    if keep == "first":
+        df = df.where(F.col("article_id").isNotNull() & (F.col("article_id") != ""))
+    return latest_per_key(df, ["article_id"], order)

@@ -111,13 +111,17 @@ def _tag_contains(tags: Column, value: Column, exact: bool = False) -> Column:
 
 
 def search_news(gold: DataFrame, ticker: str | None = None, topic: str | None = None, source: str | None = None,
-                start: str | None = None, end: str | None = None) -> DataFrame:
-    """Filtered gold news, newest stored row per article (latest pub_date, then run_date)."""
+                start: str | None = None, end: str | None = None, exact: bool = False) -> DataFrame:
+    """Filtered gold news, newest stored row per article (latest pub_date, then run_date).
+
+    Tag filters are substring tests (a short code also matches longer ones);
+    ``exact=True`` matches whole codes instead.  The source compares without case.
+    """
     df = gold
     if ticker:
-        df = df.where(F.col("companies").contains(ticker.upper()))
+        df = df.where(_tag_contains(F.col("companies"), F.lit(ticker.upper()), exact))
     if topic:
-        df = df.where(F.col("topics").contains(topic))
+        df = df.where(_tag_contains(F.col("topics"), F.lit(topic), exact))
     if source:
         df = df.where(F.lower("source") == source.lower())
     day = F.to_date("pub_date")

@@ -105,3 +105,22 @@ def test_briefing_context_and_selections(spark):
     assert many.where("as_of = '2027-01-05'").count() == 0
     empty = news.briefing_context(sel.limit(0)).first()
     assert (empty.context, empty.article_count) == ("", 0)
+
+
+def test_local_date_styles(spark):
+    from marketlake.functions.dates import local_timestamp
+
+    df = spark.createDataFrame([("09.04.2026  · 15:37", "09.04.26 15:03", "April 9, 2026", "от 6 апреля 2026", "от 6 мартобря 2026", "вчера")],
+                               "a string, b string, c string, d string, e string, f string")
+    rd = F.lit("2026-05-01").cast("date")
+    r = df.select(local_timestamp(F.col("a"), "dotted"), local_timestamp(F.col("b"), "short"), local_timestamp(F.col("c"), "english"),
+                  local_timestamp(F.col("d"), "russian", rd), local_timestamp(F.col("e"), "russian", rd),
+                  local_timestamp(F.col("f"), "russian", rd)).first()
+    assert list(r) == ["2026-04-09T15:37:00+05:00", "2026-04-09T15:03:00+05:00", "2026-04-09T00:00:00+05:00",
+                       "2026-04-06T00:00:00+05:00", "2026-01-06T00:00:00+05:00", "2026-05-01T00:00:00+05:00"]
+
+
+def test_exact_search(spark):
+    gold = silver_rows(spark, [("a", T(2026, 1, 1), D(2026, 1, 1), "KMGD"), ("b", T(2026, 1, 1), D(2026, 1, 1), "KMG,ALPH")])
+    assert sorted(r.article_id for r in news.search_news(gold, ticker="kmg").collect()) == ["a", "b"]
+    assert [r.article_id for r in news.search_news(gold, ticker="kmg", exact=True).collect()] == ["b"]
