@@ -85,19 +85,23 @@ def key_date(k: Column) -> Column:
     return F.make_date((k / 10000).cast("int"), ((k / 100) % 100).cast("int"), (k % 100).cast("int"))
 
 
-def fact_prices_new_rows(silver: DataFrame, stored: DataFrame, load_date: str,
-                         start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
-    """Silver bars keyed by calendar date, minus keys already stored.
+def keyed_prices(silver: DataFrame, load_date: str, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
+    """Silver bars as price-fact rows keyed by calendar date, stamped with the load date.
 
     The calendar key is computed from the date (the calendar is a pure
     function of the date), and bars outside the calendar's range are dropped,
     exactly as an inner join to the calendar would.
     """
-    keyed = silver.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))).select(
+    return silver.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))).select(
         date_key(F.col("date")).alias("date_key"), "ticker", "open", "high", "low", "close", "volume", "currency",
         F.lit(load_date).cast("date").alias("run_date"),
     )
-    return keyed.join(stored.select("date_key", "ticker"), ["date_key", "ticker"], "left_anti")
+
+
+def fact_prices_new_rows(silver: DataFrame, stored: DataFrame, load_date: str,
+                         start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
+    """Price-fact rows of the silver bars whose ``(date_key, ticker)`` is not stored yet."""
+    return keyed_prices(silver, load_date, start, end).join(stored.select("date_key", "ticker"), ["date_key", "ticker"], "left_anti")
 
 
 def with_dates(facts: DataFrame) -> DataFrame:

@@ -24,8 +24,7 @@ def silver_prices(spark: SparkSession, root: str) -> DataFrame:
 
 def price_facts(spark: SparkSession, root: str) -> DataFrame:
     """The price fact table after loading silver prices into an empty table."""
-    empty = spark.createDataFrame([], "date_key int, ticker string")
-    return prices.fact_prices_new_rows(silver_prices(spark, root), empty, LOAD_DATE)
+    return prices.keyed_prices(silver_prices(spark, root), LOAD_DATE)
 
 
 def silver_news(spark: SparkSession, root: str) -> DataFrame:
