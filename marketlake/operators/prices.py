@@ -100,8 +100,18 @@ def keyed_prices(silver: DataFrame, load_date: str, start: str = CALENDAR_START,
 
 def fact_prices_new_rows(silver: DataFrame, stored: DataFrame, load_date: str,
                          start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
-    """Price-fact rows of the silver bars whose ``(date_key, ticker)`` is not stored yet."""
-    return keyed_prices(silver, load_date, start, end).join(stored.select("date_key", "ticker"), ["date_key", "ticker"], "left_anti")
+    """Price-fact rows of the silver bars whose ``(date_key, ticker)`` is not stored yet.
+
+    Only stored keys inside the incoming date range can collide, so the stored
+    side is cut to that range (two scalar subqueries) before the anti-join
+    shuffles it: a daily load moves one day's stored keys, not the history.
+    """
+    new = keyed_prices(silver, load_date, start, end)
+    bounds = new.agg(F.min("date_key").alias("lo"), F.max("date_key").alias("hi"))
+    lo = bounds.select("lo").scalar()
+    hi = bounds.select("hi").scalar()
+    existing = stored.select("date_key", "ticker").where(F.col("date_key").between(lo, hi))
+    return new.join(existing, ["date_key", "ticker"], "left_anti")
 
 
 def with_dates(facts: DataFrame) -> DataFrame:
