@@ -2,7 +2,7 @@
 
 from marketlake.plans.sql_filings import ANNUAL_SUMMARY_SQL, _num
 from marketlake.plans.sql_macro import COMPANY_VERSIONS_SQL
-from marketlake.plans.sql_news import SILVER_NEWS_SQL
+from marketlake.plans.sql_news import GOLD_NEWS_SQL, SILVER_NEWS_SQL
 from marketlake.plans.sql_prices import LATEST_PRICES_SQL, PRICE_FACTS_SQL, SILVER_PRICES_SQL
 
 
@@ -217,6 +217,46 @@ SELECT 'news', source, count(*), min(CAST(pub_date AS DATE)), max(CAST(pub_date
 FROM ({SILVER_NEWS_SQL}) n GROUP BY source
 """
 
+REPORT_CATALOG_UPSERT_SQL = f"""
+WITH c AS ({FILING_CANDIDATES_SQL})
+SELECT report_id, ticker, fiscal_year, doc_type, quarter, source_url, storage_path, filing_date, language, extracted, indexed_at
+FROM report_index
+UNION ALL
+SELECT report_id, ticker, fiscal_year, 'annual_ifrs', CAST(NULL AS BIGINT), source_url, CAST(NULL AS VARCHAR), filing_date, language,
+       false, TIMESTAMPTZ '2027-01-01 00:00:00+00:00'
+FROM c WHERE report_id NOT IN (SELECT report_id FROM report_index WHERE report_id IS NOT NULL)
+"""
+
+NEWS_BUCKETING_SQL = r"""
+WITH b AS (
+  SELECT article_id, feed, seq, run_date, CAST(try_strptime(substr(pub_date, 1, 10), '%Y-%m-%d') AS DATE) AS pub_day
+  FROM news_raw
+  WHERE article_id IS NOT NULL AND article_id <> '' AND regexp_matches(pub_date, '^\d{4}-\d{2}-\d{2}')
+)
+SELECT article_id, feed, pub_day AS bucket, seq FROM b
+WHERE feed = 'birzha_news' AND pub_day BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+UNION ALL
+SELECT article_id, feed, pub_day, max(seq) FROM b WHERE feed IN ('delovoy', 'stepnoy') AND pub_day IS NOT NULL
+GROUP BY article_id, feed, pub_day
+UNION ALL
+SELECT article_id, feed, CAST(date_trunc('month', CAST(try_strptime(run_date, '%Y-%m-%d') AS DATE)) AS DATE), seq FROM b
+WHERE feed = 'zakon_portal' AND pub_day IS NOT NULL AND try_strptime(run_date, '%Y-%m-%d') IS NOT NULL
+"""
+
+ASSET_NEWS_SQL = f"""
+WITH a AS (SELECT layer, feature_id, ticker FROM ({MAP_FEATURES_SQL}) m WHERE ticker IS NOT NULL),
+nm AS (SELECT ticker, shortName AS company_name FROM ({COMPANY_VERSIONS_SQL}) v WHERE is_current),
+g AS ({GOLD_NEWS_SQL}),
+top AS (
+  SELECT t.ticker, g.article_id, g.title, g.pub_date,
+    row_number() OVER (PARTITION BY t.ticker ORDER BY g.pub_date DESC NULLS LAST, g.article_id, g.run_date) AS rank
+  FROM (SELECT DISTINCT ticker FROM a) t JOIN g ON contains(g.companies, t.ticker) AND g.companies <> ''
+  QUALIFY rank <= 5
+)
+SELECT a.layer, a.feature_id, a.ticker, nm.company_name, CAST(top.rank AS INTEGER) AS rank, top.article_id, top.title, top.pub_date
+FROM a LEFT JOIN nm USING (ticker) LEFT JOIN top USING (ticker)
+"""
+
 ORACLES = {
     "exchange_bars_extract": EXCHANGE_BARS_SQL,
     "indicator_extract": INDICATOR_SQL,
@@ -230,4 +270,7 @@ ORACLES = {
     "range_return": RANGE_RETURN_SQL,
     "valuation": VALUATION_SQL,
     "coverage_report": COVERAGE_SQL,
+    "report_catalog_upsert": REPORT_CATALOG_UPSERT_SQL,
+    "news_history_bucketing": NEWS_BUCKETING_SQL,
+    "asset_news": ASSET_NEWS_SQL,
 }

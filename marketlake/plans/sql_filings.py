@@ -287,6 +287,27 @@ SELECT label, {_classify('label')} AS kind FROM (
 """
 
 
+FLOW_GRAPH_SQL = f"""
+WITH f AS (
+  SELECT * FROM ({FLOW_LOAD_SQL}) x
+  WHERE (report_id, extracted_at) IN (SELECT (report_id, max(extracted_at)) FROM ({FLOW_LOAD_SQL}) y GROUP BY report_id)
+),
+g AS (
+  SELECT ticker, fiscal_year,
+    list({{'source': source_label, 'target': target_label, 'value': value}} ORDER BY value DESC, pos, report_id) AS links,
+    list(currency ORDER BY value DESC, pos, report_id)[1] AS currency, list(units ORDER BY value DESC, pos, report_id)[1] AS units
+  FROM f GROUP BY ticker, fiscal_year
+)
+SELECT ticker, fiscal_year, links,
+  list_distinct_ordered AS nodes, currency, units
+FROM (
+  SELECT *, (SELECT list(n ORDER BY k) FROM (
+      SELECT n, min(k) AS k FROM (SELECT unnest(flatten(list_transform(links, lambda l: [l.source, l.target]))) AS n,
+                                         unnest(range(1, 2 * len(links) + 1)) AS k) u GROUP BY n)) AS list_distinct_ordered
+  FROM g
+) z
+"""
+
 ORACLES = {
     "statement_load": STATEMENT_LOAD_SQL,
     "latest_statements": LATEST_STATEMENTS_SQL,
@@ -309,4 +330,5 @@ ORACLES = {
     "growth_vs_profit": GROWTH_VS_PROFIT_SQL,
     "revenue_cagr": REVENUE_CAGR_SQL,
     "line_item_class": LINE_ITEM_CLASS_SQL,
+    "flow_graph": FLOW_GRAPH_SQL,
 }
