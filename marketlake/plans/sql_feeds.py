@@ -257,6 +257,38 @@ SELECT a.layer, a.feature_id, a.ticker, nm.company_name, CAST(top.rank AS INTEGE
 FROM a LEFT JOIN nm USING (ticker) LEFT JOIN top USING (ticker)
 """
 
+LISTING_SQL = r"""
+WITH p AS (
+  SELECT seq, run_date, url AS page_url, context['source'] AS source,
+    regexp_extract_all(body, '(?is)(<div\b[^>]*class\s*=\s*["''](?:[^"'']*\s)?card(?:\s[^"'']*)?["''][^>]*>.*?</div\s*>)', 1) AS cards
+  FROM feed_payloads WHERE source = 'listing'
+),
+c AS (SELECT seq, run_date, page_url, source, unnest(cards) AS card, unnest(range(len(cards))) AS cpos FROM p),
+e AS (
+  SELECT *,
+    regexp_extract(card, '(?is)(<a\b[^>]*class\s*=\s*["''](?:[^"'']*\s)?card-title(?:\s[^"'']*)?["''][^>]*>.*?</a\s*>)', 1) AS a,
+    regexp_extract(card, '(?is)(<span\b[^>]*class\s*=\s*["''](?:[^"'']*\s)?card-date(?:\s[^"'']*)?["''][^>]*>.*?</span\s*>)', 1) AS d
+  FROM c
+),
+f AS (
+  SELECT seq, cpos, run_date, source,
+    regexp_replace(regexp_replace(a, '<[^>]*>', '', 'g'), '^\s+|\s+$', '', 'g') AS title,
+    regexp_extract(regexp_extract(a, '^(<[^>]*>)', 1), '(?i)\shref\s*=\s*["'']([^"'']*)["'']', 1) AS href,
+    regexp_replace(regexp_replace(d, '<[^>]*>', '', 'g'), '^\s+|\s+$', '', 'g') AS date_text, page_url
+  FROM e
+),
+g AS (
+  SELECT *, CASE WHEN starts_with(href, 'http') THEN href
+                 ELSE regexp_extract(page_url, '^([a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]+)', 1) || href END AS abs_url,
+    try_strptime(regexp_replace(regexp_replace(date_text, '\s+', ' ', 'g'), '^ | $', '', 'g'), '%d.%m.%Y · %H:%M') AS ts
+  FROM f WHERE title <> '' AND href <> ''
+)
+SELECT md5(abs_url) AS article_id, source, title, abs_url AS url,
+  CASE WHEN ts IS NOT NULL THEN strftime(ts, '%Y-%m-%dT%H:%M:%S') || '+05:00' ELSE date_text END AS pub_date, run_date
+FROM g
+QUALIFY row_number() OVER (PARTITION BY md5(abs_url) ORDER BY seq DESC, cpos DESC) = 1
+"""
+
 ORACLES = {
     "exchange_bars_extract": EXCHANGE_BARS_SQL,
     "indicator_extract": INDICATOR_SQL,
@@ -273,4 +305,5 @@ ORACLES = {
     "report_catalog_upsert": REPORT_CATALOG_UPSERT_SQL,
     "news_history_bucketing": NEWS_BUCKETING_SQL,
     "asset_news": ASSET_NEWS_SQL,
+    "listing_extract": LISTING_SQL,
 }
