@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from marketlake.operators import companies, macro, news, prices
 from marketlake.sources.tables import read_table
 

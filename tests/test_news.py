@@ -124,3 +124,19 @@ def test_exact_search(spark):
     gold = silver_rows(spark, [("a", T(2026, 1, 1), D(2026, 1, 1), "KMGD"), ("b", T(2026, 1, 1), D(2026, 1, 1), "KMG,ALPH")])
     assert sorted(r.article_id for r in news.search_news(gold, ticker="kmg").collect()) == ["a", "b"]
     assert [r.article_id for r in news.search_news(gold, ticker="kmg", exact=True).collect()] == ["b"]
+
+
+def test_gold_table_restarts_without_repeats(spark):
+    import tempfile
+
+    from marketlake.plans.news import append_pending_news
+
+    s = silver_rows(spark, [("a", T(2026, 1, 1), D(2026, 1, 1), ""), ("a", T(2026, 1, 1), D(2026, 1, 20), ""),
+                            ("b", T(2026, 1, 2), D(2026, 1, 2), "")])
+    table = tempfile.mkdtemp(prefix="gold-news-") + "/t"
+    # A stop after the first day: only that day is loaded.
+    append_pending_news(spark, table, s.where(F.col("run_date") <= D(2026, 1, 1)))
+    append_pending_news(spark, table, s)
+    again = append_pending_news(spark, table, s)
+    assert sorted((r.article_id, r.run_date) for r in again.collect()) == sorted(
+        (r.article_id, r.run_date) for r in news.gold_news_history(s).collect())
