@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlake.functions import jsonvalues as J
 from marketlake.functions.text import collapse_whitespace
 from marketlake.operators.common import latest_per_key
+from marketlake.operators.feeds import of_kind
 
 # Words a filing name must contain (one of) to be an audit report, and words
 # that mark an interim report; matched on the lower-cased name.
@@ -45,7 +46,7 @@ def filing_items(payloads: DataFrame) -> DataFrame:
     v = J.parse(F.col("body"))
     results = J.items(v, "$.results")
     lst = F.when(J.is_array(v), J.items(v, "$")).when(F.size(results) > 0, results).otherwise(J.items(v, "$.data"))
-    df = payloads.where(F.col("source") == "filing_list").select(
+    df = of_kind(payloads, "filing_list").select(
         "seq", F.col("context")["ticker"].alias("ticker"), F.posexplode(lst).alias("pos", "it"))
     return df.select(
         "seq", "pos", "ticker", J.text(F.col("it"), "$.org_code").alias("org_code"),
@@ -94,7 +95,7 @@ def issuer_site_reports(payloads: DataFrame, source: str, first_year: int = 2018
     ``20dd`` in them, within ``[first_year, last_year]``; per ticker and year
     the first consolidated link, else the first."""
     anchors = F.regexp_extract_all("body", F.lit(r"(?is)(<a\b[^>]*href\s*=\s*[\"'][^\"']*\.pdf[\"'][^>]*>.*?</a\s*>)"), 1)
-    df = payloads.where(F.col("source") == source).select("seq", F.col("context")["ticker"].alias("ticker"), "url",
+    df = of_kind(payloads, source).select("seq", F.col("context")["ticker"].alias("ticker"), "url",
                                                            F.posexplode(anchors).alias("pos", "a"))
     href = F.regexp_extract("a", r"""(?i)href\s*=\s*["']([^"']*)["']""", 1)
     text = F.lower(F.concat_ws(" ", F.regexp_replace("a", r"<[^>]*>", " "), href))

@@ -22,7 +22,8 @@ POLICY_RATE = {"country": "KZ", "indicator_code": "CB.POLICY.RATE", "indicator_n
 
 
 def of_kind(payloads: DataFrame, source: str) -> DataFrame:
-    return payloads.where(F.col("source") == source)
+    """Payloads of one kind, one row per ``seq`` (rows sharing a ``seq`` are copies)."""
+    return payloads.where(F.col("source") == source).dropDuplicates(["seq"])
 
 
 def payload_health(payloads: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlake.functions import jsonvalues as J
 from marketlake.functions.text import title_case_words
 from marketlake.operators.common import top_k_per_key
+from marketlake.operators.feeds import of_kind
 
 # Property holding each layer's size figure.
 LAYER_SIZE_PROPERTY = {"mines": "production_tpa", "oil_fields": "capacity_bpd", "ports": "annual_tonnage_mt", "rail": "connections"}
@@ -60,7 +61,7 @@ def asset_size_class(features: DataFrame) -> DataFrame:
 def flight_states(payloads: DataFrame) -> DataFrame:
     """Positional state arrays as typed positions; both coordinates must be numbers."""
     v = J.parse(F.col("body"))
-    df = payloads.where(F.col("source") == "flight_states").select("seq", F.posexplode(J.items(v, "$.states")).alias("pos", "s"))
+    df = of_kind(payloads, "flight_states").select("seq", F.posexplode(J.items(v, "$.states")).alias("pos", "s"))
 
     def el(i: int) -> Column:
         return J.field(F.col("s"), f"$[{i}]")
@@ -77,7 +78,7 @@ def airborne_flights(payloads: DataFrame) -> DataFrame:
     """Aircraft inside the regional box with a numeric altitude, in metres,
     with the aircraft name title-cased."""
     v = J.parse(F.col("body"))
-    df = payloads.where(F.col("source") == "aircraft").select("seq", F.posexplode(J.items(v, "$.ac")).alias("pos", "a"))
+    df = of_kind(payloads, "aircraft").select("seq", F.posexplode(J.items(v, "$.ac")).alias("pos", "a"))
     a = F.col("a")
     out = df.select(
         "seq", F.col("pos").cast("int").alias("pos"), J.text(a, "$.hex").alias("hex"),
@@ -118,7 +119,7 @@ def vessel_positions(payloads: DataFrame) -> DataFrame:
     each field takes its first truthy alias, so a zero coordinate drops the vessel."""
     v = J.parse(F.col("body"))
     lst = F.when(J.is_array(v), J.items(v, "$")).otherwise(J.items(v, "$.vessels"))
-    df = payloads.where(F.col("source") == "vessels").select("seq", F.posexplode(lst).alias("pos", "e"))
+    df = of_kind(payloads, "vessels").select("seq", F.posexplode(lst).alias("pos", "e"))
     e = F.col("e")
     out = df.select(
         "seq", F.col("pos").cast("int").alias("pos"), F.try_variant_get(e, "$.mmsi", "bigint").alias("mmsi"),
