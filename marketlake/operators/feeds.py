@@ -71,7 +71,9 @@ def indicator_records(payloads: DataFrame) -> DataFrame:
 def _table_cells(body: Column) -> Column:
     table = F.regexp_extract(body, r"(?is)(<table\b.*?</table\s*>)", 1)
     cells = F.regexp_extract_all(table, F.lit(r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]\s*>"), 1)
-    clean = F.transform(cells, lambda c: F.regexp_replace(F.replace(H.inner_text(c), F.lit(" "), F.lit("")), r"^\s+|\s+$", ""))
+    # Non-breaking spaces (the character or its entity) are removed, not kept as spaces.
+    no_nbsp = F.transform(cells, lambda c: F.replace(F.replace(c, F.lit("&nbsp;"), F.lit("")), F.lit("\u00a0"), F.lit("")))
+    clean = F.transform(no_nbsp, lambda c: H.inner_text(c))
     return F.filter(clean, lambda c: c != "")
 
 
