@@ -20,16 +20,17 @@ def silver_macro_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_macro_load(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild the macro fact from every silver partition, replacing the table."""
+    """Rebuild the macro fact from every silver partition, replacing the table:
+    the rebuilt table is a new snapshot, which readers switch to."""
     out = new_run_folder(spark, "fact_macro")
-    storage.write_gold(layers.macro_facts(spark, root), out, mode="overwrite", cluster_by=["country_code", "indicator_name", "year"])
-    return storage.read_gold(spark, out, schemas.FACT_MACRO)
+    storage.write_snapshot(layers.macro_facts(spark, root), out, cluster_by=["country_code", "indicator_name", "year"])
+    return storage.read_snapshot(spark, out, schemas.FACT_MACRO)
 
 
 def dim_country_build(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_folder(spark, "dim_country")
-    storage.write_gold(macro.dim_country(layers.silver_macro(spark, root)), out, mode="overwrite")
-    return storage.read_gold(spark, out, schemas.DIM_COUNTRY)
+    storage.write_snapshot(macro.dim_country(layers.silver_macro(spark, root)), out)
+    return storage.read_snapshot(spark, out, schemas.DIM_COUNTRY)
 
 
 def macro_series(spark: SparkSession, root: str) -> DataFrame:

@@ -56,15 +56,15 @@ def full_refresh(spark: SparkSession, root: str, warehouse: str | None = None) -
     gold = f"{wh}/gold"
     dim = merge_pending(spark, f"{gold}/dim_company", stored["companies"])
     written.append(("gold", "dim_company", dim))
-    storage.write_gold(macro.dim_country(stored["macro"]), f"{gold}/dim_country")
-    written.append(("gold", "dim_country", storage.read_gold(spark, f"{gold}/dim_country", schemas.DIM_COUNTRY)))
+    storage.write_snapshot(macro.dim_country(stored["macro"]), f"{gold}/dim_country")
+    written.append(("gold", "dim_country", storage.read_snapshot(spark, f"{gold}/dim_country", schemas.DIM_COUNTRY)))
     facts_path = f"{gold}/fact_stock_prices"
     new = prices.fact_prices_new_rows(stored["prices"], storage.read_gold(spark, facts_path, schemas.FACT_PRICES), layers.LOAD_DATE)
     storage.write_gold(new, facts_path, mode="append", cluster_by=["ticker", "date_key"])
     written.append(("gold", "fact_stock_prices", storage.read_gold(spark, facts_path, schemas.FACT_PRICES)))
-    storage.write_gold(macro.fact_macro(stored["macro"], layers.LOAD_DATE), f"{gold}/fact_macro_indicators",
-                       cluster_by=["country_code", "indicator_name", "year"])
-    written.append(("gold", "fact_macro_indicators", storage.read_gold(spark, f"{gold}/fact_macro_indicators", schemas.FACT_MACRO)))
+    storage.write_snapshot(macro.fact_macro(stored["macro"], layers.LOAD_DATE), f"{gold}/fact_macro_indicators",
+                           cluster_by=["country_code", "indicator_name", "year"])
+    written.append(("gold", "fact_macro_indicators", storage.read_snapshot(spark, f"{gold}/fact_macro_indicators", schemas.FACT_MACRO)))
     arts = append_pending_news(spark, f"{gold}/news_articles", stored["news"])
     written.append(("gold", "news_articles", arts))
 

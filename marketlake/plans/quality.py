@@ -39,7 +39,7 @@ def news_history_bucketing(spark: SparkSession, root: str) -> DataFrame:
     """Bucket historical articles and write them as bronze files, one folder per bucket."""
     out = new_run_folder(spark, "bronze_history")
     b = quality.bucket_news_history(layers.raw(spark, root, "news_raw"), "2025-01-01", "2025-12-31")
-    b.write.mode("overwrite").partitionBy("bucket").json(f"{out}/news")
+    b.write.mode("errorifexists").partitionBy("bucket").json(f"{out}/news")
     return spark.read.schema("article_id string, feed string, seq bigint, bucket date").json(f"{out}/news").select(
         "article_id", "feed", "bucket", "seq")
 

@@ -109,9 +109,11 @@ def read_silver(spark: SparkSession, path: str, schema: str, run_date: str | Non
 
 # ---------------------------------------------------------------- gold
 
-def write_gold(df: DataFrame, path: str, mode: str = "overwrite", cluster_by: list[str] | None = None,
+def write_gold(df: DataFrame, path: str, mode: str = "errorifexists", cluster_by: list[str] | None = None,
                partition_by: list[str] | None = None) -> None:
-    """Write a gold table; ``cluster_by`` sorts rows within each file."""
+    """Write (``errorifexists``) or append to a gold table; ``cluster_by``
+    sorts rows within each file so Parquet statistics skip row groups.
+    Tables that are replaced as a whole use :func:`write_snapshot` instead."""
     if cluster_by:
         df = df.sortWithinPartitions(*cluster_by)
     w = df.write.mode(mode)
@@ -140,7 +142,7 @@ def latest_snapshot_path(spark: SparkSession, path: str) -> str | None:
     """Folder of the newest complete snapshot (one whose write committed)."""
     for v in reversed(snapshot_versions(spark, path)):
         folder = f"{path.rstrip('/')}/v={v:08d}"
-        if path_exists(spark, f"{folder}/_SUCCESS"):
+        if is_committed(spark, folder):
             return folder
     return None
 
@@ -166,9 +168,18 @@ def write_snapshot(df: DataFrame, path: str, cluster_by: list[str] | None = None
         versions = snapshot_versions(spark, path)
         version = (versions[-1] + 1) if versions else 0
     target = f"{path.rstrip('/')}/v={version:08d}"
+    if is_committed(spark, target):
+        # An explicit version that already committed (a retried stream batch)
+        # is not written twice.
+        return target
     if cluster_by:
         df = df.sortWithinPartitions(*cluster_by)
-    # A given version is written by one job only; rewriting an explicit
-    # version (a retried stream batch) replaces its incomplete files.
-    df.write.mode("overwrite").parquet(target)
+    # Nothing is deleted: a failed earlier attempt left only uncommitted
+    # files, which readers ignore, and the write adds the committed ones.
+    df.write.mode("append").parquet(target)
     return target
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to ``folder`` committed (its success marker exists)."""
+    return path_exists(spark, f"{folder}/_SUCCESS")

@@ -34,6 +34,13 @@ def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool, output_m
     return w.start()
 
 
+def _write_batch(df: DataFrame, folder: str) -> None:
+    """Write one micro-batch's output once: a batch whose output committed
+    before a restart is skipped, and nothing is deleted."""
+    if not storage.is_committed(df.sparkSession, folder):
+        df.write.mode("append").parquet(folder)
+
+
 # ------------------------------------------------------------------ bars
 
 
@@ -60,11 +67,13 @@ def start_bars_to_silver(spark: SparkSession, landing: str, table: str, checkpoi
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        existing = storage.snapshot_versions(spark, table)
-        base = [v for v in existing if v <= batch_id]
-        if base and base[-1] == batch_id + 1:
+        def folder(v: int) -> str:
+            return f"{table.rstrip('/')}/v={v:08d}"
+
+        if storage.is_committed(spark, folder(batch_id + 1)):
             return
-        stored = (spark.read.schema(SILVER_PRICES_STATE).parquet(f"{table}/v={base[-1]:08d}") if base
+        base = [v for v in storage.snapshot_versions(spark, table) if v <= batch_id and storage.is_committed(spark, folder(v))]
+        stored = (spark.read.schema(SILVER_PRICES_STATE).parquet(folder(base[-1])) if base
                   else spark.createDataFrame([], SILVER_PRICES_STATE))
         merged = merge_bars(stored, prices.clean_bars(batch))
         storage.write_snapshot(merged, table, cluster_by=["ticker", "date"], version=batch_id + 1)
@@ -94,7 +103,7 @@ def start_first_seen_articles(spark: SparkSession, landing: str, table: str, che
         if storage.path_exists(spark, table):
             seen = spark.read.schema(schemas.NEWS_RAW + ", batch bigint").parquet(table).where(F.col("batch") < batch_id)
             first = first.join(seen.select("article_id"), "article_id", "left_anti")
-        first.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        _write_batch(first, f"{table}/batch={batch_id}")
 
     return _start(_reader(spark, landing, schemas.NEWS_RAW, glob, max_files_per_trigger), emit, checkpoint, available_now)
 
@@ -138,7 +147,7 @@ def start_daily_counts(spark: SparkSession, landing: str, table: str, checkpoint
         _count_day, COUNT_OUT, COUNT_STATE, "update", GroupStateTimeout.NoTimeout)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        _write_batch(batch, f"{table}/batch={batch_id}")
 
     return _start(counted, emit, checkpoint, available_now, output_mode="update")
 
