@@ -25,7 +25,8 @@ def silver_companies(raw: DataFrame) -> DataFrame:
         F.upper(F.trim("symbol")).alias("ticker"), "shortName", "sector", "industry", "country", "marketCap", "currency",
         F.try_to_date("run_date", "yyyy-MM-dd").alias("run_date"),
     ).where(F.col("ticker").isNotNull() & (F.col("ticker") != "") & F.col("sector").isNotNull() & F.col("run_date").isNotNull())
-    order = [F.col("marketCap").desc_nulls_last(), F.col("shortName").desc_nulls_last(), F.col("industry").desc_nulls_last()]
+    order = [F.col("marketCap").desc_nulls_last(), F.col("shortName").desc_nulls_last(), F.col("industry").desc_nulls_last(),
+             *[F.col(c).asc_nulls_last() for c in ("sector", "country", "currency")]]
     return latest_per_key(df, ["ticker", "run_date"], order).select(*SILVER_COLS)
 
 

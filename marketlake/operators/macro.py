@@ -34,7 +34,8 @@ def silver_macro(raw: DataFrame) -> DataFrame:
         "country", "indicator_code", "indicator_name", "date", F.col("value").cast("float").alias("value"),
         F.try_to_date("run_date", "yyyy-MM-dd").alias("run_date"), "source", F.col("date").try_cast("int").alias("year"),
     ).where(F.col("year").isNotNull() & F.col("country").isNotNull() & F.col("value").isNotNull())
-    order = [_source_rank(), F.col("value").desc_nulls_last(), F.col("indicator_code").desc_nulls_last()]
+    order = [_source_rank(), F.col("value").desc_nulls_last(), F.col("indicator_code").desc_nulls_last(),
+             F.col("date").asc_nulls_last(), F.col("source").asc_nulls_last()]
     return latest_per_key(df, ["country", "indicator_name", "year", "run_date"], order).select(*SILVER_COLS)
 
 

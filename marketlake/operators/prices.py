@@ -51,6 +51,8 @@ def bar_preference() -> list[Column]:
         F.col("run_date").desc_nulls_last(),
         _map_lit(FEED_PRIORITY, F.col("feed")).asc_nulls_last(),
         F.col("seq").desc_nulls_last(),
+        # Lines with the same landing number may still differ; settle by value.
+        *[F.col(c).asc_nulls_last() for c in ("close", "open", "high", "low", "volume")],
     ]
 
 

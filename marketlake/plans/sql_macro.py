@@ -8,7 +8,7 @@ WHERE TRY_CAST(date AS INTEGER) IS NOT NULL AND country IS NOT NULL AND value IS
 QUALIFY row_number() OVER (
   PARTITION BY country, indicator_name, TRY_CAST(date AS INTEGER), CAST(try_strptime(run_date, '%Y-%m-%d') AS DATE)
   ORDER BY CASE source WHEN 'central_bank' THEN 0 WHEN 'worldbank' THEN 1 ELSE 2 END,
-           CAST(value AS FLOAT) DESC NULLS LAST, indicator_code DESC NULLS LAST) = 1
+           CAST(value AS FLOAT) DESC NULLS LAST, indicator_code DESC NULLS LAST, date ASC NULLS LAST, source ASC NULLS LAST) = 1
 """
 
 MACRO_FACTS_SQL = f"""
@@ -58,7 +58,8 @@ SELECT ticker, shortName, sector, industry, country, marketCap, currency, run_da
 ) s
 WHERE ticker IS NOT NULL AND ticker <> '' AND sector IS NOT NULL AND run_date IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY ticker, run_date
-  ORDER BY marketCap DESC NULLS LAST, shortName DESC NULLS LAST, industry DESC NULLS LAST) = 1
+  ORDER BY marketCap DESC NULLS LAST, shortName DESC NULLS LAST, industry DESC NULLS LAST,
+           sector ASC NULLS LAST, country ASC NULLS LAST, currency ASC NULLS LAST) = 1
 """
 
 COMPANY_VERSIONS_SQL = f"""

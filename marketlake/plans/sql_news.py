@@ -64,7 +64,7 @@ WITH base AS (
 ),
 tags AS ({_tags_sql("SELECT * FROM base", "title", "source", "source_type")}),
 n AS (
-  SELECT b.seq, b.article_id, coalesce(b.source, b.feed) AS source,
+  SELECT b.seq, b.feed, b.source AS raw_source, b.source_type AS raw_source_type, b.article_id, coalesce(b.source, b.feed) AS source,
     coalesce(b.source_type, CASE WHEN b.feed = 'zakon_portal' THEN 'legal' ELSE 'news' END) AS source_type,
     b.title, coalesce(b.url, b.link) AS url,
     CAST(timezone('UTC', {PUB_DATE_SQL}) AS TIMESTAMP) AS pub_date,
@@ -75,7 +75,9 @@ n AS (
 SELECT n.article_id, n.source, n.source_type, n.title, n.url, n.pub_date, n.language, tags.companies, tags.sectors,
   tags.countries, tags.topics, tags.impact, tags.weight, tags.is_legal, tags.category, n.description, n.run_date
 FROM n JOIN tags USING (seq)
-QUALIFY row_number() OVER (PARTITION BY n.article_id, n.run_date ORDER BY n.seq DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY n.article_id, n.run_date ORDER BY n.seq DESC, n.feed ASC NULLS LAST,
+  n.raw_source ASC NULLS LAST, n.raw_source_type ASC NULLS LAST, n.title ASC NULLS LAST, n.url ASC NULLS LAST,
+  n.pub_date ASC NULLS LAST, n.language ASC NULLS LAST, n.description ASC NULLS LAST) = 1
 """
 
 BRONZE_HISTORY_SQL = """

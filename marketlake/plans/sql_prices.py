@@ -15,12 +15,14 @@ SELECT date, ticker, open, high, low, close, volume, currency, run_date FROM (
     CASE feed WHEN 'exchange' THEN 'KZT' WHEN 'global' THEN 'USD' END AS currency,
     CAST(try_strptime(run_date, '%Y-%m-%d') AS DATE) AS run_date,
     CASE feed WHEN 'exchange' THEN 0 WHEN 'global' THEN 1 END AS feed_rank,
-    seq
+    seq, feed
   FROM bars_raw
 ) c
 WHERE ticker IS NOT NULL AND ticker <> '' AND date IS NOT NULL AND close IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY ticker, date
-                           ORDER BY run_date DESC NULLS LAST, feed_rank ASC NULLS LAST, seq DESC NULLS LAST) = 1
+                           ORDER BY run_date DESC NULLS LAST, feed_rank ASC NULLS LAST, seq DESC NULLS LAST,
+                                    close ASC NULLS LAST, open ASC NULLS LAST, high ASC NULLS LAST, low ASC NULLS LAST,
+                                    volume ASC NULLS LAST) = 1
 """
 
 PRICE_FACTS_SQL = f"""
