@@ -14,11 +14,13 @@ LEGAL_FEED = "zakon_portal"
 
 # Landed lines may share a ``seq`` yet differ; these columns settle such ties
 # so every deduplication has a total order.
-LANDED_TIE_BREAK = [F.col(c).asc_nulls_last() for c in
-                    ("feed", "raw_source", "raw_source_type", "title", "url", "pub_date", "language", "description")]
-RAW_TIE_BREAK = [F.col(c).asc_nulls_last() for c in
-                 ("feed", "source", "source_type", "ticker", "title", "link", "url", "pub_date", "description", "language",
-                  "doc_type", "is_new", "run_date")]
+LANDED_TIE_COLUMNS = ("feed", "raw_source", "raw_source_type", "title", "url", "pub_date", "language", "description")
+RAW_TIE_COLUMNS = ("feed", "source", "source_type", "ticker", "title", "link", "url", "pub_date", "description", "language",
+                   "doc_type", "is_new", "run_date")
+
+
+def tie_break(columns) -> list[Column]:
+    return [F.col(c).asc_nulls_last() for c in columns]
 
 
 def normalize_news(raw: DataFrame, as_of: str) -> DataFrame:
@@ -59,7 +61,7 @@ def silver_news(raw: DataFrame, lexicon: DataFrame | Lexicon, as_of: str) -> Dat
     """
     norm = spread(normalize_news(raw, as_of))
     tagged = tag_articles(norm, lexicon, title="title", source="raw_source", source_type="raw_source_type")
-    best = latest_per_key(tagged, ["article_id", "run_date"], [F.col("seq").desc()] + LANDED_TIE_BREAK)
+    best = latest_per_key(tagged, ["article_id", "run_date"], [F.col("seq").desc()] + tie_break(LANDED_TIE_COLUMNS))
     return best.select(*NEWS_COLUMNS)
 
 

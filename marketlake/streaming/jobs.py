@@ -99,7 +99,7 @@ def start_first_seen_articles(spark: SparkSession, landing: str, table: str, che
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("article_id").isNotNull() & (F.col("article_id") != ""))
-        first = latest_per_key(rows, ["article_id"], [F.col("seq")] + news.RAW_TIE_BREAK)
+        first = latest_per_key(rows, ["article_id"], [F.col("seq")] + news.tie_break(news.RAW_TIE_COLUMNS))
         if storage.path_exists(spark, table):
             seen = spark.read.schema(schemas.NEWS_RAW + ", batch bigint").parquet(table).where(F.col("batch") < batch_id)
             first = first.join(seen.select("article_id"), "article_id", "left_anti")

@@ -13,15 +13,22 @@ for mod in (sql_prices, sql_macro, sql_news, sql_filings, sql_feeds):
         JOBS[name] = (fn, sql)
 
 
-@pytest.fixture(scope="module")
-def con():
-    return duck(data_dir("sf0.01"))
+CONNECTIONS = {}
 
 
+def con_for(folder):
+    if folder not in CONNECTIONS:
+        CONNECTIONS[folder] = duck(data_dir(folder))
+    return CONNECTIONS[folder]
+
+
+# sf0.01 is the regular scale; odd holds nulls, repeated lines and repeated keys.
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_sql(spark, con, name):
+def test_job_matches_sql(spark, name, folder):
     fn, sql = JOBS[name]
-    df = fn(spark, data_dir("sf0.01"))
+    con = con_for(folder)
+    df = fn(spark, data_dir(folder))
     got = df.collect()
     cur = con.execute(sql)
     want = cur.fetchall()

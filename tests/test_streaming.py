@@ -63,7 +63,7 @@ def test_first_seen_and_daily_counts(spark):
     jobs.start_first_seen_articles(spark, landing, os.path.join(run, "first"), os.path.join(run, "c1"),
                                    max_files_per_trigger=1).awaitTermination()
     got = jobs.read_first_seen(spark, os.path.join(run, "first"))
-    want = latest_per_key(raw.where(F.col("article_id") != ""), ["article_id"], [F.col("seq")] + news.RAW_TIE_BREAK)
+    want = latest_per_key(raw.where(F.col("article_id") != ""), ["article_id"], [F.col("seq")] + news.tie_break(news.RAW_TIE_COLUMNS))
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
 
     jobs.start_daily_counts(spark, landing, os.path.join(run, "counts"), os.path.join(run, "c2"), layers.AS_OF_NEWS,
