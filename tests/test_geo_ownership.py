@@ -90,3 +90,27 @@ def test_effective_stakes_cycle(spark):
     assert got[("a", "c")] == 45.0 and ("a", "a") not in got and got[("b", "a")] == 5.0
 
 
+
+
+def test_geojson_features_round_trip(spark):
+    flights = geo.airborne_flights(layers.raw(spark, data_dir("sf0.01"), "feed_payloads"))
+    rows = {(r.seq, r.pos): r.asDict() for r in flights.collect()}
+    feats = flights.select("seq", "pos", geo.to_features(flights).alias("feature")).collect()
+    assert len(feats) == len(rows) > 0
+    for f in feats:
+        doc = json.loads(f.feature)
+        row = rows[(f.seq, f.pos)]
+        assert doc["type"] == "Feature" and doc["geometry"] == {"type": "Point", "coordinates": [row["lon"], row["lat"]]}
+        assert doc["properties"] == row
+
+
+def test_flight_enrichment_rules(spark):
+    rows = [(1, 0, "x", "KCX12", 45.0, 60.0, 1000, 1.0, 1.0, 500.0, 10.0, "7700", "A"),
+            (1, 1, "y", "ZZ9", 45.0, 60.0, 1000, 1.0, 1.0, -100.0, 100.0, "1200", "B"),
+            (1, 2, "z", None, 45.0, 60.0, 1000, 1.0, 1.0, -300.0, 4000.0, None, "C")]
+    df = spark.createDataFrame(rows, "seq long, pos int, hex string, callsign string, lat double, lon double, alt_m long, gs double, "
+                                     "track double, baro_rate double, seen_pos double, squawk string, name string")
+    got = {r.hex: (r.airline, r.emergency, r.live, r.age_band, r.vertical, r.ticker) for r in geo.enrich_flights(df).collect()}
+    assert got["x"] == ("Kazcargo Express", True, True, "fresh", "climbing", "BRKA")
+    assert got["y"] == ("Private", False, False, "stale", "level", None)
+    assert got["z"] == (None, None, False, "lost", "descending", None)
