@@ -16,20 +16,24 @@ from pyspark.sql import functions as F
 from marketlake.llm.texts import matched, saved
 
 #: Notices by which common licences are known.
-TEMPLATES = {
-    "MIT": "Released under the MIT License. Licensed under the MIT license",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL-2.0": "This program is licensed under the GNU General Public License, version 2",
-    "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3",
-    "AGPL-3.0": "Licensed under the GNU Affero General Public License, version 3",
-    "MPL-2.0": "This file is subject to the terms of the Mozilla Public License, version 2.0",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD 3-clause license",
-    "CC-BY-4.0": "Licensed under CC BY 4.0, the Creative Commons Attribution license",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0, the Creative Commons Attribution ShareAlike license",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0, the Creative Commons Attribution NonCommercial license",
-    "CC0-1.0": "Dedicated to the public domain under CC0 1.0",
-}
+TEMPLATES = (
+    ("MIT", "Released under the MIT License"),
+    ("MIT", "Licensed under the MIT license"),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
+    ("GPL-2.0", "This program is licensed under the GNU General Public License, version 2"),
+    ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3"),
+    ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3"),
+    ("MPL-2.0", "This file is subject to the terms of the Mozilla Public License, version 2.0"),
+    ("BSD-3-Clause", "Use of this source code is governed by a BSD 3-clause license"),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
+    ("CC-BY-4.0", "Licensed under a Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+    ("CC-BY-SA-4.0", "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("CC-BY-NC-4.0", "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("CC0-1.0", "Dedicated to the public domain under CC0 1.0"),
+)
 
 #: What a line must hold to count as a notice.
 NOTICE = r"(?i)licen[cs]e|public domain"
@@ -42,24 +46,24 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.-]+|[.-]+(?=\s|$)"), lambda w: w != "")
 
 
-def notice_matches(notices: DataFrame, templates: dict[str, str] = TEMPLATES) -> DataFrame:
-    """(notice, license, cosine) for a table of distinct ``notice`` strings with their ``count``."""
+def notice_matches(notices: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
+    """(notice, license, cosine) of every similar template, for a table of distinct ``notice`` strings with their ``count``."""
     spark = notices.sparkSession
-    known = spark.createDataFrame(list(templates.items()), "license string, template string")
+    known = spark.createDataFrame([(i, *each) for i, each in enumerate(templates)], "template int, license string, words string")
     words = notices.select("notice", "count", F.explode(_words(F.col("notice"))).alias("word")).groupBy("notice", "count", "word").agg(F.count("*").alias("tf"))
-    model = known.select("license", F.explode(_words(F.col("template"))).alias("word")).groupBy("license", "word").agg(F.count("*").alias("tf"))
+    model = known.select("template", "license", F.explode(_words(F.col("words"))).alias("word")).groupBy("template", "license", "word").agg(F.count("*").alias("tf"))
     total = notices.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n")).first()["n"] + len(templates)
     seen = words.select("word", "count").unionByName(model.select("word", F.lit(1).cast("long").alias("count"))).groupBy("word").agg(F.sum("count").alias("df"))
     idf = seen.select("word", (F.log((F.lit(total) + 1) / (F.col("df") + 1)) + 1).alias("idf"))
     weigh = lambda table: table.join(idf, "word").withColumn("weight", (1 + F.log("tf")) * F.col("idf"))
     left, right = weigh(words), weigh(model)
     norm = lambda table, key: table.groupBy(key).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias(f"{key}_norm"))
-    dots = left.join(right.select("license", "word", F.col("weight").alias("other")), "word").groupBy("notice", "license").agg(F.sum(F.col("weight") * F.col("other")).alias("dot"))
-    rated = dots.join(norm(left, "notice"), "notice").join(norm(right, "license"), "license")
-    return rated.select("notice", "license", (F.col("dot") / F.col("notice_norm") / F.col("license_norm")).alias("cosine"))
+    dots = left.join(right.select("template", "license", "word", F.col("weight").alias("other")), "word").groupBy("notice", "template", "license").agg(F.sum(F.col("weight") * F.col("other")).alias("dot"))
+    rated = dots.join(norm(left, "notice"), "notice").join(norm(right, "template"), "template")
+    return rated.select("notice", "license", (F.col("dot") / F.col("notice_norm") / F.col("template_norm")).alias("cosine"))
 
 
-def scan_licenses(files: DataFrame, id_col: str = "doc_id", path_col: str = "path", text_col: str = "text", templates: dict[str, str] = TEMPLATES, least: float = LEAST_COSINE) -> DataFrame:
+def scan_licenses(files: DataFrame, id_col: str = "doc_id", path_col: str = "path", text_col: str = "text", templates: tuple[tuple[str, str], ...] = TEMPLATES, least: float = LEAST_COSINE) -> DataFrame:
     """Per file its id, path, license, how it is known (``notice``, ``inherited`` or ``none``), the cosine and the directory inherited from.
 
     Every line of every text is looked at.  Of a file's notices the one with

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from marketlake.llm.texts import matched, per_text, saved, slices, text_buffer, word_bounds
+from marketlake.llm.texts import matched, per_text, prefix_sums, saved, slices, span_hashes, text_buffer, word_bounds
 
 #: Labelled documents that the classifier is fitted on at most.
 TRAINING_ROWS = 20_000
@@ -28,7 +28,10 @@ TRAINING_ROWS = 20_000
 #: A document is rejected when its probability of being good is lower.
 LEAST_QUALITY = 0.5
 
-FEATURES = ("symbols", "capitals", "digits", "stops", "shouts", "lines", "word_length", "length")
+#: Words added to every text's length, so that one odd word doesn't mark a short text.
+SMOOTHING = 10
+
+FEATURES = ("symbols", "capitals", "digits", "stops", "shouts", "lines", "echoes", "word_length", "length")
 _CLASSES = {"symbols": b"#*$%&|<>{}\\^~=_@+", "digits": b"0123456789", "stops": b".,;:", "shouts": b"!?", "lines": b"\n"}
 
 
@@ -42,10 +45,14 @@ _TABLES = {k: _byte_class(v) for k, v in _CLASSES.items()} | {"capitals": _byte_
 
 
 def shape(column: pa.Array) -> list[np.ndarray]:
-    """``FEATURES`` of each text: counts per word, word length and text length on a log scale."""
+    """``FEATURES`` of each text on a log scale: marks per word, words that repeat the one before, word and text length."""
     data, ends = text_buffer(column)
-    words = np.diff(word_bounds(data, ends)[2])
-    found = {k: np.log1p(per_text(table[data], ends) / np.maximum(words, 1)) for k, table in _TABLES.items()}
+    starts, stops, first = word_bounds(data, ends)
+    words = np.diff(first)
+    codes = span_hashes(prefix_sums(data), starts, stops)
+    found = {k: per_text(table[data], ends) for k, table in _TABLES.items()}
+    found["echoes"] = per_text(np.append(codes[1:] == codes[:-1], False)[: len(codes)], first)
+    found = {k: np.log1p(n / (words + SMOOTHING)) for k, n in found.items()}
     found |= {"word_length": np.log1p(np.diff(ends) / np.maximum(words, 1)), "length": np.log1p(words)}
     return [found[k] for k in FEATURES]
 
