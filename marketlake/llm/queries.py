@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import exact_dedup, mixing, packing, quality, rules, secrets, url_filter
+from marketlake.llm import exact_dedup, jaccard, mixing, packing, quality, rules, secrets, url_filter
 from marketlake.llm.texts import documents
 
 
@@ -34,6 +34,11 @@ def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     return exact_dedup.duplicate_report(documents(spark, root))
 
 
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Component of near copies of every document: links from 80 percent of common five-word shingles on."""
+    return jaccard.link_documents(documents(spark, root))
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that the training mix takes from every document."""
     return mixing.mix_report(documents(spark, root))
