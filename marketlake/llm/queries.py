@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import exact_dedup, jaccard, mixing, packing, quality, rules, secrets, url_filter
+from marketlake.llm import exact_dedup, jaccard, mixing, packing, quality, repeats, rules, secrets, url_filter
 from marketlake.llm.texts import documents
 
 
@@ -49,6 +49,13 @@ def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return rules.judge_quality(documents(spark, root))
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What removing passages of 100 bytes that stand earlier in the corpus leaves of every document."""
+    found = repeats.without_repeats(documents(spark, root))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return found.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's URL."""
     pages = spark.read.parquet(f"{root}/pages.parquet").select("page_id", "url")
