@@ -10,13 +10,12 @@ from marketlake.llm.texts import saved
 
 def _star(links: DataFrame, larger: bool) -> DataFrame:
     """Tie each node's neighbours to the least of them: its larger neighbours, or itself and the smaller ones."""
-    turned = links.select(F.col("b").alias("a"), F.col("a").alias("b"))
-    around = links.unionByName(turned) if larger else links
-    least = around.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
     if larger:
-        tied = around.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    else:
-        tied = links.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(least.withColumnRenamed("m", "b"))
+        links = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("link")).select("link.*")
+    least = links.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    near = links.where("b > a") if larger else links
+    ends = F.array("b") if larger else F.array("a", "b")
+    tied = near.join(least, "a").select(F.explode(ends).alias("a"), F.col("m").alias("b"))
     return tied.where("a <> b").distinct()
 
 
@@ -27,10 +26,10 @@ def components(links: DataFrame) -> DataFrame:
     brings nodes nearer to their least one, so the number of steps grows with
     the logarithm of the longest chain.
     """
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = saved(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
-        links = saved(_star(_star(links, larger=True), larger=False))
+        links = saved(_star(saved(_star(links, larger=True)), larger=False))
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             return links

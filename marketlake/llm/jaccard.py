@@ -15,7 +15,7 @@ found whole without listing all their pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,7 @@ SIMILARITY = 80
 FRAGMENTS = 4
 
 #: Bits of a parity sketch, members of a posting list that are compared at once, slots of the filter for wanted documents.
-SKETCH_BITS, BLOCK, FILTER_BITS = 2048, 512, 1 << 23
+SKETCH_BITS, BLOCK, FILTER_BITS = 1024, 512, 1 << 23
 
 #: A shingle in at least so many more documents than usual has its postings sent row by row, not gathered by fragment.
 FREQUENT = 100_000
@@ -153,8 +153,8 @@ def _rows(lists: np.ndarray, classes: np.ndarray, sizes: np.ndarray, others: np.
     return pa.RecordBatch.from_arrays([pa.array(lists), pa.array(classes), pa.array(sizes), other], ["list", "class", "n", "other"])
 
 
-def _wanted_sets(docs: DataFrame, members: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(class, n, sketch, fragment, shingles) of the wanted classes, from one document of each.
+def _scan_classes(docs: DataFrame, members: DataFrame, wanted: DataFrame, rows_of: Callable[[np.ndarray], list[tuple]], schema: str) -> DataFrame:
+    """(class, n, ...) for each row that ``rows_of`` makes of a wanted class's set, from one document of the class.
 
     A bit table of fixed size tells the scan which documents to look at; those
     that it lets through by chance are only of no use.
@@ -166,6 +166,7 @@ def _wanted_sets(docs: DataFrame, members: DataFrame, wanted: DataFrame) -> Data
     for row in bits.collect():  # at most one megabyte
         table[(row["bucket"] - 1) * 4096 : row["bucket"] * 4096] = np.frombuffer(row["bits"], np.uint8)
     held = docs.sparkSession.sparkContext.broadcast(table)
+    names = ["class", "n", *[part.split()[0] for part in schema.split(", ")]]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def chosen() -> Iterator[pa.RecordBatch]:
@@ -179,17 +180,23 @@ def _wanted_sets(docs: DataFrame, members: DataFrame, wanted: DataFrame) -> Data
             for a, b, code in zip(begins[:-1].tolist(), begins[1:].tolist(), signatures(sets, begins).tolist(), strict=True):
                 if b > a and code not in seen:
                     seen.add(code)
-                    own = sets[a:b]
-                    sketch = np.packbits(np.bincount((own & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1 == 1).tobytes()
-                    cuts = np.searchsorted(own, _BORDERS)
-                    rows += [(code, b - a, sketch if i == 0 else None, i, part.view(np.int64)) for i, part in enumerate(np.split(own, cuts))]
-            columns = zip(*rows, strict=True) if rows else [[]] * 5
-            kinds = (pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds, strict=True)], ["class", "n", "sketch", "fragment", "shingles"])
+                    rows += [(code, b - a, *row) for row in rows_of(sets[a:b])]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(list(column)) for column in zip(*rows, strict=True)], names)
 
     rows = docs.select("id", "text", F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)).alias("slot"))
-    found = rows.mapInArrow(scan, "class long, n long, sketch binary, fragment int, shingles array<long>")
-    return found.join(wanted, "class", "left_semi").dropDuplicates(["class", "fragment"])
+    return rows.mapInArrow(scan, f"class long, n long, {schema}").join(wanted, "class", "left_semi")
+
+
+def _sketch(members: np.ndarray) -> list[tuple]:
+    """Parity of the number of members in each of ``SKETCH_BITS`` slots."""
+    odd = np.bincount((members & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1 == 1
+    return [(np.packbits(odd).view(np.int64),)]
+
+
+def _fragments(members: np.ndarray) -> list[tuple]:
+    """The set cut at fixed borders of the order."""
+    return [(i, part.view(np.int64)) for i, part in enumerate(np.split(members, np.searchsorted(members, _BORDERS))) if len(part)]
 
 
 _BORDERS = np.array([i * (2**64 // FRAGMENTS) for i in range(1, FRAGMENTS)], np.uint64)
@@ -198,13 +205,21 @@ _BORDERS = np.array([i * (2**64 // FRAGMENTS) for i in range(1, FRAGMENTS)], np.
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """The pairs (a, b) that are similar: overlaps are counted by fragment and summed per pair."""
     side = lambda name: sets.select(F.col("class").alias(name), F.col("n").alias(f"n_{name}"), "fragment", F.col("shingles").alias(f"of_{name}"))
-    each = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))))
-    both = each.join(side("a"), ["a", "fragment"]).join(side("b"), ["b", "fragment"])
+    each = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(FRAGMENTS - 1).cast("long"))))
+    both = each.join(side("a").hint("merge"), ["a", "fragment"]).join(side("b").hint("merge"), ["b", "fragment"])
     counts = both.select("a", "b", "n_a", "n_b", F.size(F.array_intersect("of_a", "of_b")).alias("shared"))
     summed = counts.groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared"))
     return summed.where(100 * F.col("shared") >= similarity * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b")
 
 
+def _near(pairs: DataFrame, sketches: DataFrame, similarity: int) -> DataFrame:
+    """The pairs (a, b) whose sketches don't rule out similarity."""
+    side = lambda name: sketches.select(F.col("class").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"of_{name}"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    apart = F.aggregate(F.zip_with("of_a", "of_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    return both.where(apart * (100 + similarity) <= (F.col("n_a") + F.col("n_b")) * (100 - similarity)).select("a", "b")
+
+
 def _compare(similarity: int, crossing: bool):
     """Pairs of a list's members whose sketches don't rule out similarity.
 
@@ -215,7 +230,7 @@ def _compare(similarity: int, crossing: bool):
         classes, sizes, label = (table.column(c).to_numpy() for c in ("class", "n", "label"))
         if crossing and (label == label[0]).all():
             return _PAIRS.empty_table()
-        sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(classes), -1)
+        sketches = table.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(classes), -1)
         found: list[tuple[np.ndarray, np.ndarray]] = []
 
         def near(i: int, others: np.ndarray) -> np.ndarray:
@@ -263,16 +278,19 @@ def similar_classes(docs: DataFrame, similarity: int = SIMILARITY) -> tuple[Data
     postings = saved(_postings(docs, levels, similarity, fragments))
     twos = postings.where("other is not null").select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")).distinct()
     wanted = postings.select("class").union(postings.where("other is not null").select("other")).distinct()
-    sets = saved(_wanted_sets(docs, members, wanted))
-    sketches = sets.where("fragment = 0").select("class", "sketch")
-    lists = postings.where("other is null").select("list", "class", "n").join(sketches, "class")
+    sketches = saved(_scan_classes(docs, members, wanted, _sketch, "sketch array<long>").dropDuplicates(["class"]))
+    lists = postings.where("other is null").select("list", "class").join(sketches, "class")
     forest = _blocks(lists.withColumn("label", F.col("class"))).groupBy("list", "i", "j").applyInArrow(_compare(similarity, False), "a long, b long")
-    tried = saved(twos.union(forest).distinct())
+    tried = saved(_near(twos, sketches, similarity).union(forest).distinct())
+    # a pair that crosses components later on has near partners in the same list, so its sets are here as well
+    compared = tried.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    sets = saved(_scan_classes(docs, members, compared, _fragments, "fragment long, shingles array<long>").dropDuplicates(["class", "fragment"]))
     links = saved(_similar(tried, sets, similarity))
     roots = components(links)
     labelled = lists.join(roots.select(F.col("a").alias("class"), F.col("b").alias("root")), "class", "left").withColumn("label", F.coalesce("root", "class")).drop("root")
     mixed_lists = labelled.groupBy("list").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("list")
-    rest = _blocks(labelled.join(mixed_lists, "list", "left_semi")).groupBy("list", "i", "j").applyInArrow(_compare(similarity, True), "a long, b long")
+    crossed = saved(labelled.join(mixed_lists, "list", "left_semi").select("list", "class", "label")).join(sketches, "class")
+    rest = _blocks(crossed).groupBy("list", "i", "j").applyInArrow(_compare(similarity, True), "a long, b long")
     more = _similar(rest.distinct().join(tried, ["a", "b"], "left_anti"), sets, similarity)
     return members, components(roots.union(more))
 

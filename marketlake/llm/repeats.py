@@ -24,6 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,9 @@ from marketlake.llm.texts import mixed, prefix_sums, saved, slices, span_hashes,
 #: Bytes of the strings that must not repeat, and of a trigger.
 LENGTH, TRIGGER = 100, 32
 
+#: Bytes of text parsed at once: each takes about a hundred bytes of memory.
+SLICE = 2 << 20
+
 #: Slots of the table that tells a scan which documents have undecided phrases.
 FILTER_BITS = 1 << 23
 
@@ -111,7 +115,7 @@ def _firsts(groups: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple[np
 
 _PHRASES = {"trigger": np.uint32, "content": np.uint64, "id": np.int64, "start": np.int32, "count": np.uint8}
 _RUNS = {"run_id": np.int64, "run_start": np.int32, "run_count": np.int32}
-_OPEN = {"open_id": np.int64, "open_start": np.int32, "open_count": np.int32}
+_OPEN = {"open_id": np.int64, "open_start": np.int32, "open_count": np.int32, "open_part": np.int32}
 _binary = lambda names: ", ".join(f"{n} binary" for n in names)
 
 
@@ -119,7 +123,7 @@ def _parse(groups: int):
     """Phrases of a task's texts, dealt by trigger; copies within the task are settled before they are sent."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", 16 << 20):
+        for part in slices(batches, "text", SLICE):
             ids = part.column("id").to_numpy()
             row, starts, counts, triggers, contents = phrases(*(buffer := text_buffer(part.column("text"))))
             starts, owner = starts - buffer[1][row], ids[row]
@@ -144,6 +148,7 @@ def _dictionary(groups: int):
     """Settle the phrases of some triggers: repeats of a whole phrase, and phrases whose suffixes must be compared."""
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId()
         trigger, content, ids, starts, counts, *runs = _unpacked(batches, _PHRASES | _RUNS)
         order, first = _firsts(content, ids, starts)
         again, order = order[~first], order[first]
@@ -152,52 +157,64 @@ def _dictionary(groups: int):
         order = order[np.argsort(trigger[order], kind="stable")]
         same = trigger[order][1:] == trigger[order][:-1]
         order = order[np.append(same, False) | np.insert(same, 0, False)] if len(order) > 1 else order[:0]
-        undecided = dict(zip(_OPEN, (ids[order], starts[order], counts[order].astype(np.int32)), strict=True))
+        undecided = dict(zip(_OPEN, (ids[order], starts[order], counts[order].astype(np.int32), np.full(len(order), part, np.int32)), strict=True))
         yield _beside(_packed(_by_document(ids[order], groups), groups, undecided), list(_RUNS))
 
     return settle
 
 
 def _per_document(names: dict[str, type]):
-    """One row for each document: all its starts and counts, in order."""
+    """One row for each document with all its entries, in order of their starts."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, starts, counts = _unpacked(batches, names)
-        order = np.lexsort((starts, ids))
-        ids, starts, counts = ids[order], starts[order], counts[order]
+        ids, *values = _unpacked(batches, names)
+        order = np.lexsort((values[0], ids))
+        ids, values = ids[order], [x[order] for x in values]
         cuts = np.flatnonzero(np.append(np.diff(ids, prepend=ids[:1] - 1) != 0, True)) if len(ids) else np.zeros(1, np.int64)
-        columns = [pa.array([x[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()) for x in (starts, counts)]
-        yield pa.RecordBatch.from_arrays([pa.array(ids[cuts[:-1]]), *columns], ["run_of", "starts", "counts"])
+        columns = [pa.array([x[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()) for x in values]
+        yield pa.RecordBatch.from_arrays([pa.array(ids[cuts[:-1]]), *columns], ["run_of", "starts", "counts", "parts"][: 1 + len(columns)])
 
     return gather
 
 
 def _suffixes(groups: int):
-    """Fingerprints of the strings that start in undecided phrases, dealt by fingerprint."""
+    """Fingerprints of the strings that start in undecided phrases, sent to where the phrases' trigger was looked at."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE):
             data, ends = text_buffer(part.column("text"))
-            runs = [(np.frombuffer(s, np.int32), np.frombuffer(c, np.int32)) for s, c in zip(part.column("starts").to_pylist(), part.column("counts").to_pylist(), strict=True)]
-            counts = np.concatenate([c for _, c in runs])
-            row = np.repeat(np.arange(len(runs)), [len(c) for _, c in runs])
-            starts = np.concatenate([s for s, _ in runs]).astype(np.int64)
-            within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            at, row = np.repeat(starts, counts) + within, np.repeat(row, counts)
-            strings = span_hashes(prefix_sums(data), ends[row] + at, ends[row] + at + LENGTH)
-            yield _packed(_share(strings, groups), groups, {"content": strings, "id": part.column("id").to_numpy()[row], "start": at.astype(np.int32)})
+            starts, counts, targets = ([np.frombuffer(x, np.int32) for x in part.column(c).to_pylist()] for c in ("starts", "counts", "parts"))
+            row = np.repeat(np.arange(len(starts)), [len(x) for x in starts])
+            starts, counts, targets = (np.concatenate(x) for x in (starts, counts, targets))
+            order = np.argsort(targets, kind="stable")
+            row, starts, counts, targets = row[order], starts[order], counts[order], targets[order]
+            at = np.repeat(ends[row] + starts, counts) + _within(counts)
+            strings = span_hashes(prefix_sums(data), at, at + LENGTH)
+            held = _packed(targets, groups, {"id": part.column("id").to_numpy()[row], "start": starts, "count": counts})
+            of_strings = _packed(np.repeat(targets, counts), groups, {"content": strings})
+            yield pa.RecordBatch.from_arrays([*held.columns, of_strings.column("content")], [*held.schema.names, "content"])
 
     return cut
 
 
+def _within(counts: np.ndarray) -> np.ndarray:
+    """0, 1, ... for each run of the given lengths."""
+    return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
 def _sorted_suffixes(groups: int):
-    """Strings that stand earlier as well, as runs of one."""
+    """Strings that stand earlier as well, as runs of neighbours."""
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        content, ids, starts = _unpacked(batches, {"content": np.uint64, "id": np.int64, "start": np.int32})
+        ids, starts, counts, content = _unpacked(batches, {"id": np.int64, "start": np.int32, "count": np.int32, "content": np.uint64})
+        ids, starts = np.repeat(ids, counts), (np.repeat(starts, counts) + _within(counts)).astype(np.int32)
         order, first = _firsts(content, ids, starts)
         again = order[~first]
-        yield _packed(_by_document(ids[again], groups), groups, dict(zip(_RUNS, (ids[again], starts[again], np.ones(len(again), np.int32)), strict=True)))
+        again = again[np.lexsort((starts[again], ids[again]))]
+        new = np.flatnonzero(np.append(True, (np.diff(ids[again]) != 0) | (np.diff(starts[again]) != 1))) if len(again) else again
+        counts = np.diff(np.append(new, len(again))).astype(np.int32)
+        ids, starts = ids[again][new], starts[again][new]
+        yield _packed(_by_document(ids, groups), groups, dict(zip(_RUNS, (ids, starts, counts), strict=True)))
 
     return settle
 
@@ -209,9 +226,9 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     parsed = docs.mapInArrow(_parse(groups), f"target int, {_binary(_PHRASES)}, {_binary(_RUNS)}")
     settled = saved(deal(parsed).mapInArrow(_dictionary(groups), f"target int, {_binary(_RUNS)}, {_binary(_OPEN)}"))
     one_each = "run_of long, starts binary, counts binary"
-    undecided = saved(deal(settled.where("open_id is not null").select("target", *_OPEN)).mapInArrow(_per_document(_OPEN), one_each))
+    undecided = saved(deal(settled.where("open_id is not null").select("target", *_OPEN)).mapInArrow(_per_document(_OPEN), f"{one_each}, parts binary"))
     chosen = docs.where(_listed(undecided)).join(undecided, F.col("id") == F.col("run_of"))
-    strings = chosen.select("id", "text", "starts", "counts").mapInArrow(_suffixes(groups), "target int, content binary, id binary, start binary")
+    strings = chosen.select("id", "text", "starts", "counts", "parts").mapInArrow(_suffixes(groups), "target int, id binary, start binary, count binary, content binary")
     more = deal(strings).mapInArrow(_sorted_suffixes(groups), f"target int, {_binary(_RUNS)}")
     runs = settled.where("run_id is not null").select("target", *_RUNS).unionByName(more)
     return deal(runs).mapInArrow(_per_document(_RUNS), one_each)
@@ -248,11 +265,15 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows with a null id keep all their bytes.  Null counts as empty.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    runs = repeated_runs(rows.where("id is not null"))
-    both = rows.join(runs, F.col("id") == F.col("run_of"), "left").select("id", "text", "starts", "counts")
+    runs = saved(repeated_runs(rows.where("id is not null")))
+    # only texts that may have repeats are shuffled
+    listed = F.coalesce(_listed(runs), F.lit(False))
+    joined = rows.where(listed).join(runs, F.col("id") == F.col("run_of"), "left").select("id", "text", "starts", "counts")
+    none = F.lit(None).cast("binary")
+    both = joined.unionByName(rows.where(~listed).select("id", "text", none.alias("starts"), none.alias("counts")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", 16 << 20):
+        for part in slices(batches, "text", SLICE):
             removed, kept, sizes = [], [], []
             for text, starts, counts in zip(*(part.column(c).to_pylist() for c in ("text", "starts", "counts")), strict=True):
                 data = (text or "").encode()
