@@ -29,6 +29,7 @@ def rfc822_timestamp(text) -> Column:
     accepted by the parser, and it adds nothing to the instant.
     """
     t = F.regexp_replace(F.trim(_col(text)), r"^[A-Za-z]{3},\s*", "")
+    t = F.regexp_replace(t, r"\s(GMT|UTC?|Z)$", " +0000")
     return F.coalesce(
         F.try_to_timestamp(t, F.lit("d MMM yyyy HH:mm:ss Z")),
         F.try_to_timestamp(t, F.lit("d MMM yyyy HH:mm:ss XXX")),

@@ -22,30 +22,18 @@ def top_k_per_key(df: DataFrame, keys: list[str], order: list[Column], k: int, r
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-def bounded_collect(df: DataFrame, limit: int, what: str) -> list:
-    """Collect a small parameter table, refusing one larger than ``limit`` rows."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; pass it as a table join instead")
-    return rows
+def global_rank(df: DataFrame, group: str, order: list[Column], rank_col: str = "rank") -> DataFrame:
+    """Number all rows 1..n by ``group`` (null first), then ``order``, without moving them into one task.
 
-
-def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
-    """Number all rows 1..n under ``order`` without moving them into one task.
-
-    ``orderBy`` range-partitions and sorts; each partition numbers its rows
-    locally, and a tiny table of per-partition counts gives each partition's
-    offset.  ``order`` must be a total order for the numbers to be stable.
+    Rows are numbered within their group, and the sizes of the groups before
+    it give its offset.  Only the table of group sizes is ordered as a whole.
+    ``order`` must be total within a group for the numbers to be stable.
     """
-    from pyspark.sql import Window
-
-    keys = [c for c in order]
-    sorted_df = df.orderBy(*keys).withColumn("_pid", F.spark_partition_id())
-    local = sorted_df.withColumn("_ln", F.row_number().over(Window.partitionBy("_pid").orderBy(*keys)))
-    counts = local.groupBy("_pid").agg(F.max("_ln").alias("_n"))
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    out = local.join(F.broadcast(offsets.select("_pid", "_off")), "_pid")
-    return out.withColumn(rank_col, (F.col("_off") + F.col("_ln")).cast("int")).drop("_pid", "_ln", "_off")
+    numbered = df.withColumn("_ln", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+    before = Window.orderBy(F.col("_group").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = df.groupBy(F.col(group).alias("_group")).agg(F.count(F.lit(1)).alias("_n")).withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    out = numbered.join(offsets, F.col(group).eqNullSafe(F.col("_group")))
+    return out.withColumn(rank_col, (F.col("_off") + F.col("_ln")).cast("int")).drop("_ln", "_group", "_n", "_off")
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.operators.common import bounded_collect, latest_per_key
+from marketlake.operators.common import latest_per_key
 
 TRACKED = ["sector", "industry", "country", "marketCap", "currency"]
 OPEN_END = "9999-12-31"
@@ -32,13 +34,12 @@ def silver_companies(raw: DataFrame) -> DataFrame:
 
 def add_listing_stubs(silver: DataFrame, listed: DataFrame, country: str = "KZ", currency: str = "KZT") -> DataFrame:
     """Add a placeholder row for every listed ticker missing from a non-empty
-    snapshot day.  The listed tickers are a small fixed list, broadcast."""
-    rows = bounded_collect(listed.select("ticker").where(F.col("ticker").isNotNull()).distinct(), 10000, "listed tickers")
-    names = sorted(r["ticker"] for r in rows)
+    snapshot day."""
+    names = sorted(r["ticker"] for r in listed.select("ticker").where(F.col("ticker").isNotNull()).distinct().collect())
     # The listed tickers are a short literal list; each snapshot day expands
     # to them in place, so no join with a replicated table is needed.
     days = silver.select("run_date").distinct()
-    wanted = days.select("run_date", F.explode(F.array(*[F.lit(t) for t in names] or [F.lit(None).cast("string")])).alias("ticker"))
+    wanted = days.select("run_date", F.explode(F.from_json(F.lit(json.dumps(names)), "array<string>")).alias("ticker"))
     wanted = wanted.where(F.col("ticker").isNotNull())
     missing = wanted.join(silver.select("ticker", "run_date"), ["ticker", "run_date"], "left_anti")
     stubs = missing.select(

@@ -69,7 +69,7 @@ def indicator_records(payloads: DataFrame) -> DataFrame:
 
 
 def _table_cells(body: Column) -> Column:
-    table = F.regexp_extract(body, r"(?is)(<table\b.*?</table\s*>)", 1)
+    table = F.regexp_extract(body, r"(?is)(<table\b.*?(?:</table\s*>|\z))", 1)
     cells = F.regexp_extract_all(table, F.lit(r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]\s*>"), 1)
     # Non-breaking spaces (the character or its entity) are removed, not kept as spaces.
     no_nbsp = F.transform(cells, lambda c: F.replace(F.replace(c, F.lit("&nbsp;"), F.lit("")), F.lit("\u00a0"), F.lit("")))

@@ -110,7 +110,7 @@ def pending_reports(catalog: DataFrame) -> DataFrame:
         F.bool_or(F.coalesce("extracted", F.lit(False))).alias("_any"), F.min("ticker").alias("ticker"),
         F.min("fiscal_year").alias("fiscal_year"),
     ).where(~F.col("_any")).drop("_any")
-    return global_rank(per, [F.col("ticker"), F.col("fiscal_year"), F.col("report_id")]).select(
+    return global_rank(per, "ticker", [F.col("fiscal_year"), F.col("report_id")]).select(
         "report_id", "ticker", "fiscal_year", "rank"
     )
 
@@ -124,7 +124,7 @@ def missing_ebitda(statements: DataFrame, catalog: DataFrame) -> DataFrame:
         "report_id", "extracted_at", "ticker", "fiscal_year"
     ).dropDuplicates(["report_id", "extracted_at"])
     j = s.join(paths, "report_id")
-    return global_rank(j, [F.col("ticker"), F.col("fiscal_year"), F.col("report_id"), F.col("extracted_at")]).select(
+    return global_rank(j, "ticker", [F.col("fiscal_year"), F.col("report_id"), F.col("extracted_at")]).select(
         "report_id", "extracted_at", "ticker", "fiscal_year", "storage_path", "rank"
     )
 

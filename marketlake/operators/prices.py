@@ -234,7 +234,7 @@ def range_return(facts: DataFrame, ranges: DataFrame, board: DataFrame) -> DataF
     both = F.col("c0").isNotNull() & F.col("c1").isNotNull()
     return j.select(
         "ticker", "start_date", "end_date",
-        F.when(both, (F.col("c1") - F.col("c0")) / F.col("c0") * 100).otherwise(F.col("change_pct")).alias("return_pct"),
+        F.when(both, (F.col("c1") - F.col("c0")) / F.nullif(F.col("c0"), F.lit(0)) * 100).otherwise(F.col("change_pct")).alias("return_pct"),
         (~both).alias("fallback"),
     )
 

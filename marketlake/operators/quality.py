@@ -46,7 +46,8 @@ def bucket_news_history(raw: DataFrame, start: str, end: str, ranged_feeds=("bir
     day = F.try_to_date(F.substring("pub_date", 1, 10), "yyyy-MM-dd")
     base = base.select("article_id", "feed", "seq", "run_date", day.alias("pub_day")).where(F.col("pub_day").isNotNull())
     ranged = base.where(F.col("feed").isin(list(ranged_feeds)) & F.col("pub_day").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-    listing = base.where(F.col("feed").isin(list(listing_feeds))).groupBy("article_id", "feed", "pub_day").agg(F.max("seq").alias("seq"))
+    listing = base.where(F.col("feed").isin(list(listing_feeds))).groupBy("article_id", "pub_day").agg(
+        F.max(F.struct("seq", "feed")).alias("last")).select("article_id", "last.feed", "pub_day", "last.seq")
     monthly = base.where(F.col("feed").isin(list(monthly_feeds))).select(
         "article_id", "feed", F.trunc(F.try_to_date("run_date", "yyyy-MM-dd"), "month").alias("pub_day"), "seq").where(F.col("pub_day").isNotNull())
     cols = ["article_id", "feed", F.col("pub_day").alias("bucket"), "seq"]

@@ -1,7 +1,7 @@
 """Keyword tagging of article titles from a lexicon table.
 
 The lexicon is a small parameter table ``(kind, keyword, label, weight)``.
-It is read once (its size is checked) and compiled into native column
+It is read once and compiled into native column
 expressions: one ``contains`` test per keyword, OR-ed per label, so tagging
 runs inside whole-stage code generation with no Python in the plan.  Matching
 is plain substring on lower-cased text, with no word boundaries: several
@@ -10,14 +10,15 @@ keywords are stems that depend on it.
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.operators.common import bounded_collect
+#: Keywords of one list that are tested one by one in generated code; a longer list is looped over.
+UNROLLED_TERMS = 200
 
-MAX_LEXICON_TERMS = 5000
 TAG_KINDS = {"company": "companies", "country": "countries", "sector": "sectors", "topic": "topics"}
 TAG_COLUMNS = ["companies", "sectors", "countries", "topics", "impact", "weight", "is_legal", "category"]
 
@@ -36,18 +37,19 @@ class Lexicon:
             if kind == "authority":
                 if r["weight"] is not None:
                     self.authority[int(r["weight"])].append(kw)
-            elif r["label"] is not None:
-                self.labels[kind][r["label"]].append(kw)
+            elif r["label"] is not None or kind in ("positive", "negative"):
+                self.labels[kind][r["label"] or ""].append(kw)
 
     @classmethod
     def from_table(cls, lexicon: DataFrame) -> "Lexicon":
-        rows = bounded_collect(lexicon.select("kind", "keyword", "label", "weight").distinct(), MAX_LEXICON_TERMS, "lexicon")
-        return cls([r.asDict() for r in rows])
+        return cls([r.asDict() for r in lexicon.select("kind", "keyword", "label", "weight").distinct().collect()])
 
 
 def _hit(text: Column, keywords: list[str]) -> Column:
     """Whether any keyword occurs in ``text`` as a plain substring (OR of
     ``contains`` tests, which beat one alternation regex per label)."""
+    if len(set(keywords)) > UNROLLED_TERMS:
+        return F.exists(F.from_json(F.lit(json.dumps(sorted(set(keywords)))), "array<string>"), lambda kw: text.contains(kw))
     cond = F.lit(False)
     for kw in sorted(set(keywords)):
         cond = cond | text.contains(F.lit(kw))
@@ -58,6 +60,11 @@ def label_set(text: Column, by_label: dict[str, list[str]]) -> Column:
     """Sorted, comma-joined labels whose keywords occur in ``text``; ``""`` when none."""
     if not by_label:
         return F.lit("")
+    if sum(map(len, by_label.values())) > 5 * UNROLLED_TERMS:
+        terms = [{"label": label, "keyword": kw} for label, kws in by_label.items() for kw in kws]
+        listed = F.from_json(F.lit(json.dumps(terms)), "array<struct<label: string, keyword: string>>")
+        found = F.transform(F.filter(listed, lambda t: text.contains(t["keyword"])), lambda t: t["label"])
+        return F.array_join(F.array_sort(F.array_distinct(found)), ",")
     arr = F.array(*[F.when(_hit(text, kws), F.lit(label)) for label, kws in sorted(by_label.items())])
     return F.array_join(F.array_sort(F.array_compact(arr)), ",")
 

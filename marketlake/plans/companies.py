@@ -35,21 +35,25 @@ def merge_pending(spark: SparkSession, table: str, silver: DataFrame, dates_per_
     """Merge every snapshot day not yet in the dimension at ``table``.
 
     Restartable: each merge writes a new snapshot and the next merge starts
-    after the newest ``valid_from`` stored, so a stopped run resumes where it
-    ended and re-merging a finished day changes nothing.  ``dates_per_merge``
+    after the newest run date noted beside the table, so a stopped run resumes
+    where it ended and re-merging a finished day changes nothing.  ``dates_per_merge``
     bounds the days per merge (``None``: all pending days in one merge).
     """
+    noted = f"{table.rstrip('/')}-merged"
+    spark.createDataFrame([], "run_date date").write.mode("append").parquet(noted)
     while True:
         dim = storage.read_snapshot(spark, table, schemas.DIM_COMPANY)
-        upto = dim.agg(F.max("valid_from")).first()[0]
+        upto = spark.read.schema("run_date date").parquet(noted).agg(F.max("run_date")).first()[0]
         pending = silver if upto is None else silver.where(F.col("run_date") > F.lit(upto))
         if dates_per_merge is not None:
             days = [r[0] for r in pending.select("run_date").distinct().orderBy("run_date").limit(dates_per_merge + 1).collect()]
             if len(days) > dates_per_merge:
                 pending = pending.where(F.col("run_date") < F.lit(days[dates_per_merge]))
-        if pending.limit(1).count() == 0:
+        last = pending.agg(F.max("run_date")).first()[0]
+        if last is None:
             return dim
         storage.write_snapshot(companies.merge_company_snapshots(dim, pending), table, cluster_by=["ticker", "valid_from"])
+        spark.createDataFrame([(last,)], "run_date date").write.mode("append").parquet(noted)
 
 
 def company_dimension_merge(spark: SparkSession, root: str) -> DataFrame:

@@ -236,8 +236,8 @@ WITH b AS (
 SELECT article_id, feed, pub_day AS bucket, seq FROM b
 WHERE feed = 'birzha_news' AND pub_day BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
 UNION ALL
-SELECT article_id, feed, pub_day, max(seq) FROM b WHERE feed IN ('delovoy', 'stepnoy') AND pub_day IS NOT NULL
-GROUP BY article_id, feed, pub_day
+SELECT article_id, max({'seq': seq, 'feed': feed}).feed, pub_day, max(seq) FROM b WHERE feed IN ('delovoy', 'stepnoy') AND pub_day IS NOT NULL
+GROUP BY article_id, pub_day
 UNION ALL
 SELECT article_id, feed, CAST(date_trunc('month', CAST(try_strptime(run_date, '%Y-%m-%d') AS DATE)) AS DATE), seq FROM b
 WHERE feed = 'zakon_portal' AND pub_day IS NOT NULL AND try_strptime(run_date, '%Y-%m-%d') IS NOT NULL
