@@ -48,8 +48,8 @@ def _words(text: Column) -> Column:
 
 def notice_matches(notices: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
     """(notice, license, cosine) of every similar template, for a table of distinct ``notice`` strings with their ``count``."""
-    spark = notices.sparkSession
-    known = spark.createDataFrame([(i, *each) for i, each in enumerate(templates)], "template int, license string, words string")
+    rows = [F.struct(F.lit(i).alias("template"), F.lit(name).alias("license"), F.lit(words).alias("words")) for i, (name, words) in enumerate(templates)]
+    known = notices.sparkSession.range(1).select(F.inline(F.array(*rows)))
     words = notices.select("notice", "count", F.explode(_words(F.col("notice"))).alias("word")).groupBy("notice", "count", "word").agg(F.count("*").alias("tf"))
     model = known.select("template", "license", F.explode(_words(F.col("words"))).alias("word")).groupBy("template", "license", "word").agg(F.count("*").alias("tf"))
     total = notices.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n")).first()["n"] + len(templates)
