@@ -106,5 +106,20 @@ def issuer_site_reports(payloads: DataFrame, source: str, first_year: int = 2018
     from marketlake.functions.html import absolute_url
 
     df = df.withColumn("source_url", absolute_url(F.col("href"), F.col("url")))
-    best = latest_per_key(df, ["ticker", "fiscal_year"], [F.when(F.col("t").contains("consolidated") | F.col("t").contains("консолид"), 0).otherwise(1), F.col("seq"), F.col("pos")])
+    best = latest_per_key(df, ["ticker", "fiscal_year"], [F.when(F.col("t").rlike(r"(?<!un)(?<!non-)consolidated|(?<!не)консолид"), 0).otherwise(1), F.col("seq"), F.col("pos")])
     return best.select(report_id(F.col("ticker"), F.col("fiscal_year")).alias("report_id"), "ticker", "fiscal_year", "source_url")
+
+
+def archive_audit(reports: DataFrame, files: DataFrame) -> DataFrame:
+    """One row per path that the catalog names or a stored file has: reports that name it, status and equal files.
+
+    ``missing``: no file is stored there; ``not_pdf``: the file doesn't begin
+    with the PDF signature; ``orphan``: no report names it; else ``ok``.
+    """
+    named = reports.where("storage_path <> ''").groupBy(F.col("storage_path").alias("path")).agg(F.count_distinct("report_id").alias("reports"))
+    stored = files.select("path", F.coalesce(F.col("body").startswith("%PDF"), F.lit(False)).alias("is_pdf"), F.sha2(F.coalesce("body", F.lit("")), 256).alias("digest"))
+    equal = stored.groupBy("digest").agg(F.count("*").alias("copies"))
+    both = named.join(stored.join(equal, "digest"), "path", "full")
+    status = F.when(F.col("digest").isNull(), "missing").when(~F.col("is_pdf"), "not_pdf").when(F.col("reports").isNull(), "orphan").otherwise("ok")
+    zero = F.lit(0).cast("long")
+    return both.select("path", F.coalesce("reports", zero).alias("reports"), status.alias("status"), F.coalesce("copies", zero).alias("copies"))

@@ -157,78 +157,6 @@ def card_articles(payloads: DataFrame, source: str = "listing", title=("a", "car
     return best.select("article_id", "source", "title", "url", "pub_date", "run_date")
 
 
-def dated_listing_articles(payloads: DataFrame, source: str = "listing", header=("h2", None)) -> DataFrame:
-    """Listing pages whose dates may sit in header elements between cards: each
-    card takes its own date element, else the last header date seen before it
-    on the page, else the payload's run date."""
-    tag = header[0]
-    pattern = rf"(?is)(<{tag}\b[^>]*>.*?</{tag}\s*>|<div\b[^>]*class\s*=\s*[\"'][^\"']*\bcard\b[^\"']*[\"'][^>]*>.*?</div\s*>)"
-    df = of_kind(payloads, source).select("seq", "run_date", "url", F.col("context")["source"].alias("source"),
-                                          F.posexplode(F.regexp_extract_all("body", F.lit(pattern), 1)).alias("pos", "el"))
-    is_header = F.col("el").rlike(rf"(?is)^<{tag}\b") & ~F.col("el").rlike(r"(?is)<a\b")
-    df = df.withColumn("hdr", F.when(is_header, H.inner_text(F.col("el"))))
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("seq").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
-    df = df.withColumn("carried", F.last("hdr", ignorenulls=True).over(w)).where(~is_header)
-    a = H.first_element(F.col("el"), "a", "card-title")
-    own = H.inner_text(H.first_element(F.col("el"), "span", "card-date"))
-    arts = df.select(
-        "seq", "pos", "run_date", "source", H.inner_text(a).alias("title"),
-        H.absolute_url(H.attribute(a, "href"), F.col("url")).alias("url"),
-        F.coalesce(F.when(own != "", own), F.col("carried"), F.col("run_date").cast("string")).alias("date_text"),
-    ).where((F.col("title") != "") & F.col("url").isNotNull())
-    arts = arts.withColumn("article_id", md5_hex(F.col("url")))
-    best = latest_per_key(arts, ["article_id"], [F.col("seq").desc(), F.col("pos").desc()])
-    return best.select("article_id", "source", "title", "url", F.col("date_text").alias("pub_date"), "run_date")
-
-
-def linked_articles(payloads: DataFrame, source: str = "listing", news_path: str = "/news/") -> DataFrame:
-    """Anchors whose href contains ``news_path``; the date is the first
-    ``dd.MM.yyyy`` found in the text of the anchor's parent element, else the run date."""
-    parent = F.posexplode(F.regexp_extract_all("body", F.lit(r"(?is)(<(?:div|li|p|article)\b[^>]*>(?:(?!<(?:div|li|p|article)\b).)*?</(?:div|li|p|article)\s*>)"), 1))
-    df = of_kind(payloads, source).select("seq", "run_date", "url", F.col("context")["source"].alias("source"), parent.alias("pos", "el"))
-    a = H.first_element(F.col("el"), "a")
-    href = H.attribute(a, "href")
-    found = F.regexp_extract(H.inner_text(F.col("el")), r"(\d{2}\.\d{2}\.\d{4})", 1)
-    arts = df.where(href.contains(news_path)).select(
-        "seq", "pos", "run_date", "source", H.inner_text(a).alias("title"), H.absolute_url(href, F.col("url")).alias("url"),
-        F.coalesce(F.date_format(F.try_to_date(F.when(found != "", found), "dd.MM.yyyy"), "yyyy-MM-dd"), F.col("run_date").cast("string")).alias("pub_date"),
-    ).where(F.col("title") != "")
-    arts = arts.withColumn("article_id", md5_hex(F.col("url")))
-    best = latest_per_key(arts, ["article_id"], [F.col("seq").desc(), F.col("pos").desc()])
-    return best.select("article_id", "source", "title", "url", "pub_date", "run_date")
-
-
-# Document types of legal acts, in the order they are looked for in a description.
-LEGAL_DOC_TYPES = ["постановление", "приказ", "закон", "кодекс"]
-LEGAL_DEFAULT_TYPE = "акт"
-
-
-def legal_doc_type(description) -> Column:
-    d = F.lower(F.col(description) if isinstance(description, str) else description)
-    expr = None
-    for t in LEGAL_DOC_TYPES:
-        expr = F.when(d.contains(t), F.lit(t)) if expr is None else expr.when(d.contains(t), F.lit(t))
-    return expr.otherwise(F.lit(LEGAL_DEFAULT_TYPE))
-
-
-def legal_documents(payloads: DataFrame, source: str = "listing", card=("div", "card"), title=("a", "card-title"),
-                    description=("p", "card-text"), badge=("span", "badge")) -> DataFrame:
-    """Legal-portal posts: title, absolute link, description, ``is_new`` badge
-    and document type (first act type named in the description, else ``акт``)."""
-    c = _cards(payloads, source, card)
-    a = H.first_element(F.col("card"), *title)
-    desc = H.inner_text(H.first_element(F.col("card"), *description))
-    arts = c.select(
-        "seq", "cpos", "run_date", H.inner_text(a).alias("title"), H.absolute_url(H.attribute(a, "href"), F.col("url")).alias("url"),
-        F.when(desc != "", desc).alias("description"), (F.size(H.elements(F.col("card"), *badge)) > 0).alias("is_new"),
-    ).where((F.col("title") != "") & F.col("url").isNotNull())
-    arts = arts.withColumn("article_id", md5_hex(F.col("url"))).withColumn("doc_type", legal_doc_type(F.coalesce("description", F.lit(""))))
-    best = latest_per_key(arts, ["article_id"], [F.col("seq").desc(), F.col("cpos").desc()])
-    return best.select("article_id", F.lit("legal").alias("source_type"), "title", "url", "description", "is_new", "doc_type", "run_date")
-
-
 def channel_articles(payloads: DataFrame, base_url: str = "https://msg.example/", run_date: str | None = None) -> DataFrame:
     """Channel messages as articles: non-blank messages (of one local day when
     ``run_date`` is given, all days otherwise), first 200 characters as
@@ -267,7 +195,7 @@ def stack_quotes(wide: DataFrame, tickers: list[str], fields: dict[str, str] | N
     return out.where(F.col("close").isNotNull())
 
 
-def company_profiles(payloads: DataFrame, source: str = "profile") -> DataFrame:
+def company_profiles(payloads: DataFrame, source: str = "company_profile") -> DataFrame:
     """Company profile answers projected to the snapshot fields; absent keys are null."""
     v = J.parse(F.col("body"))
     df = of_kind(payloads, source).where(J.is_object(v))
@@ -277,20 +205,3 @@ def company_profiles(payloads: DataFrame, source: str = "profile") -> DataFrame:
         F.try_variant_get(v, "$.marketCap", "bigint").alias("marketCap"), J.text(v, "$.currency").alias("currency"),
         F.col("run_date").cast("string").alias("run_date"),
     )
-
-
-def identify_articles(df: DataFrame, base_url: str, link: str = "url") -> DataFrame:
-    """Make relative links absolute against ``base_url`` and key each row by
-    the hex MD5 of its absolute link (query string included)."""
-    absolute = H.absolute_url(F.col(link), F.lit(base_url))
-    return df.withColumn(link, absolute).withColumn("article_id", md5_hex(absolute))
-
-
-def dedupe_articles(df: DataFrame, keep: str = "last") -> DataFrame:
-    """One row per ``article_id`` by landing order ``(seq, pos)``: ``first``
-    keeps the first seen and drops empty ids (the RSS rule), ``last`` keeps the
-    last seen."""
-    order = [F.col("seq"), F.col("pos")] if keep == "first" else [F.col("seq").desc(), F.col("pos").desc()]
-    if keep == "first":
-        df = df.where(F.col("article_id").isNotNull() & (F.col("article_id") != ""))
-    return latest_per_key(df, ["article_id"], order)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.operators import companies, prices
+from marketlake.operators import companies, prices, studies
 from marketlake.plans import layers
 from marketlake.session import new_run_folder
 from marketlake.sources import schemas, storage
@@ -83,3 +83,8 @@ def range_return(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_return_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return prices.return_quantiles(layers.silver_prices(spark, root))
+
+
+def sector_index_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily return and index level per sector, weighted by the market cap of the trading day before."""
+    return studies.sector_index(layers.silver_prices(spark, root), layers.company_dim(spark, root))

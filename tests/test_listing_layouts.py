@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from marketlake.operators import catalog, feeds
+from marketlake.operators import catalog, listing_pages
 from marketlake.sources import schemas
 
 
@@ -11,38 +11,50 @@ def pages(spark, source, bodies, ctx=None):
     return spark.createDataFrame(rows, schemas.FEED_PAYLOADS)
 
 
-def test_dated_headers_carry_forward(spark):
-    body = ("<main><div class=\"card\"><a class=\"card-title\" href=\"/n/1\">Early</a></div>"
-            "<h2>09.04.2026</h2><div class=\"card\"><a class=\"card-title\" href=\"/n/2\">Second</a></div>"
-            "<div class=\"card\"><a class=\"card-title\" href=\"/n/3\">Third</a><span class=\"card-date\">08.04.2026 · 10:00</span></div>"
-            "<h2>07.04.2026</h2><div class=\"card\"><a class=\"card-title\" href=\"https://other.example/n/4\">Fourth</a></div></main>")
-    got = {r.title: (r.url, r.pub_date) for r in feeds.dated_listing_articles(pages(spark, "listing", [body])).collect()}
+def test_dates_carry_forward(spark):
+    body = ("<main><article><h3><a href='/n/1'>Early &amp; first</a></h3></article><h2>April 9, 2026</h2><h2>Popular</h2>"
+            "<article><a href='/photo'><img src='x'></a><h3><a href='/n/2'>Second</a></h3></article>"
+            "<article><span class='story-date'>yesterday</span><h3>no link</h3></article>"
+            "<article><h3><a href='/n/3'>Third</a></h3></article><h2><a href='/'>April 1, 2026</a></h2>"
+            "<article><span class='story-date'>February 3, 2026</span><h3><a href='/n/4'>Fourth</a></h3></article>"
+            "<article><h3><a href='/n/5'>Fif")
+    got = {r.title: (r.url, r.pub_date) for r in listing_pages.dated_listing_articles(pages(spark, "dated_listing", [body, None])).collect()}
     assert got == {
-        "Early": ("https://site.example/n/1", "2026-04-10"),
-        "Second": ("https://site.example/n/2", "09.04.2026"),
-        "Third": ("https://site.example/n/3", "08.04.2026 · 10:00"),
-        "Fourth": ("https://other.example/n/4", "07.04.2026"),
+        "Early & first": ("/n/1", "2026-04-10"),
+        "Second": ("/n/2", "2026-04-09T00:00:00+05:00"),
+        "Third": ("/n/3", "yesterday"),
+        "Fourth": ("/n/4", "2026-02-03T00:00:00+05:00"),
+        "Fif": ("/n/5", "2026-02-03T00:00:00+05:00"),
     }
 
 
 def test_linked_news_date_from_parent(spark):
-    body = ("<ul><li><a href=\"/news/a\">Alpha</a> 05.04.2026</li><li><a href=\"/about\">About</a></li>"
-            "<li><a href=\"/news/b\">Beta</a></li></ul>")
-    got = {r.title: r.pub_date for r in feeds.linked_articles(pages(spark, "listing", [body])).collect()}
-    assert got == {"Alpha": "2026-04-05", "Beta": "2026-04-10"}
+    body = ("<div><a href='/about'>About</a><p><span>09.04.26\n15:03</span><a href='/news/show/a'>Alpha</a><a href='/news/show/b'>Beta</a></p>"
+            "<p>31.02.25 09:15 <a href='/news/show/c'>Gamma</a></p><p>09.04.2026 15:03<a href='http://x.example/news/show/d'>Delta</a></p>"
+            "<p><a href='/news/show/e'></a></p><p><a href='/news/show/f'>Eta</a> <a href='/news/sho")
+    rows = listing_pages.linked_articles(pages(spark, "exchange_news", [body])).collect()
+    assert {r.title: r.pub_date for r in rows} == {
+        "Alpha": "2026-04-09T15:03:00+05:00", "Beta": "2026-04-09T15:03:00+05:00", "Gamma": "31.02.25 09:15", "Delta": "2026-04-10", "Eta": "2026-04-10",
+    }
+    assert {r.url for r in rows if r.title in ("Alpha", "Delta")} == {"https://site.example/news/show/a", "http://x.example/news/show/d"}
 
 
-def test_legal_posts(spark):
-    body = ("<div class=\"card\"><a class=\"card-title\" href=\"/doc/1\">Act one</a><p class=\"card-text\">Приказ министра</p>"
-            "<span class=\"badge\">new</span></div>"
-            "<div class=\"card\"><a class=\"card-title\" href=\"/doc/2\">Act two</a><p class=\"card-text\">Решение</p></div>")
-    got = {r.title: (r.doc_type, r.is_new, r.source_type) for r in feeds.legal_documents(pages(spark, "listing", [body])).collect()}
-    assert got == {"Act one": ("приказ", True, "legal"), "Act two": ("акт", False, "legal")}
+def test_legal_acts(spark):
+    body = ("<div class='act'><h4><a href='/doc/1'>Act one</a></h4><p>Приказ министра ОТ 6 Апреля 2026 года, закон</p><span class='status-new'>new</span></div>"
+            "<div class='act wide'><h4><a href='/doc/2'></a></h4><p>Решение от 7 месяца 2025</p></div>"
+            "<div class='act'><h4>no link</h4></div><div><h4><a href='/doc/3'>no act</a></h4></div><div class='act'><h4><a href='/doc/4'>Last</a></h4></div>")
+    got = {r.url[-1]: (r.title, r.doc_type, r.is_new, r.pub_date, r.description) for r in listing_pages.legal_documents(pages(spark, "legal_listing", [body])).collect()}
+    assert got == {
+        "1": ("Act one", "приказ", True, "2026-04-06T00:00:00+05:00", "Приказ министра ОТ 6 Апреля 2026 года, закон"),
+        "2": ("", "акт", False, "2025-01-07T00:00:00+05:00", "Решение от 7 месяца 2025"),
+        "4": ("Last", "акт", False, "2026-04-10", ""),
+    }
 
 
 def test_issuer_pages(spark):
     body = ("<a href=\"/files/annual_2023.pdf\">Annual report 2023</a><a href=\"/files/cons_annual_2023.pdf\">Consolidated annual report 2023</a>"
+            "<a href=\"/files/uncons_annual_2022.pdf\">Unconsolidated annual report 2022</a><a href=\"/files/group_2022.pdf\">Consolidated annual report 2022</a>"
             "<a href=\"/files/q1_2024.pdf\">Quarter report 2024</a><a href=\"/files/annual_2016.pdf\">Annual report 2016</a>"
             "<a href=\"/files/annual_2024.doc\">Annual report 2024</a>")
     got = catalog.issuer_site_reports(pages(spark, "issuer_page", [body], {"ticker": "AAAA"}), "issuer_page").collect()
-    assert [(r.ticker, r.fiscal_year, r.source_url) for r in got] == [("AAAA", 2023, "https://site.example/files/cons_annual_2023.pdf")]
+    assert sorted((r.ticker, r.fiscal_year, r.source_url) for r in got) == [("AAAA", 2022, "https://site.example/files/group_2022.pdf"), ("AAAA", 2023, "https://site.example/files/cons_annual_2023.pdf")]
