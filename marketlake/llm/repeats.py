@@ -131,7 +131,8 @@ def _parse(groups: int):
             again, order = order[~first], order[first]
             runs = {"run_id": owner[again], "run_start": starts[again].astype(np.int32), "run_count": counts[again].astype(np.int32)}
             sent = {"trigger": triggers[order].astype(np.uint32), "content": contents[order], "id": owner[order], "start": starts[order].astype(np.int32), "count": counts[order].astype(np.uint8)}
-            yield _beside(_packed(_share(triggers[order], groups), groups, sent), list(_RUNS))
+            # triggers have the least hashes around them, so these crowd at the low end until they are mixed
+            yield _beside(_packed(_share(mixed(triggers[order]), groups), groups, sent), list(_RUNS))
             yield _beside(_packed(_by_document(owner[again], groups), groups, runs), list(_PHRASES))
 
     return parse
