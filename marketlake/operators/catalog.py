@@ -84,15 +84,23 @@ def upsert_reports(catalog: DataFrame, candidates: DataFrame, as_of: str) -> Dat
     return catalog.select(*new.columns).unionByName(new)
 
 
-# Words that mark an annual report link on an issuer's own site, and words that exclude one.
-ANNUAL_WORDS = ["годов", "annual", "финансовая отчетность", "financial statements"]
-EXCLUDED_WORDS = ["квартал", "quarter", "полугод", "interim", "презентац", "presentation"]
+# Parts of the text or address of a link that mark an annual report on an issuer's own site, and parts that exclude one.
+ANNUAL_WORDS = [
+    "годов", "annual", "финансовая отчетность", "financial statements",
+    "za_god", "_god_na", "ye20", "fy20", "31_dekabrya", "year_ended", "year-ended", "financial_statements_for_20",
+]
+EXCLUDED_WORDS = [
+    "квартал", "quarter", "полугод", "interim", "презентац", "presentation", "неконсолид",
+    "kvartal", "6_mesyatsev", "9_mesyatsev", "3_mesyatsa", "3_mes", "6m_", "_6m", "9m_", "3q", "2q", "1q", "polugodie", "1_pg",
+    "trading_update", "sokrashchennaya", "promezhutochnaya", "separate", "otdelnaya", "ofo_", "_ofo", "standalone",
+    "unconsolidated", "4_formi", "formi_14", "formi_ofo", "formi_kfo", "balance_sheet_and_income",
+]
 
 
 def issuer_site_reports(payloads: DataFrame, source: str, first_year: int = 2018, last_year: int = 2025) -> DataFrame:
     """Annual reports linked from issuers' own pages: PDF links whose text or
     address has an annual keyword and no excluded one; the year is the first
-    ``20dd`` in them, within ``[first_year, last_year]``; per ticker and year
+    ``20dd`` in the file's name, within ``[first_year, last_year]``; per ticker and year
     the first consolidated link, else the first."""
     anchors = F.regexp_extract_all("body", F.lit(r"(?is)(<a\b[^>]*href\s*=\s*[\"'][^\"']*\.pdf[\"'][^>]*>.*?</a\s*>)"), 1)
     df = of_kind(payloads, source).select("seq", F.col("context")["ticker"].alias("ticker"), "url",
@@ -101,12 +109,12 @@ def issuer_site_reports(payloads: DataFrame, source: str, first_year: int = 2018
     text = F.lower(F.concat_ws(" ", F.regexp_replace("a", r"<[^>]*>", " "), href))
     df = df.select("seq", "pos", "ticker", href.alias("href"), text.alias("t"), "url").where(
         _any(F.col("t"), ANNUAL_WORDS) & ~_any(F.col("t"), EXCLUDED_WORDS))
-    y = F.regexp_extract("t", r"(20\d{2})", 1)
+    y = F.regexp_extract("href", r"(20\d{2})[^/]*$", 1)
     df = df.withColumn("fiscal_year", F.when(y != "", y.cast("bigint"))).where(F.col("fiscal_year").between(first_year, last_year))
     from marketlake.functions.html import absolute_url
 
     df = df.withColumn("source_url", absolute_url(F.col("href"), F.col("url")))
-    best = latest_per_key(df, ["ticker", "fiscal_year"], [F.when(F.col("t").rlike(r"(?<!un)(?<!non-)consolidated|(?<!не)консолид"), 0).otherwise(1), F.col("seq"), F.col("pos")])
+    best = latest_per_key(df, ["ticker", "fiscal_year"], [F.when(F.col("t").rlike("consolidated|konsolidirovan|консолид"), 0).otherwise(1), F.col("seq"), F.col("pos")])
     return best.select(report_id(F.col("ticker"), F.col("fiscal_year")).alias("report_id"), "ticker", "fiscal_year", "source_url")
 
 
