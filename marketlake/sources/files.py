@@ -11,14 +11,18 @@ PDF_MAGIC = b"%PDF"
 
 
 def read_report_files(spark: SparkSession, path: str) -> DataFrame:
-    """Files under ``path`` (one folder per ticker) that start with the PDF
-    signature, named by ticker and fiscal year as the catalog stores them.
+    """The reports among the files under ``path``, which has one folder per ticker."""
+    return named_reports(spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path))
 
-    Only the first bytes are compared, on the executors; the ticker is the
-    parent folder and the year the first ``20dd`` in the file name.
+
+def named_reports(files: DataFrame) -> DataFrame:
+    """Files (path, content) that start with the PDF signature, named by ticker
+    and fiscal year as the catalog stores them.
+
+    The ticker is the parent folder and the year the first ``20dd`` in the
+    file name; files without a year are left out.
     """
-    df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    df = df.where(F.substring("content", 1, 4) == F.lit(PDF_MAGIC))
+    df = files.where(F.substring("content", 1, 4) == F.lit(PDF_MAGIC)).withColumn("length", F.octet_length("content").cast("long"))
     ticker = F.regexp_extract("path", r"/([^/]+)/[^/]+$", 1)
     year = F.regexp_extract(F.regexp_extract("path", r"/([^/]+)$", 1), r"(20\d{2})", 1)
     out = df.select("path", ticker.alias("ticker"), F.when(year != "", year.cast("bigint")).alias("fiscal_year"), "length")
