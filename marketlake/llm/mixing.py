@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.texts import matched, saved, with_word_count
+from marketlake.llm.texts import light, matched, saved, with_word_count
 
 #: Weights given to the sources in the order of their names, repeating.
 WEIGHTS = (5, 2, 1)
@@ -70,7 +70,7 @@ def plan_mix(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int =
         .withColumn("rest", F.greatest(F.col("target") - F.col("whole") * F.col("source_size"), F.lit(0.0)))
         .withColumn("chance", F.when(F.col("source_size") > 0, F.least(F.col("rest") / F.col("source_size"), F.lit(1 - 1e-9))).otherwise(0.0))
     )
-    ranked = _matched(sizes, plan.select("source", "chance", "rest")).where("chance > 0 and size > 0").withColumn("rank", _odds_rank(F.col("id"), F.col("chance"), seed))
+    ranked = _matched(sizes, light(plan.select("source", "chance", "rest"))).where("chance > 0 and size > 0").withColumn("rank", _odds_rank(F.col("id"), F.col("chance"), seed))
     # a rank below 1 belongs to about the chance's share of documents; rank / (1 + rank) runs from 0 to 1
     ranked = ranked.withColumn("step", F.floor(F.col("rank") / (1 + F.col("rank")) * RANK_STEPS))
     steps = ranked.groupBy("source", "step").agg(F.sum("size").alias("words"), F.first("rest").alias("rest"))
@@ -78,14 +78,14 @@ def plan_mix(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int =
     ends = steps.withColumn("sum", F.sum("words").over(upto)).where("sum >= rest").groupBy("source").agg(
         F.min(F.struct("step", (F.col("sum") - F.col("words")).alias("before"))).alias("end")
     )
-    ends = ends.select("source", F.col("end.step").alias("step"), F.col("end.before").alias("before"))
-    inside = _matched(ranked, ends.withColumnRenamed("step", "end_step")).where("step = end_step")
+    ends = saved(ends.select("source", F.col("end.step").alias("step"), F.col("end.before").alias("before")))
+    inside = _matched(ranked, light(ends.withColumnRenamed("step", "end_step"))).where("step = end_step")
     taken = F.sum("size").over(Window.partitionBy("source").orderBy("rank", "id")) + F.col("before")
     # the document that crosses the end is taken if that brings the sum nearer to the target
     near = inside.withColumn("taken", taken).where(F.col("taken") - F.col("size") / 2 <= F.col("rest"))
     lasts = near.groupBy("source").agg(F.max("rank").alias("last_in"))
     lasts = _matched(ends, lasts).select("source", F.coalesce("last_in", F.col("step") / (RANK_STEPS - F.col("step")) - 1e-12).alias("last_rank"))
-    return _matched(plan, lasts).select("source", "source_size", "target", "whole", "chance", F.coalesce("last_rank", F.lit(-1.0)).alias("last_rank"))
+    return saved(_matched(plan, lasts).select("source", "source_size", "target", "whole", "chance", F.coalesce("last_rank", F.lit(-1.0)).alias("last_rank")))
 
 
 def _matched(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def mix_report(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sourc
     with a null id share one draw.  An empty table gives no rows.
     """
     sizes = saved(with_word_count(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.col(text_col).alias("text")), ["id", "source"]))
-    joined = _matched(sizes, plan_mix(sizes, weights, most, seed))
+    joined = _matched(sizes, light(plan_mix(sizes, weights, most, seed)))
     return joined.select(F.col("id").alias(id_col), "size", "source_size", "target", (copies(F.col("id"), seed) * F.col("size")).alias("taken"))
 
 
@@ -114,5 +114,5 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "
     """The mix itself: every row as often as the mix takes it, with the columns of ``docs``."""
     sizes = saved(with_word_count(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.col(text_col).alias("text")), ["id", "source"]))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"))
-    joined = _matched(rows, plan_mix(sizes, weights, most, seed)).withColumn("n", copies(F.col("id"), seed)).where("n > 0")
+    joined = _matched(rows, light(plan_mix(sizes, weights, most, seed))).withColumn("n", copies(F.col("id"), seed)).where("n > 0")
     return joined.select("row", F.explode(F.sequence(F.lit(1), F.col("n")))).select("row.*")

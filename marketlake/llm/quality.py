@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from marketlake.llm.texts import matched, per_text, prefix_sums, saved, slices, span_hashes, text_buffer, word_bounds
+from marketlake.llm.texts import light, matched, per_text, prefix_sums, saved, slices, span_hashes, text_buffer, word_bounds
 
 #: Labelled documents that the classifier is fitted on at most.
 TRAINING_ROWS = 20_000
@@ -141,7 +141,7 @@ def rate(rows: DataFrame, fitted: QualityModel) -> DataFrame:
     rated = _own_evidence(with_shape(rows), fitted.model, fitted.prior).drop(*FEATURES)
     hosts = fitted.sites.select("host", F.col("n").alias("host_n"), F.col("total").alias("host_total"))
     paths = fitted.paths.select("host", "path", F.col("n").alias("path_n"), F.col("total").alias("path_total"))
-    both = matched(matched(rated, hosts, ["host"]), paths, ["host", "path"])
+    both = matched(matched(rated, light(hosts), ["host"]), light(paths), ["host", "path"])
     others = lambda total, n, above, weight: (F.greatest(F.coalesce(F.col(total), F.col("own")) - F.col("own"), F.lit(0.0)) + weight * above) / (F.greatest(F.coalesce(F.col(n), F.lit(1)) - 1, F.lit(0)) + weight)
     both = both.withColumn("host_rate", others("host_total", "host_n", F.lit(fitted.overall), fitted.host_weight))
     both = both.withColumn("path_rate", others("path_total", "path_n", F.col("host_rate"), fitted.path_weight))

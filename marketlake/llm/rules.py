@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from marketlake.llm.texts import matched, mixed, per_text, prefix_sums, saved, slices, span_hashes, text_buffer, word_bounds
+from marketlake.llm.texts import light, matched, mixed, per_text, prefix_sums, saved, slices, span_hashes, text_buffer, word_bounds
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals")
 
@@ -148,12 +148,12 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     flat = F.array(*[(F.col(a) * 1.4826) ** 2 if a == b else F.lit(0.0) for a in names for b in names])
     found = saved(gaps.select("group", "center", _inverse(flat).alias("spread")))
     for _ in range(STEPS):
-        near = rows.join(found, "group").withColumn("distance", _distance())
+        near = rows.join(light(found), "group").withColumn("distance", _distance())
         limits = near.groupBy("group").agg(F.percentile_approx("distance", BULK, 1000).alias("limit"))
         bulk = near.join(limits, "group").where("distance <= limit")
         moments = bulk.groupBy("group").agg(F.array(*[F.avg(c) for c in names]).alias("center"), F.array(*[F.covar_pop(a, b) for a in names for b in names]).alias("covariance"))
         found = saved(moments.select("group", "center", _inverse("covariance").alias("spread")))
-    last = rows.join(found, "group").groupBy("group").agg(F.percentile_approx(_distance(), BULK, 1000).alias("reach"))
+    last = rows.join(light(found), "group").groupBy("group").agg(F.percentile_approx(_distance(), BULK, 1000).alias("reach"))
     return found.join(last, "group").select("group", "center", "spread", F.greatest(F.col("reach") / _chi_square(BULK), F.lit(1.0)).alias("scale"))
 
 
@@ -172,8 +172,8 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", lang_col: str = "lang
     own, others = F.to_json(F.struct("lang", "source")), F.to_json(F.struct("lang", F.lit(True).alias("others")))
     group = F.when(F.col("count") >= LEAST_ROWS, own).when(F.col("rest") >= LEAST_ROWS, others).otherwise("all")
     groups = saved(matched(sizes, by_lang, ["lang"]).select("lang", "source", group.alias("group")))
-    placed = _vector(matched(stats, groups, ["lang", "source"]))
-    found = robust_estimates(placed.where("not base_failed"))
+    placed = _vector(matched(stats, light(groups), ["lang", "source"]))
+    found = light(saved(robust_estimates(placed.where("not base_failed"))))
     judged = placed.join(found, "group", "left").withColumn("distance", _distance() / F.col("scale"))
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= _chi_square(1 - CHANCE), F.lit(True))
     return judged.select(F.col("id").alias(id_col), *STATISTICS[:-1], "base_failed", kept.alias("kept"), "distance")

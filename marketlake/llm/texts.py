@@ -24,6 +24,9 @@ SLICE_BYTES = 4 << 20
 WHITE_SPACE = b" \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: A table of at most this many bytes is sent to all executors for a join.
+LIGHT_BYTES = 32 << 20
+
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(WHITE_SPACE)] = True
 
@@ -138,6 +141,18 @@ def matched(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     return left.join(named, same, "left").drop(*[f"_right_{k}" for k in keys])
 
 
+def light(df: DataFrame) -> DataFrame:
+    """``df``, to be broadcast in joins if its rows measure at most ``LIGHT_BYTES``.
+
+    Rows joined with such a table stay where they are, so the texts of a
+    frequent key don't meet in one task.  A larger table is joined by shuffling,
+    where Spark splits skewed keys.  ``df`` is read once more, so save it first.
+    """
+    values = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + 16 for c in df.columns]
+    size = df.agg(F.sum(sum(values, F.lit(0)))).first()[0] or 0
+    return F.broadcast(df) if size <= LIGHT_BYTES else df
+
+
 def per_text(mask: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """For each row, how many of its bytes are marked in ``mask``."""
     sums = np.zeros(len(mask) + 1, np.int64)

@@ -3,6 +3,7 @@ import re
 import pytest
 
 from marketlake.llm import mixing as M
+from marketlake.llm import texts
 from tests.llm.rows import SCHEMA, odd_documents
 
 
@@ -47,3 +48,11 @@ def test_odd_rows(spark):
     assert mixed.schema.names == docs.schema.names
     assert M.mix_report(spark.createDataFrame([], SCHEMA)).count() == 0
     assert taken
+
+
+def test_tables_too_large_to_broadcast_give_the_same_mix(spark, monkeypatch):
+    docs = odd_documents(spark)
+    mixed = lambda: sorted(map(tuple, M.mix_report(docs).collect()), key=str)
+    expected = mixed()
+    monkeypatch.setattr(texts, "LIGHT_BYTES", -1)
+    assert mixed() == expected
