@@ -32,6 +32,33 @@ def test_notices_and_inheritance(spark):
     assert L.scan_licenses(rows.limit(0)).count() == 0
 
 
+def test_whole_licence_texts_cover_their_directories(spark):
+    texts = dict(L.whole_texts())
+    rows = [(i, f"{name}/LICENSE", text.replace("<year>", "2020").replace("<copyright holders>", "A. Writer")) for i, (name, text) in enumerate(texts.items())]
+    rows += [(100 + i, f"{name}/src/code.txt", "nothing about terms") for i, name in enumerate(texts)]
+    found = {r.path: (r.license, r.found_by) for r in L.scan_licenses(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
+    assert found == {f"{name}/LICENSE": (name, "notice") for name in texts} | {f"{name}/src/code.txt": (name, "inherited") for name in texts}
+
+
+def test_notices_wrapped_over_lines(spark):
+    # Source files made up for the test.
+    gnu = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version {} of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."""
+    code = "\n\n" + "\n".join(f"total_{i} = first_{i} + second_{i}" for i in range(200))
+    commented = lambda text: "\n".join(f"# {line}".rstrip() for line in text.split("\n"))
+    mit = (L.TEXTS / "MIT.txt").read_text()
+    bsd = (L.TEXTS / "BSD-2-Clause.txt").read_text()
+    rows = [(2, "a/two.py", commented(gnu.format(2)) + code), (3, "a/three.c", f"/*\n{gnu.format(3)}\n*/{code}"), (4, "a/four.py", commented(mit) + code), (5, "a/five.c", f"/*\n{bsd}\n*/{code}"), (6, "a/six.py", code)]
+    found = {r.doc_id: r.license for r in L.scan_licenses(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
+    assert found == {2: "GPL-2.0", 3: "GPL-3.0", 4: "MIT", 5: "BSD-2-Clause", 6: None}
+
+
 def test_root_covers_everything(spark):
     rows = spark.createDataFrame([(1, "COPYING", "Released under the MIT License"), (2, "a/b/c", "x")], "doc_id long, path string, text string")
     assert {r.license for r in L.scan_licenses(rows).collect()} == {"MIT"}
