@@ -22,16 +22,18 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, Stru
 
 from marketlake.llm.texts import light, matched, mixed, per_text, prefix_sums, saved, slices, span_hashes, text_buffer, word_bounds
 
-STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals")
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_lines")
 
-#: Transformed statistics that are compared, and the least standard deviation that each is given.
-VECTOR = {"word_length": 0.1, "symbols": 0.1, "capitals": 0.1, "dup_lines": 0.1}
+#: Transformed statistics that are compared, and a standard deviation whose square is added to each one's variance.
+#: Labelled clean documents of one language and source spread by 0.03, 0, 0.035, 0.036 and 0.024; the floors lie above
+#: that because repetition in clean texts has a long tail.
+VECTOR = {"word_length": 0.05, "symbols": 0.05, "capitals": 0.08, "dup_lines": 0.1, "repeat_words": 0.1}
 
 #: Share of a group that the estimate rests on, refitting steps, documents that a group needs for its own estimate.
 BULK, STEPS, LEAST_ROWS = 0.75, 5, 200
 
-#: A document of the bulk's own distribution is rejected with this chance.
-CHANCE = 1e-6
+#: A document of the bulk's own distribution is rejected with this chance; at 1e-4 labelled clean documents get lost.
+CHANCE = 1e-5
 
 
 def _marks(members: bytes) -> np.ndarray:
@@ -60,8 +62,8 @@ def statistics(column: pa.Array) -> list[np.ndarray]:
     """``STATISTICS`` of each text.
 
     Words in windows of three words that are found twice or more count as
-    repeated; a line counts as a duplicate if it has a word and an equal line
-    stands before it.
+    repeated; a line counts if it has a word, and as a duplicate if an equal
+    line stands before it.
     """
     data, ends = text_buffer(column)
     starts, stops, first = word_bounds(data, ends)
@@ -92,6 +94,7 @@ def statistics(column: pa.Array) -> list[np.ndarray]:
         np.bincount(line_row[full][later], minlength=len(words)),
         np.bincount(row[repeated], minlength=len(words)),
         per_text(_CAPITALS[data], ends),
+        np.bincount(line_row[full], minlength=len(words)),
     ]
 
 
@@ -109,13 +112,14 @@ def with_statistics(rows: DataFrame) -> DataFrame:
 
 
 def _vector(rows: DataFrame) -> DataFrame:
-    """Add the transformed statistics: per word, on a log or square-root scale."""
+    """Add the transformed statistics: per word on a log or square-root scale, and the shares of repeated lines and words."""
     words = F.greatest(F.col("n_words"), F.lit(1))
     return rows.withColumns({
         "word_length": F.log1p(F.col("word_chars") / words),
         "symbols": F.sqrt(F.col("n_symbols") / words),
         "capitals": F.sqrt(F.col("n_capitals") / words),
-        "dup_lines": F.sqrt(F.col("n_dup_lines") / words),
+        "dup_lines": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
+        "repeat_words": F.col("n_repeat_words") / words,
     })
 
 
@@ -176,4 +180,4 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", lang_col: str = "lang
     found = light(saved(robust_estimates(placed.where("not base_failed"))))
     judged = placed.join(found, "group", "left").withColumn("distance", _distance() / F.col("scale"))
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= _chi_square(1 - CHANCE), F.lit(True))
-    return judged.select(F.col("id").alias(id_col), *STATISTICS[:-1], "base_failed", kept.alias("kept"), "distance")
+    return judged.select(F.col("id").alias(id_col), *STATISTICS[:5], "base_failed", kept.alias("kept"), "distance")

@@ -1,4 +1,5 @@
 import os
+import random
 import re
 from collections import Counter
 
@@ -33,6 +34,20 @@ def test_statistics_match_brute_force(spark):
     assert rules.judge_quality(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_junk_in_a_uniform_source_is_rejected(spark):
+    # Texts made up for the test: prose, prose between menu lines, and prose with a symbol at every fifth word.
+    draw = random.Random(5)
+    prose = lambda lines: [" ".join("".join(draw.choices("abcdefghij", k=draw.randint(3, 7))) for _ in range(12)).capitalize() for _ in range(lines)]
+    texts = ["\n".join(prose(draw.randint(8, 30))) for _ in range(300)]
+    menu = "\n".join(prose(20) + ["Share", "Reply"] * 20)
+    marked = " ".join(word + "|" * (i % 5 == 0) for i, word in enumerate(" ".join(prose(20)).split()))
+    quoted = "\n".join((lines := prose(12)) + lines[:2])
+    rows = [(i, text, "en", "a", None, None, None) for i, text in enumerate([*texts, quoted, menu, marked])]
+    found = _check(spark, spark.createDataFrame(rows, SCHEMA))
+    assert not any(r.base_failed for r in found)
+    assert {r.doc_id for r in found if not r.kept} == {301, 302}
+
+
 def test_table_keeps_good_documents(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs = queries.documents(spark, root)
