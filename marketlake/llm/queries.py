@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import exact_dedup, jaccard, mixing, packing, quality, repeats, rules, secrets, url_filter
+from marketlake.llm import exact_dedup, jaccard, lexical_search, mixing, packing, quality, repeats, rules, secrets, url_filter
 from marketlake.llm.texts import documents
 
 
@@ -61,3 +61,8 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     pages = spark.read.parquet(f"{root}/pages.parquet").select("page_id", "url")
     verdict = F.when(F.col("blocked"), "block").otherwise("allow")
     return url_filter.judge(pages).select("page_id", "host", "path", "rule", verdict.alias("verdict"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty best documents for the text of every benchmark item, to find passages that training texts share with it."""
+    return lexical_search.search(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))

@@ -55,11 +55,14 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return held, ends - ends[0]
 
 
-def word_bounds(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and for each row the index of its first word (one more entry at the end)."""
+def word_bounds(data: np.ndarray, ends: np.ndarray, between: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and for each row the index of its first word (one more entry at the end).
+
+    ``between`` tells for each of the 256 bytes whether it separates words.
+    """
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(ends), np.int64)
-    inside = ~_IS_SPACE[data]
+    inside = ~between[data]
     edge = np.zeros(len(data) + 1, bool)  # a row begins here, so a word can't run on
     edge[ends] = True
     before = np.concatenate(([False], inside[:-1])) & ~edge[:-1]
