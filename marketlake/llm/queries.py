@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm import exact_dedup, jaccard, lexical_search, mixing, packing, quality, repeats, rules, secrets, url_filter
+from marketlake.llm import token_alignment as token_alignment_
 from marketlake.llm.texts import documents
 
 
@@ -66,3 +67,8 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
     """The twenty best documents for the text of every benchmark item, to find passages that training texts share with it."""
     return lexical_search.search(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer match in every document, and how usual these matches are."""
+    return token_alignment_.align_documents(documents(spark, root), digest=True).withColumnRenamed("groups", "groups_sha256")
