@@ -34,3 +34,16 @@ def components(links: DataFrame) -> DataFrame:
         if now == before:
             return links
         before = now
+
+
+def component_ids(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """(id, n, component_id): the smallest id of each row's component.
+
+    ``members`` has (id, n, class) rows, of which those with n = 0 are alone,
+    and ``roots`` is the result of ``components`` over classes.  A null id never
+    names a component that has another.
+    """
+    classes = members.where("n > 0").groupBy("class").agg(F.min("id").alias("least"))
+    rooted = saved(classes.join(roots.select(F.col("a").alias("class"), F.col("b").alias("root")), "class", "left").withColumn("root", F.coalesce("root", "class")))
+    named = rooted.select("class", "root").join(rooted.groupBy("root").agg(F.min("least").alias("component")), "root").select("class", "component")
+    return members.join(named, "class", "left").select("id", "n", F.coalesce("component", "id").alias("component_id"))

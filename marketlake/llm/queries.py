@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import exact_dedup, jaccard, lexical_search, mixing, packing, quality, repeats, rules, secrets, url_filter
+from marketlake.llm import chosen_path, exact_dedup, jaccard, lexical_search, mixing, packing, quality, repeats, rules, secrets, url_filter
 from marketlake.llm import token_alignment as token_alignment_
 from marketlake.llm.texts import documents
 
@@ -40,6 +40,11 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     return jaccard.link_documents(documents(spark, root))
 
 
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Component of near copies of every document, from 85 percent of common five-word shingles on, and the one that stays."""
+    return chosen_path.near_copies(documents(spark, root))
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that the training mix takes from every document."""
     return mixing.mix_report(documents(spark, root))

@@ -16,7 +16,7 @@ def _set(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def _components(rows):
+def brute_components(rows, similarity=80):
     """Every pair that shares a shingle is compared."""
     sets, holders = [_set(r.text) for r in rows], defaultdict(list)
     root = list(range(len(rows)))
@@ -33,7 +33,7 @@ def _components(rows):
                 shared[j] += 1
             holders[s].append(i)
         for j, k in shared.items():
-            if 100 * k >= 80 * (len(own) + len(sets[j]) - k):
+            if 100 * k >= similarity * (len(own) + len(sets[j]) - k):
                 root[find(i)] = find(j)
     least = defaultdict(list)
     for i, r in enumerate(rows):
@@ -41,9 +41,24 @@ def _components(rows):
     return sorted((r.doc_id is None, r.doc_id, len(sets[i]), min((x for x in least[find(i)] if x is not None), default=None)) for i, r in enumerate(rows))
 
 
+def chains(spark):
+    """Texts that change by a few words at a time."""
+    draw = random.Random(5)
+    rows = []
+    for chain in range(4):
+        words = [f"w{chain}x{draw.randint(0, 999)}" for _ in range(60 + 30 * chain)]
+        for step in range(30):
+            if step % 3:
+                words[draw.randrange(len(words))] = f"e{draw.randint(0, 99999)}"
+            rows.append((len(rows), " ".join(words), None, None, None, None, None))
+            if draw.random() < 0.2:
+                words = words[draw.randint(0, 6) :]
+    return spark.createDataFrame(rows, SCHEMA).repartition(6)
+
+
 def _check(docs):
     found = sorted((r.doc_id is None, r.doc_id, r.n_shingles, r.component_id) for r in J.link_documents(docs).collect())
-    assert found == _components(docs.collect())
+    assert found == brute_components(docs.collect())
     return found
 
 
@@ -57,17 +72,7 @@ def test_chains_of_edited_copies(spark, monkeypatch, frequent, block):
     """Neighbours on a chain are similar and its ends aren't; lists are also cut into small blocks."""
     monkeypatch.setattr(J, "FREQUENT", frequent)
     monkeypatch.setattr(J, "BLOCK", block)
-    draw = random.Random(5)
-    rows = []
-    for chain in range(4):
-        words = [f"w{chain}x{draw.randint(0, 999)}" for _ in range(60 + 30 * chain)]
-        for step in range(30):
-            if step % 3:
-                words[draw.randrange(len(words))] = f"e{draw.randint(0, 99999)}"
-            rows.append((len(rows), " ".join(words), None, None, None, None, None))
-            if draw.random() < 0.2:
-                words = words[draw.randint(0, 6) :]
-    _check(spark.createDataFrame(rows, SCHEMA).repartition(6))
+    _check(chains(spark))
 
 
 def test_odd_rows(spark):
