@@ -15,16 +15,16 @@ found whole without listing all their pairs.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.components import components
-from marketlake.llm.shingles import PART_BITS, SLOT_BITS, Frequencies, shingle_sets, signatures, summed_parts
-from marketlake.llm.texts import mixed, saved
+from marketlake.llm.components import component_ids, components
+from marketlake.llm.shingles import PART_BITS, SLOT_BITS, Frequencies, class_sets, shingle_sets, signatures, summed_parts
+from marketlake.llm.texts import light, mixed, saved
 
 #: Least similarity in percent.
 SIMILARITY = 80
@@ -32,8 +32,8 @@ SIMILARITY = 80
 #: Fragments of the global order in which a pair's overlap is counted.
 FRAGMENTS = 4
 
-#: Bits of a parity sketch, members of a posting list that are compared at once, slots of the filter for wanted documents.
-SKETCH_BITS, BLOCK, FILTER_BITS = 1024, 512, 1 << 23
+#: Bits of a parity sketch, members of a posting list that are compared at once.
+SKETCH_BITS, BLOCK = 1024, 512
 
 #: A shingle in at least so many more documents than usual has its postings sent row by row, not gathered by fragment.
 FREQUENT = 100_000
@@ -153,41 +153,6 @@ def _rows(lists: np.ndarray, classes: np.ndarray, sizes: np.ndarray, others: np.
     return pa.RecordBatch.from_arrays([pa.array(lists), pa.array(classes), pa.array(sizes), other], ["list", "class", "n", "other"])
 
 
-def _scan_classes(docs: DataFrame, members: DataFrame, wanted: DataFrame, rows_of: Callable[[np.ndarray], list[tuple]], schema: str) -> DataFrame:
-    """(class, n, ...) for each row that ``rows_of`` makes of a wanted class's set, from one document of the class.
-
-    A bit table of fixed size tells the scan which documents to look at; those
-    that it lets through by chance are only of no use.
-    """
-    ids = members.join(wanted, "class", "left_semi").groupBy("class").agg(F.min("id").alias("id"))
-    slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)) + 1
-    bits = ids.groupBy(F.expr(f"bitmap_bucket_number(pmod(xxhash64(id), {FILTER_BITS}) + 1)").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    table = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in bits.collect():  # at most one megabyte
-        table[(row["bucket"] - 1) * 4096 : row["bucket"] * 4096] = np.frombuffer(row["bits"], np.uint8)
-    held = docs.sparkSession.sparkContext.broadcast(table)
-    names = ["class", "n", *[part.split()[0] for part in schema.split(", ")]]
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def chosen() -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                slots = batch.column("slot").to_numpy()
-                yield batch.filter(pa.array(held.value[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 == 1))
-
-        seen: set[int] = set()
-        for _, sets, begins in shingle_sets(chosen()):
-            rows = []
-            for a, b, code in zip(begins[:-1].tolist(), begins[1:].tolist(), signatures(sets, begins).tolist(), strict=True):
-                if b > a and code not in seen:
-                    seen.add(code)
-                    rows += [(code, b - a, *row) for row in rows_of(sets[a:b])]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(list(column)) for column in zip(*rows, strict=True)], names)
-
-    rows = docs.select("id", "text", F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)).alias("slot"))
-    return rows.mapInArrow(scan, f"class long, n long, {schema}").join(wanted, "class", "left_semi")
-
-
 def _sketch(members: np.ndarray) -> list[tuple]:
     """Parity of the number of members in each of ``SKETCH_BITS`` slots."""
     odd = np.bincount((members & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1 == 1
@@ -203,12 +168,18 @@ _BORDERS = np.array([i * (2**64 // FRAGMENTS) for i in range(1, FRAGMENTS)], np.
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The pairs (a, b) that are similar: overlaps are counted by fragment and summed per pair."""
-    side = lambda name: sets.select(F.col("class").alias(name), F.col("n").alias(f"n_{name}"), "fragment", F.col("shingles").alias(f"of_{name}"))
+    """The pairs (a, b) that are similar: overlaps are counted by fragment and summed per pair.
+
+    A set that comes twice is counted once.
+    """
+    pairs = saved(pairs)
+    own = lambda name: light(saved(pairs.select(F.col(name).alias("class")).distinct()))
+    side = lambda name: sets.join(own(name), "class", "left_semi").select(F.col("class").alias(name), F.col("n").alias(f"n_{name}"), "fragment", F.col("shingles").alias(f"of_{name}"))
     each = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(FRAGMENTS - 1).cast("long"))))
     both = each.join(side("a").hint("merge"), ["a", "fragment"]).join(side("b").hint("merge"), ["b", "fragment"])
-    counts = both.select("a", "b", "n_a", "n_b", F.size(F.array_intersect("of_a", "of_b")).alias("shared"))
-    summed = counts.groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared"))
+    counts = both.select("a", "b", "n_a", "n_b", "fragment", F.size(F.array_intersect("of_a", "of_b")).alias("shared"))
+    once = counts.groupBy("a", "b", "n_a", "n_b", "fragment").agg(F.max("shared").alias("shared"))
+    summed = once.groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared"))
     return summed.where(100 * F.col("shared") >= similarity * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b")
 
 
@@ -278,13 +249,13 @@ def similar_classes(docs: DataFrame, similarity: int = SIMILARITY) -> tuple[Data
     postings = saved(_postings(docs, levels, similarity, fragments))
     twos = postings.where("other is not null").select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")).distinct()
     wanted = postings.select("class").union(postings.where("other is not null").select("other")).distinct()
-    sketches = saved(_scan_classes(docs, members, wanted, _sketch, "sketch array<long>").dropDuplicates(["class"]))
+    sketches = saved(class_sets(docs, members, wanted, _sketch, "sketch array<long>").dropDuplicates(["class"]))
     lists = postings.where("other is null").select("list", "class").join(sketches, "class")
     forest = _blocks(lists.withColumn("label", F.col("class"))).groupBy("list", "i", "j").applyInArrow(_compare(similarity, False), "a long, b long")
     tried = saved(_near(twos, sketches, similarity).union(forest).distinct())
     # a pair that crosses components later on has near partners in the same list, so its sets are here as well
     compared = tried.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    sets = saved(_scan_classes(docs, members, compared, _fragments, "fragment long, shingles array<long>").dropDuplicates(["class", "fragment"]))
+    sets = saved(class_sets(docs, members, compared, _fragments, "fragment long, shingles array<long>"))
     links = saved(_similar(tried, sets, similarity))
     roots = components(links)
     labelled = lists.join(roots.select(F.col("a").alias("class"), F.col("b").alias("root")), "class", "left").withColumn("label", F.coalesce("root", "class")).drop("root")
@@ -306,10 +277,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     members, roots = similar_classes(rows, similarity)
-    classes = members.where("n > 0").groupBy("class").agg(F.min("id").alias("least"))
-    rooted = saved(classes.join(roots.select(F.col("a").alias("class"), F.col("b").alias("root")), "class", "left").withColumn("root", F.coalesce("root", "class")))
-    named = rooted.select("class", "root").join(rooted.groupBy("root").agg(F.min("least").alias("component")), "root").select("class", "component")
-    return members.join(named, "class", "left").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+    return component_ids(members, roots).select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id")
 
 
 def one_per_component(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: int = SIMILARITY) -> DataFrame:
