@@ -69,6 +69,18 @@ def text(v: Column, path: str = "$") -> Column:
     return F.when(json_type(x) != "VOID", F.try_variant_get(x, "$", "string"))
 
 
+def string(v: Column, path: str = "$") -> Column:
+    """A JSON string; null for any other type or when absent."""
+    x = field(v, path)
+    return F.when(json_type(x) == "STRING", F.try_variant_get(x, "$", "string"))
+
+
+def whole(v: Column, path: str = "$") -> Column:
+    """A JSON number as bigint, its fraction cut off; null for any other type or when absent."""
+    x = field(v, path)
+    return F.when(json_type(x).rlike(NUMERIC_TYPES), F.try_variant_get(x, "$", "decimal(38,9)").try_cast("bigint"))
+
+
 def items(v: Column, path: str = "$") -> Column:
     """Elements of a JSON array as ``array<variant>``; null when not an array."""
     x = field(v, path)

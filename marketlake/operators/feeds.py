@@ -27,7 +27,7 @@ def of_kind(payloads: DataFrame, source: str) -> DataFrame:
 
 
 def payload_health(payloads: DataFrame) -> DataFrame:
-    """Per payload kind: payloads, and how many bodies are not valid JSON or XML-like markup."""
+    """Per payload kind: payloads, and how many bodies are neither valid JSON nor markup from first to last character."""
     body = F.col("body")
     bad = J.parse(body).isNull() & ~body.rlike(r"(?s)^\s*<.*>\s*$")
     return payloads.groupBy("source").agg(F.count(F.lit(1)).alias("payloads"), F.count_if(bad).alias("malformed"))
@@ -118,8 +118,13 @@ def year_end_rates(decisions: DataFrame) -> DataFrame:
     )
 
 
-def rss_articles(payloads: DataFrame) -> DataFrame:
-    """Items with a link from RSS bodies; one row per link hash, first seen wins."""
+def article_key(per_day: bool) -> list[str]:
+    """What an article stands once for: its id, or its id on each day that a page was fetched."""
+    return ["article_id", "run_date"] if per_day else ["article_id"]
+
+
+def rss_articles(payloads: DataFrame, per_day: bool = False) -> DataFrame:
+    """Items with a link from RSS bodies; one row per link hash (and run date, if ``per_day``), first seen wins."""
     schema = "channel struct<item: array<struct<title string, link string, pubDate string, description string>>>"
     x = of_kind(payloads, "rss").select("seq", "run_date", F.col("context")["ticker"].alias("ticker"),
                                         F.from_xml("body", schema).alias("x"))
@@ -129,7 +134,7 @@ def rss_articles(payloads: DataFrame) -> DataFrame:
         md5_hex(F.col("i.link")).alias("article_id"), "ticker", F.col("i.title").alias("title"), F.col("i.link").alias("link"),
         F.col("i.pubDate").alias("pub_date"), F.col("i.description").alias("description"), "run_date", "seq", "pos",
     )
-    return latest_per_key(arts, ["article_id"], [F.col("seq"), F.col("pos")]).drop("seq", "pos")
+    return latest_per_key(arts, article_key(per_day), [F.col("seq"), F.col("pos")]).drop("seq", "pos")
 
 
 def _cards(payloads: DataFrame, source: str, card=("div", "card")) -> DataFrame:
@@ -138,10 +143,11 @@ def _cards(payloads: DataFrame, source: str, card=("div", "card")) -> DataFrame:
     return df
 
 
-def card_articles(payloads: DataFrame, source: str = "listing", title=("a", "card-title"), date=("span", "card-date")) -> DataFrame:
+def card_articles(payloads: DataFrame, source: str = "listing", title=("a", "card-title"), date=("span", "card-date"),
+                  per_day: bool = False) -> DataFrame:
     """Per article card: the first title link and date element.  Cards need a
     non-empty title and href; the id is the MD5 of the absolute link; one row
-    per id, the last by page order winning."""
+    per id (and run date, if ``per_day``), the last by page order winning."""
     c = _cards(payloads, source)
     a = H.first_element(F.col("card"), *title)
     d = H.first_element(F.col("card"), *date)
@@ -153,15 +159,17 @@ def card_articles(payloads: DataFrame, source: str = "listing", title=("a", "car
     arts = arts.select(md5_hex(F.col("url")).alias("article_id"), "source", "title", "url",
                        dotted_local_timestamp(F.col("date_text")).alias("pub_date_local"), "date_text", "run_date", "seq", "cpos")
     arts = arts.withColumn("pub_date", F.when(F.col("pub_date_local").rlike(r"^\d{4}-\d{2}-\d{2}T"), F.col("pub_date_local")).otherwise(F.col("date_text")))
-    best = latest_per_key(arts, ["article_id"], [F.col("seq").desc(), F.col("cpos").desc()])
+    best = latest_per_key(arts, article_key(per_day), [F.col("seq").desc(), F.col("cpos").desc()])
     return best.select("article_id", "source", "title", "url", "pub_date", "run_date")
 
 
-def channel_articles(payloads: DataFrame, base_url: str = "https://msg.example/", run_date: str | None = None) -> DataFrame:
+def channel_articles(payloads: DataFrame, base_url: str = "https://msg.example/", run_date: str | None = None,
+                     per_day: bool = False) -> DataFrame:
     """Channel messages as articles: non-blank messages (of one local day when
     ``run_date`` is given, all days otherwise), first 200 characters as
     title, first 500 as description, local time at +05:00, detected
-    language; one row per message link hash, the last by ``seq``."""
+    language; one row per message link hash (and run date, if ``per_day``),
+    the last by ``seq``."""
     v = J.parse(F.col("body"))
     df = of_kind(payloads, "channel_message").select(
         "seq", "run_date", J.text(v, "$.channel").alias("channel"), J.text(v, "$.id").alias("id"),
@@ -175,7 +183,7 @@ def channel_articles(payloads: DataFrame, base_url: str = "https://msg.example/"
         F.substring("message", 1, 200).alias("title"), url.alias("url"), to_local_iso(F.col("ts")).alias("pub_date"),
         detect_language(F.col("message")).alias("language"), F.substring("message", 1, 500).alias("description"), "run_date", "seq",
     )
-    return latest_per_key(arts, ["article_id"], [F.col("seq").desc()]).drop("seq")
+    return latest_per_key(arts, article_key(per_day), [F.col("seq").desc()]).drop("seq")
 
 
 def stack_quotes(wide: DataFrame, tickers: list[str], fields: dict[str, str] | None = None) -> DataFrame:
@@ -196,12 +204,11 @@ def stack_quotes(wide: DataFrame, tickers: list[str], fields: dict[str, str] | N
 
 
 def company_profiles(payloads: DataFrame, source: str = "company_profile") -> DataFrame:
-    """Company profile answers projected to the snapshot fields; absent keys are null."""
+    """Company profile answers as snapshot rows; a field that is absent or of another type is null."""
     v = J.parse(F.col("body"))
     df = of_kind(payloads, source).where(J.is_object(v))
+    texts = {c: J.string(v, f"$.{c}").alias(c) for c in ("symbol", "shortName", "sector", "industry", "country", "currency")}
     return df.select(
-        J.text(v, "$.symbol").alias("symbol"), J.text(v, "$.shortName").alias("shortName"), J.text(v, "$.sector").alias("sector"),
-        J.text(v, "$.industry").alias("industry"), J.text(v, "$.country").alias("country"),
-        F.try_variant_get(v, "$.marketCap", "bigint").alias("marketCap"), J.text(v, "$.currency").alias("currency"),
-        F.col("run_date").cast("string").alias("run_date"),
+        *[texts[c] for c in ("symbol", "shortName", "sector", "industry", "country")], J.whole(v, "$.marketCap").alias("marketCap"),
+        texts["currency"], F.col("run_date").cast("string").alias("run_date"),
     )

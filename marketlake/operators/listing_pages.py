@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from datetime import datetime
 from html.parser import HTMLParser
 from urllib.parse import urlsplit
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.dates import RU_MONTHS
 from marketlake.functions.text import md5_hex
 from marketlake.operators.common import latest_per_key
+from marketlake.operators.feeds import article_key
 
 #: Types of legal acts, in the order in which a description is searched for them, and the type of all others.
 ACT_TYPES, OTHER_ACT = ("постановление", "приказ", "закон", "кодекс"), "акт"
@@ -80,18 +82,24 @@ class _Reader(HTMLParser):
             closed = closed.parent
         self.at = closed.parent or self.at
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip sections such as ``<![if ...]>`` like a comment, as browsers do."""
+        end = self.rawdata.find(">", i)
+        return len(self.rawdata) if end < 0 else end + 1
+
     def handle_data(self, data: str) -> None:
         self.at.content.append(data)
 
 
 def read_page(body: str | None) -> Element:
-    """The page's root element."""
+    """The page's root element; where the parser gives up on a page, it ends."""
     body = body or ""
     if body.rfind("<") > body.rfind(">"):
         body = body[: body.rfind("<")]
     reader = _Reader()
-    reader.feed(body)
-    reader.close()
+    with suppress(AssertionError):  # how the parser reports markup that it doesn't know
+        reader.feed(body)
+        reader.close()
     return reader.root
 
 
@@ -153,8 +161,8 @@ def _acts(page: Element, url: str | None) -> Iterator[dict]:
             yield {"title": link.text, "url": _absolute(link.href, url), "pub_date": date, "description": description, "doc_type": kind, "is_new": act.first("span", "status-new") is not None}
 
 
-def _articles(payloads: DataFrame, kind: str, read: Callable[[Element, str | None], Iterator[dict]], language: str, more: str = "") -> DataFrame:
-    """What ``read`` finds on all pages of a kind: one row per link, the last by ``seq`` and place on the page."""
+def _articles(payloads: DataFrame, kind: str, read: Callable[[Element, str | None], Iterator[dict]], language: str, more: str = "", per_day: bool = False) -> DataFrame:
+    """What ``read`` finds on all pages of a kind: one row per link (and run date, if ``per_day``), the last by ``seq`` and place on the page."""
     fields = "title string, url string, pub_date string" + more
     names = ["seq", "place", "run_date", "source", *[f.split()[0] for f in fields.split(", ")]]
 
@@ -169,20 +177,20 @@ def _articles(payloads: DataFrame, kind: str, read: Callable[[Element, str | Non
     pages = payloads.where(F.col("source") == kind).select("seq", "run_date", F.col("context")["source"].alias("source"), "url", "body")
     found = pages.mapInPandas(parse, f"seq long, place long, run_date date, source string, {fields}")
     dated = found.withColumn("pub_date", F.coalesce("pub_date", F.col("run_date").cast("string"))).withColumn("article_id", md5_hex(F.col("url")))
-    return latest_per_key(dated, ["article_id"], [F.col("seq").desc(), F.col("place").desc()]).withColumn("language", F.lit(language))
+    return latest_per_key(dated, article_key(per_day), [F.col("seq").desc(), F.col("place").desc()]).withColumn("language", F.lit(language))
 
 
-def dated_listing_articles(payloads: DataFrame) -> DataFrame:
+def dated_listing_articles(payloads: DataFrame, per_day: bool = False) -> DataFrame:
     """Stories of listing pages; one without a date has that of the story or header before it, else the run date."""
-    return _articles(payloads, "dated_listing", _stories, "en").select("article_id", "source", "title", "url", "pub_date", "language", "run_date")
+    return _articles(payloads, "dated_listing", _stories, "en", per_day=per_day).select("article_id", "source", "title", "url", "pub_date", "language", "run_date")
 
 
-def linked_articles(payloads: DataFrame) -> DataFrame:
+def linked_articles(payloads: DataFrame, per_day: bool = False) -> DataFrame:
     """News items that an exchange's pages link to, with the time that stands beside the link, else the run date."""
-    return _articles(payloads, "exchange_news", _exchange_news, "ru").select("article_id", "source", "title", "url", "pub_date", "language", "run_date")
+    return _articles(payloads, "exchange_news", _exchange_news, "ru", per_day=per_day).select("article_id", "source", "title", "url", "pub_date", "language", "run_date")
 
 
-def legal_documents(payloads: DataFrame) -> DataFrame:
+def legal_documents(payloads: DataFrame, per_day: bool = False) -> DataFrame:
     """Acts of legal portals; the date and the type of act are read from the description."""
-    acts = _articles(payloads, "legal_listing", _acts, "ru", ", description string, doc_type string, is_new boolean")
+    acts = _articles(payloads, "legal_listing", _acts, "ru", ", description string, doc_type string, is_new boolean", per_day)
     return acts.select("article_id", "source", F.lit("legal").alias("source_type"), "title", "url", "description", "pub_date", "doc_type", "is_new", "language", "run_date")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.operators.common import latest_per_key
+
 
 def quality_report(df: DataFrame, dataset: str, keys: list[str]) -> DataFrame:
     """Per column: the table's row count, the column's nulls (NaN is not
@@ -52,3 +54,26 @@ def bucket_news_history(raw: DataFrame, start: str, end: str, ranged_feeds=("bir
         "article_id", "feed", F.trunc(F.try_to_date("run_date", "yyyy-MM-dd"), "month").alias("pub_day"), "seq").where(F.col("pub_day").isNotNull())
     cols = ["article_id", "feed", F.col("pub_day").alias("bucket"), "seq"]
     return ranged.select(*cols).unionByName(listing.select(*cols)).unionByName(monthly.select(*cols))
+
+
+def news_history(raw: DataFrame, start: str, end: str, ranged_feeds=("birzha_news",), listing_feeds=("delovoy", "stepnoy"),
+                 monthly_feeds=("zakon_portal",), daily_feeds=("rss", "channel")) -> DataFrame:
+    """The landed articles under the day that a rebuilt history files them under, as ``run_date``.
+
+    The buckets are those of :func:`bucket_news_history`; feeds that are
+    fetched article by article keep their run date.  Lines of an article that
+    fall into one day are settled by ``seq``, then by their values, the greatest first.
+    """
+    day = F.try_to_date(F.substring("pub_date", 1, 10), "yyyy-MM-dd")
+    month = F.trunc(F.try_to_date("run_date", "yyyy-MM-dd"), "month")
+    bucket = F.when(F.col("feed").isin(*ranged_feeds) & day.between(F.lit(start).cast("date"), F.lit(end).cast("date")), day)
+    bucket = bucket.when(F.col("feed").isin(*listing_feeds), day).when(F.col("feed").isin(*monthly_feeds) & day.isNotNull(), month)
+    old = raw.where((F.col("article_id") != "") & bucket.isNotNull()).withColumn("run_date", bucket.cast("string"))
+    order = newest_line(raw.columns)
+    listed = latest_per_key(old.where(F.col("feed").isin(*listing_feeds)), ["article_id", "run_date"], order)
+    return listed.unionByName(old.where(~F.col("feed").isin(*listing_feeds))).unionByName(raw.where(F.col("feed").isin(*daily_feeds)))
+
+
+def newest_line(columns: list[str]) -> list[Column]:
+    """Order of landed lines: the largest ``seq`` first, then the greatest values column by column, nulls last."""
+    return [F.col("seq").desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in columns if c != "seq"]]

@@ -60,5 +60,6 @@ def december_requests(spark: SparkSession, root: str) -> DataFrame:
     return prices.month_requests(price_facts(spark, root), "2026-12-01", "2026-12-31")
 
 
-
-
+def article_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Fetched bodies of both payload tables, whose kinds differ."""
+    return raw(spark, root, "feed_payloads").unionByName(raw(spark, root, "site_payloads"))

@@ -5,68 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.operators import companies, feeds, macro, news, prices
-from marketlake.plans import layers
-from marketlake.plans.companies import merge_pending
-from marketlake.plans.news import append_pending_news
+from marketlake.operators import macro
+from marketlake.plans import layers, refresh
 from marketlake.session import new_run_folder
 from marketlake.sources import schemas, storage
 
 
-def full_refresh(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Run every stage in order and report the rows of each table written.
+def full_refresh(spark: SparkSession, root: str, warehouse: str | None = None, run_dates: list[str] | None = None) -> DataFrame:
+    """Load prices, macro values, companies and news through all layers, and report the rows of each stored table.
 
-    Bronze: exchange bars, indicator records with year-end policy rates, and
-    RSS, listing and channel articles parsed from the payloads.  Silver:
-    prices, companies, macro and news.  Gold, in dependency order: the
-    company dimension (type-2 merge), the country dimension, the price fact
-    (new keys only), the macro fact (replaced) and the article table (new
-    run dates only).  Rerunning into the same ``warehouse`` resumes and adds
-    no duplicates.
+    Each feed's silver is built from the bronze files just written, together
+    with the landed rows, and its gold table from that silver.  ``run_dates``
+    chooses the days; without it all days that aren't loaded yet are, so a
+    repeated run into the same ``warehouse`` resumes and adds nothing.
     """
     wh = warehouse or new_run_folder(spark, "warehouse")
-    payloads = layers.raw(spark, root, "feed_payloads")
-    written: list[tuple[str, str, DataFrame]] = []
-
-    bronze = f"{wh}/bronze"
-    rates = feeds.year_end_rates(feeds.rate_decisions(payloads))
-    for name, df in [
-        ("exchange_bars", feeds.exchange_bars(payloads)),
-        ("indicators", feeds.indicator_records(payloads).drop("seq", "pos").unionByName(rates)),
-        ("rss", feeds.rss_articles(payloads)),
-        ("listing", feeds.card_articles(payloads)),
-        ("channel", feeds.channel_articles(payloads)),
-    ]:
-        storage.write_bronze(df, bronze, name)
-        written.append(("bronze", name, spark.read.json(f"{bronze}/{name}")))
-
-    silver = {
-        "prices": (prices.silver_prices(layers.raw(spark, root, "bars_raw")), schemas.SILVER_PRICES),
-        "companies": (companies.silver_companies(layers.raw(spark, root, "company_snapshots")), schemas.SILVER_COMPANIES),
-        "macro": (macro.silver_macro(layers.raw(spark, root, "macro_raw")), schemas.SILVER_MACRO),
-        "news": (news.silver_news(layers.raw(spark, root, "news_raw"), layers.raw(spark, root, "lexicon_terms"), layers.AS_OF_NEWS),
-                 schemas.SILVER_NEWS),
+    raw = lambda name: layers.raw(spark, root, name)
+    gold = {
+        "fact_stock_prices": refresh.load_prices(spark, wh, raw("feed_payloads"), raw("bars_raw"), run_dates),
+        "fact_macro_indicators": refresh.load_macro(spark, wh, raw("feed_payloads"), raw("macro_raw"), run_dates),
+        "dim_company": refresh.load_companies(spark, wh, raw("site_payloads"), raw("company_snapshots"), run_dates),
+        "news_articles": refresh.load_news(spark, wh, layers.article_payloads(spark, root), raw("lexicon_terms"), run_dates, landed=raw("news_raw")),
     }
-    stored = {}
-    for name, (df, schema) in silver.items():
-        storage.write_silver(df, f"{wh}/silver/{name}")
-        stored[name] = storage.read_silver(spark, f"{wh}/silver/{name}", schema)
-        written.append(("silver", name, stored[name]))
-
-    gold = f"{wh}/gold"
-    dim = merge_pending(spark, f"{gold}/dim_company", stored["companies"])
-    written.append(("gold", "dim_company", dim))
-    storage.write_snapshot(macro.dim_country(stored["macro"]), f"{gold}/dim_country")
-    written.append(("gold", "dim_country", storage.read_snapshot(spark, f"{gold}/dim_country", schemas.DIM_COUNTRY)))
-    facts_path = f"{gold}/fact_stock_prices"
-    new = prices.fact_prices_new_rows(stored["prices"], storage.read_gold(spark, facts_path, schemas.FACT_PRICES), layers.LOAD_DATE)
-    storage.write_gold(new, facts_path, mode="append", cluster_by=["ticker", "date_key"])
-    written.append(("gold", "fact_stock_prices", storage.read_gold(spark, facts_path, schemas.FACT_PRICES)))
-    storage.write_snapshot(macro.fact_macro(stored["macro"], layers.LOAD_DATE), f"{gold}/fact_macro_indicators",
-                           cluster_by=["country_code", "indicator_name", "year"])
-    written.append(("gold", "fact_macro_indicators", storage.read_snapshot(spark, f"{gold}/fact_macro_indicators", schemas.FACT_MACRO)))
-    arts = append_pending_news(spark, f"{gold}/news_articles", stored["news"])
-    written.append(("gold", "news_articles", arts))
-
-    counts = [(layer, name, df.count()) for layer, name, df in written]
-    return spark.createDataFrame(counts, "layer string, table_name string, rows long").withColumn("warehouse", F.lit(wh))
+    silver = {"prices": schemas.SILVER_PRICES, "macro": schemas.SILVER_MACRO, "companies": schemas.SILVER_COMPANIES, "news": schemas.SILVER_NEWS}
+    silver = {name: storage.read_silver(spark, f"{wh}/silver/{name}", schema) for name, schema in silver.items()}
+    storage.write_snapshot(macro.dim_country(silver["macro"]), f"{wh}/gold/dim_country")
+    gold["dim_country"] = storage.read_snapshot(spark, f"{wh}/gold/dim_country", schemas.DIM_COUNTRY)
+    bronze = {name: spark.read.schema("run_date string").json(f"{wh}/bronze/{name}") for name in storage.list_dirs(spark, f"{wh}/bronze")}
+    tables = [(layer, name, df.count()) for layer, found in (("bronze", bronze), ("silver", silver), ("gold", gold)) for name, df in found.items()]
+    return spark.createDataFrame(tables, "layer string, table_name string, rows long").withColumn("warehouse", F.lit(wh))

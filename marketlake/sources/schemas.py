@@ -58,6 +58,7 @@ LANDED = {
     "company_snapshots": COMPANY_SNAPSHOTS,
     "macro_raw": MACRO_RAW,
     "feed_payloads": FEED_PAYLOADS,
+    "site_payloads": FEED_PAYLOADS,
     "report_index": REPORT_INDEX,
     "model_responses": MODEL_RESPONSES,
     "fundamentals_static": FUNDAMENTALS_STATIC,

@@ -13,6 +13,8 @@
 from __future__ import annotations
 
 import re
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,9 +50,10 @@ def _partitioned_writer(df: DataFrame, path: str):
 
     A table that does not exist yet has nothing to replace, so it is written
     directly; otherwise dynamic partition overwrite stages the new days and
-    swaps only those folders.
+    swaps only those folders.  Rows are brought together by day first, so a day
+    has one file, or a few of even size if it is large.
     """
-    w = df.write.partitionBy("run_date")
+    w = df.hint("rebalance", F.col("run_date")).write.partitionBy("run_date")
     if path_exists(df.sparkSession, path):
         return w.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     return w.mode("errorifexists")
@@ -89,6 +92,35 @@ def bronze_run_dates(spark: SparkSession, root: str, source: str) -> list[str]:
     return out
 
 
+def read_bronze_history(spark: SparkSession, root: str, sources: list[str], schema: str, days: list[str] | None = None) -> DataFrame:
+    """One scan over the stored days of several sources.
+
+    ``days`` selects run dates (only their folders are read); without it every
+    stored day is.  A source without files, on a day or at all, adds no rows.
+    """
+    stored = [read_bronze(spark, root, s, schema) for s in sources if path_exists(spark, f"{root.rstrip('/')}/{s}")]
+    history = reduce(DataFrame.unionByName, stored) if stored else spark.createDataFrame([], struct(schema))
+    return history if days is None else history.where(F.col("run_date").isin(days))
+
+
+# ---------------------------------------------------------------- progress of chained loads
+
+_PROGRESS = "layer string, days array<string>, malformed bigint"
+
+
+def finished_days(spark: SparkSession, path: str, layer: str) -> set[str]:
+    """Run dates that ``layer`` has finished, by the log at ``path``."""
+    if not path_exists(spark, path):
+        return set()
+    rows = spark.read.schema(_PROGRESS).parquet(path).where(F.col("layer") == layer)
+    return {r["day"] for r in rows.select(F.explode("days").alias("day")).distinct().collect()}  # bounded by the calendar
+
+
+def note_finished(spark: SparkSession, path: str, layer: str, days: list[str], malformed: int = 0) -> None:
+    """Note that ``layer`` holds the rows of ``days``, and how many fetched bodies could not be read."""
+    spark.createDataFrame([(layer, days, malformed)], _PROGRESS).write.mode("append").parquet(path)
+
+
 # ---------------------------------------------------------------- silver
 
 def write_silver(df: DataFrame, path: str) -> None:
@@ -97,14 +129,49 @@ def write_silver(df: DataFrame, path: str) -> None:
     _partitioned_writer(df, path).parquet(path)
 
 
-def read_silver(spark: SparkSession, path: str, schema: str, run_date: str | None = None) -> DataFrame:
-    """Read a silver table (all partitions, or one run date); absent reads as empty."""
+def replace_days(df: DataFrame, path: str, schema: str, keys: list[str]) -> None:
+    """Replace the run dates of ``df`` in a silver table that holds each key once, whatever day it comes from.
+
+    The row of the newest run date stays: a stored row that ``df`` revises
+    leaves the day it is in, and a row of ``df`` that is older than the stored
+    one isn't written.  Only the days of ``df`` and those that lose a row are
+    rewritten.  A day that loses all its rows keeps one without values, which
+    ``read_silver`` leaves out.
+    """
+    spark = df.sparkSession
+    if not path_exists(spark, path):
+        return write_silver(df, path)
+    loaded = _days(df)
+    others = spark.read.schema(schema).parquet(path).where(~_on(loaded))
+    held = others.select(*keys, F.col("run_date").alias("_stored"))
+    revised = held.join(df.select(*keys, "run_date"), keys).where("_stored < run_date")
+    left = _days(revised.select(F.col("_stored").alias("run_date")))
+    staying = others.where(_on(left)).join(revised.select(*keys), keys, "left_anti")
+    current = df.join(held.where(F.col("_stored") > F.lit(min(loaded, default=None))), keys, "left").where("_stored is null or run_date > _stored")
+    rows = current.select(*df.columns).unionByName(staying.select(*df.columns))
+    empty = spark.createDataFrame([(d,) for d in {*loaded, *left}], "run_date date").join(rows.select("run_date"), "run_date", "left_anti")
+    write_silver(rows.unionByName(empty, allowMissingColumns=True), path)
+
+
+def _days(df: DataFrame) -> list:
+    """The run dates of ``df``, of which there are as many as the calendar has at most."""
+    return [r["run_date"] for r in df.select("run_date").where("run_date is not null").distinct().collect()]
+
+
+def _on(days: list):
+    return F.coalesce(F.col("run_date").isin(days), F.lit(False))
+
+
+def read_silver(spark: SparkSession, path: str, schema: str, run_date: str | list[str] | None = None) -> DataFrame:
+    """Read a silver table (all partitions, or some run dates); absent reads as empty."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).parquet(path)
     if run_date is not None:
-        df = df.where(F.col("run_date") == F.lit(run_date).cast("date"))
-    return df.select(*struct(schema).names)
+        days = [run_date] if isinstance(run_date, str) else run_date
+        df = df.where(F.col("run_date").isin([date.fromisoformat(d) for d in days]))
+    names = struct(schema).names
+    return df.select(*names).na.drop("all", subset=[c for c in names if c != "run_date"])
 
 
 # ---------------------------------------------------------------- gold

@@ -58,3 +58,11 @@ def test_issuer_pages(spark):
             "<a href=\"/files/annual_2024.doc\">Annual report 2024</a>")
     got = catalog.issuer_site_reports(pages(spark, "issuer_page", [body], {"ticker": "AAAA"}), "issuer_page").collect()
     assert sorted((r.ticker, r.fiscal_year, r.source_url) for r in got) == [("AAAA", 2022, "https://site.example/files/group_2022.pdf"), ("AAAA", 2023, "https://site.example/files/cons_annual_2023.pdf")]
+
+
+def test_broken_pages_leave_the_others(spark):
+    """Markup that no parser knows, made up for the test, ends neither the job nor the page."""
+    good = "<p><a href='/news/show/a'>Alpha</a></p>"
+    broken = ["<![foo[x]]><a href='/news/show/b'>Beta</a>", "<![if x", "<!-- ", "<!doctype <x>", "\x00<a <b> </", "", None]
+    rows = listing_pages.linked_articles(pages(spark, "exchange_news", [*broken, good])).collect()
+    assert {r.title for r in rows} == {"Alpha", "Beta"}

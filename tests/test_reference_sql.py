@@ -2,14 +2,14 @@
 
 import pytest
 
-from marketlake.plans import companies, feeds, filings, geo, macro, news, prices, quality, sql_feeds, sql_filings, sql_macro, sql_news, sql_prices
+from marketlake.plans import companies, feeds, filings, geo, macro, news, prices, quality, refresh, sql_feeds, sql_filings, sql_macro, sql_news, sql_prices, sql_refresh
 from tests.compare import duck, rows_equal
 from tests.conftest import data_dir
 
 JOBS = {}
-for mod in (sql_prices, sql_macro, sql_news, sql_filings, sql_feeds):
+for mod in (sql_prices, sql_macro, sql_news, sql_filings, sql_feeds, sql_refresh):
     for name, sql in mod.ORACLES.items():
-        fn = next(getattr(m, name) for m in (prices, macro, companies, news, quality, geo, filings, feeds) if hasattr(m, name))
+        fn = next(getattr(m, name) for m in (prices, macro, companies, news, quality, geo, filings, feeds, refresh) if hasattr(m, name))
         JOBS[name] = (fn, sql)
 
 
