@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,12 +33,9 @@ def silver_companies(raw: DataFrame) -> DataFrame:
 def add_listing_stubs(silver: DataFrame, listed: DataFrame, country: str = "KZ", currency: str = "KZT") -> DataFrame:
     """Add a placeholder row for every listed ticker missing from a non-empty
     snapshot day."""
-    names = sorted(r["ticker"] for r in listed.select("ticker").where(F.col("ticker").isNotNull()).distinct().collect())
-    # The listed tickers are a short literal list; each snapshot day expands
-    # to them in place, so no join with a replicated table is needed.
-    days = silver.select("run_date").distinct()
-    wanted = days.select("run_date", F.explode(F.from_json(F.lit(json.dumps(names)), "array<string>")).alias("ticker"))
-    wanted = wanted.where(F.col("ticker").isNotNull())
+    # Every listed ticker expands to the snapshot days, of which there are as many as the calendar has at most.
+    days = silver.agg(F.collect_set("run_date").alias("d")).select("d").scalar()
+    wanted = listed.select("ticker").where(F.col("ticker").isNotNull()).distinct().select("ticker", F.explode(days).alias("run_date"))
     missing = wanted.join(silver.select("ticker", "run_date"), ["ticker", "run_date"], "left_anti")
     stubs = missing.select(
         "ticker", F.lit(None).cast("string").alias("shortName"), F.lit(None).cast("string").alias("sector"),

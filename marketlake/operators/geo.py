@@ -154,7 +154,7 @@ def enrich_flights(flights: DataFrame, airlines: DataFrame | None = None, ticker
         ticker = F.when(cs.startswith(p), F.lit(t)) if ticker is None else ticker.when(cs.startswith(p), F.lit(t))
     seen = F.col("seen_pos")
     return df.select(
-        *flights.columns, F.coalesce("_a3", "_a2").alias("airline"), F.col("squawk").isin(EMERGENCY_SQUAWKS).alias("emergency"),
+        *flights.columns, F.coalesce("_a3", "_a2").alias("airline"), F.coalesce(F.col("squawk").isin(EMERGENCY_SQUAWKS), F.lit(False)).alias("emergency"),
         (seen < 60).alias("live"),
         F.when(seen.isNull(), None).when(seen < 15, "fresh").when(seen < 90, "recent").when(seen < 3600, "stale").otherwise("lost").alias("age_band"),
         F.when(F.col("baro_rate") > 200, "climbing").when(F.col("baro_rate") < -200, "descending").otherwise("level").alias("vertical"),
@@ -176,13 +176,11 @@ def to_features(positions: DataFrame, lon: str = "lon", lat: str = "lat") -> Col
 def asset_news(features: DataFrame, companies: DataFrame, gold: DataFrame, k: int = 5) -> DataFrame:
     """For each asset linked to a ticker: its company name and the ticker's
     ``k`` newest tagged articles (one row per rank; a row of nulls when none)."""
-    from marketlake.operators.news import code_substrings
+    from marketlake.operators.news import tagged_companies
 
     assets = features.where(F.col("ticker").isNotNull()).select("layer", "feature_id", "ticker")
-    wanted = assets.select("ticker").distinct()
-    arts = gold.where(F.col("companies") != "").select(
-        "article_id", "title", "pub_date", "run_date", F.explode(code_substrings(F.col("companies"))).alias("ticker"))
-    arts = arts.join(wanted, "ticker", "left_semi").dropDuplicates(["ticker", "article_id", "run_date"])
+    arts = gold.select("article_id", "title", "pub_date", "run_date", "companies").join(tagged_companies(gold, assets), "companies").drop("companies")
+    arts = arts.dropDuplicates(["ticker", "article_id", "run_date"])
     top = top_k_per_key(arts, ["ticker"], [F.col("pub_date").desc_nulls_last(), F.col("article_id"), F.col("run_date")], k)
     names = companies.select("ticker", F.col("shortName").alias("company_name"))
     return assets.join(names, "ticker", "left").join(top, "ticker", "left").select(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import parse_pub_date
-from marketlake.operators.common import latest_per_key, spread, top_k_per_key
+from marketlake.operators.common import latest_per_key, top_k_per_key
 from marketlake.operators.tagging import Lexicon, tag_articles
 from marketlake.sources.schemas import NEWS_COLUMNS
 
@@ -57,12 +57,11 @@ def silver_news(raw: DataFrame, lexicon: DataFrame | Lexicon, as_of: str) -> Dat
     """Normalise, tag and deduplicate landed articles: one row per
     ``(article_id, run_date)``, the largest ``seq`` winning.
 
-    Tags are computed from the title and the source and type as landed.
+    Tags are computed from the title and the source and type as landed, for the
+    rows that stay.
     """
-    norm = spread(normalize_news(raw, as_of))
-    tagged = tag_articles(norm, lexicon, title="title", source="raw_source", source_type="raw_source_type")
-    best = latest_per_key(tagged, ["article_id", "run_date"], [F.col("seq").desc()] + tie_break(LANDED_TIE_COLUMNS))
-    return best.select(*NEWS_COLUMNS)
+    best = latest_per_key(normalize_news(raw, as_of), ["article_id", "run_date"], [F.col("seq").desc()] + tie_break(LANDED_TIE_COLUMNS))
+    return tag_articles(best, lexicon, title="title", source="raw_source", source_type="raw_source_type").select(*NEWS_COLUMNS)
 
 
 def append_news_batch(gold: DataFrame, batch: DataFrame, run_date: str, lookback_days: int | None = 14) -> DataFrame:
@@ -166,28 +165,31 @@ def code_substrings(codes: Column) -> Column:
     )
 
 
+def tagged_companies(gold: DataFrame, tickers: DataFrame) -> DataFrame:
+    """(companies, ticker): which of the ``tickers`` occur in each distinct company tag.
+
+    The substring test runs once per tag value, not per article; articles then
+    find their tickers by an equi-join on ``companies``.
+    """
+    tags = gold.where(F.col("companies") != "").select("companies").distinct()
+    return tags.select("companies", F.explode(code_substrings(F.col("companies"))).alias("ticker")).join(tickers.select("ticker").distinct(), "ticker")
+
+
 def news_around(gold: DataFrame, requests: DataFrame, days: int = 3, k: int = 20) -> DataFrame:
     """For each request ``(ticker, date)``, its ``k`` newest articles tagged
     with the ticker (substring of ``companies``) within ``days`` either side.
 
-    Band join as an equi-join: requests expand to their ``2*days+1`` days and
-    articles to the substrings of their company codes, then join on
-    ``(ticker, day)``.  Stored repeats of an article are kept.
+    Band join as an equi-join: requests expand to their ``2*days+1`` days, only
+    articles of these days are looked at, and they join on ``(ticker, day)``.
+    Stored repeats of an article are kept.
     """
-    arts = (
-        gold.where(F.col("companies").isNotNull() & (F.col("companies") != ""))
-        .select("article_id", "pub_date", "title", "source", "impact", "run_date", "companies")
-        .withColumn("day", F.to_date("pub_date"))
-        .withColumn("tkey", F.explode(code_substrings(F.col("companies"))))
-        .where(F.col("tkey") != "")
-    )
     req = (
         requests.select(F.upper("ticker").alias("ticker"), "date").distinct()
         .withColumn("day", F.explode(F.sequence(F.date_sub("date", days), F.date_add("date", days))))
     )
-    joined = req.join(arts, (req["ticker"] == arts["tkey"]) & (req["day"] == arts["day"])).select(
-        req["ticker"], req["date"], "article_id", "pub_date", "title", "source", "impact", "run_date"
-    )
+    arts = gold.select("article_id", "pub_date", "title", "source", "impact", "run_date", "companies").withColumn("day", F.to_date("pub_date"))
+    near = arts.join(req.select("day").distinct(), "day", "left_semi")
+    joined = near.join(tagged_companies(near, req), "companies").join(req, ["ticker", "day"])
     ranked = top_k_per_key(
         joined, ["ticker", "date"],
         [F.col("pub_date").desc_nulls_last(), F.col("article_id"), F.col("run_date")], k,
@@ -284,15 +286,16 @@ def resolve_briefings(responses: DataFrame, gold: DataFrame, days: int = 2, k: i
     An answer is keyed ``briefing-<yyyy-MM-dd>``; a bullet's integer ``ref``
     in ``[0, article_count)`` gets that article's url and source, any other
     ref gets empty strings.  An answer that is not a JSON object gives one
-    row with an error.
+    row with an error.  A key whose date isn't in the calendar belongs to no day
+    and is left out.
     """
     from marketlake.functions import jsonvalues as J
 
     ans = responses.where((F.col("kind") == "briefing") & F.col("report_id").rlike(r"^briefing-\d{4}-\d{2}-\d{2}$"))
     ans = ans.select(
-        F.to_date(F.substring("report_id", 10, 10)).alias("briefing_date"), "extracted_at",
+        F.try_to_date(F.substring("report_id", 10, 10), "yyyy-MM-dd").alias("briefing_date"), "extracted_at",
         J.parse(J.strip_code_fence(F.col("text"))).alias("v"),
-    ).withColumn("ok", J.is_object(F.col("v")))
+    ).where(F.col("briefing_date").isNotNull()).withColumn("ok", J.is_object(F.col("v")))
     sel = briefing_selections(gold, ans.select(F.col("briefing_date").alias("as_of")), days, k)
     counts = sel.groupBy(F.col("as_of").alias("briefing_date")).agg(F.count(F.lit(1)).cast("int").alias("article_count"))
 

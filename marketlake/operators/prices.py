@@ -78,6 +78,12 @@ def dim_date(spark: SparkSession, start: str = CALENDAR_START, end: str = CALEND
     )
 
 
+def trading_calendar(calendar: DataFrame, bars: DataFrame) -> DataFrame:
+    """The calendar with ``tickers_traded``: how many tickers have a bar on the day (0 when the markets were closed)."""
+    traded = bars.groupBy("date").agg(F.count_distinct("ticker").alias("tickers_traded"))
+    return calendar.join(traded, "date", "left").select(*calendar.columns, F.coalesce("tickers_traded", F.lit(0)).alias("tickers_traded"))
+
+
 def date_key(d: Column) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
@@ -170,10 +176,19 @@ def price_move(facts: DataFrame, requests: DataFrame, lookback_days: int = 5) ->
     )
 
 
-def month_requests(facts: DataFrame, start: str, end: str) -> DataFrame:
-    """Every ticker of the facts with every calendar day of ``[start, end]``."""
+def month_requests(bars: DataFrame, start: str, end: str) -> DataFrame:
+    """Every ticker of the bars with every calendar day of ``[start, end]``."""
     days = F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date")))
-    return facts.select("ticker").distinct().select("ticker", days.alias("date"))
+    return bars.select("ticker").distinct().select("ticker", days.alias("date"))
+
+
+def in_reach(facts: DataFrame, start: str, end: str, lookback_days: int = 5) -> DataFrame:
+    """The facts that price moves of days in ``[start, end]`` can need.
+
+    The bounds are on the key's date, so Spark applies them at the scan, before bars are deduplicated.
+    """
+    first = F.date_sub(F.lit(start).cast("date"), lookback_days)
+    return facts.where(F.col("date_key").between(date_key(first), date_key(F.lit(end).cast("date"))))
 
 
 TIMEFRAMES = {"30": 30, "90": 90, "365": 365, "all": None}

@@ -34,7 +34,8 @@ def company_history_rebuild(spark: SparkSession, root: str) -> DataFrame:
 def merge_pending(spark: SparkSession, table: str, silver: DataFrame, dates_per_merge: int | None = None) -> DataFrame:
     """Merge every snapshot day not yet in the dimension at ``table``.
 
-    Restartable: each merge writes a new snapshot and the next merge starts
+    The dimension is stored in buckets by ticker, and a merge rewrites those of
+    the tickers it brings.  Restartable: the next merge starts
     after the newest run date noted beside the table, so a stopped run resumes
     where it ended and re-merging a finished day changes nothing.  ``dates_per_merge``
     bounds the days per merge (``None``: all pending days in one merge).
@@ -42,7 +43,6 @@ def merge_pending(spark: SparkSession, table: str, silver: DataFrame, dates_per_
     noted = f"{table.rstrip('/')}-merged"
     spark.createDataFrame([], "run_date date").write.mode("append").parquet(noted)
     while True:
-        dim = storage.read_snapshot(spark, table, schemas.DIM_COMPANY)
         upto = spark.read.schema("run_date date").parquet(noted).agg(F.max("run_date")).first()[0]
         pending = silver if upto is None else silver.where(F.col("run_date") > F.lit(upto))
         if dates_per_merge is not None:
@@ -51,8 +51,8 @@ def merge_pending(spark: SparkSession, table: str, silver: DataFrame, dates_per_
                 pending = pending.where(F.col("run_date") < F.lit(days[dates_per_merge]))
         last = pending.agg(F.max("run_date")).first()[0]
         if last is None:
-            return dim
-        storage.write_snapshot(companies.merge_company_snapshots(dim, pending), table, cluster_by=["ticker", "valid_from"])
+            return storage.read_buckets(spark, table, schemas.DIM_COMPANY)
+        storage.merge_buckets(pending, table, schemas.DIM_COMPANY, "ticker", companies.merge_company_snapshots, ["ticker", "valid_from"])
         spark.createDataFrame([(last,)], "run_date date").write.mode("append").parquet(noted)
 
 

@@ -4,6 +4,7 @@ landed tables of one data folder.  Nothing here triggers a Spark job."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.operators import companies, macro, news, prices
 from marketlake.sources.tables import read_table
@@ -17,6 +18,11 @@ def raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def silver_bars(spark: SparkSession, root: str) -> DataFrame:
+    """All usable landed bars, revisions included."""
+    return prices.clean_bars(raw(spark, root, "bars_raw"))
+
+
 def silver_prices(spark: SparkSession, root: str) -> DataFrame:
     return prices.silver_prices(raw(spark, root, "bars_raw"))
 
@@ -55,9 +61,19 @@ def watchlist(spark: SparkSession, root: str) -> DataFrame:
     return raw(spark, root, "fundamentals_static").select("ticker")
 
 
+DECEMBER = ("2026-12-01", "2026-12-31")
+
+
 def december_requests(spark: SparkSession, root: str) -> DataFrame:
     """Every ticker of the price facts with every day of December 2026."""
-    return prices.month_requests(price_facts(spark, root), "2026-12-01", "2026-12-31")
+    bars = silver_bars(spark, root)  # a ticker has a fact if any of its bars is in the calendar
+    known = bars.where(F.col("date").between(F.lit(prices.CALENDAR_START).cast("date"), F.lit(prices.CALENDAR_END).cast("date")))
+    return prices.month_requests(known, *DECEMBER)
+
+
+def december_moves(spark: SparkSession, root: str) -> DataFrame:
+    """The price move of each of these requests."""
+    return prices.price_move(prices.in_reach(price_facts(spark, root), *DECEMBER), december_requests(spark, root))
 
 
 def article_payloads(spark: SparkSession, root: str) -> DataFrame:

@@ -23,8 +23,8 @@ def silver_prices_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_date_build(spark: SparkSession, root: str) -> DataFrame:
-    """The calendar dimension, 2000-01-01 to 2030-12-31."""
-    return prices.dim_date(spark)
+    """The calendar dimension, 2000-01-01 to 2030-12-31, with the trading days that the landed bars show."""
+    return prices.trading_calendar(prices.dim_date(spark), layers.silver_bars(spark, root))
 
 
 def fact_prices_load(spark: SparkSession, root: str) -> DataFrame:
@@ -50,8 +50,8 @@ def price_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_move(spark: SparkSession, root: str) -> DataFrame:
-    facts = layers.price_facts(spark, root)
-    return prices.price_move(facts, prices.month_requests(facts, "2026-12-01", "2026-12-31"))
+    """Close and change of every ticker on every day of December 2026."""
+    return layers.december_moves(spark, root)
 
 
 def period_range(spark: SparkSession, root: str) -> DataFrame:

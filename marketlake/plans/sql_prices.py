@@ -88,10 +88,11 @@ FROM ({SILVER_PRICES_SQL}) s
 GROUP BY ticker
 """
 
-DIM_DATE_SQL = r"""
+DIM_DATE_SQL = rf"""
 SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, CAST(d AS DATE) AS date, CAST(year(d) AS INTEGER) AS year,
        CAST(quarter(d) AS INTEGER) AS quarter, CAST(month(d) AS INTEGER) AS month, CAST(weekofyear(d) AS INTEGER) AS week,
-       CAST(dayofweek(d) + 1 AS INTEGER) AS day_of_week, dayofweek(d) IN (0, 6) AS is_weekend
+       CAST(dayofweek(d) + 1 AS INTEGER) AS day_of_week, dayofweek(d) IN (0, 6) AS is_weekend,
+       (SELECT count(DISTINCT ticker) FROM ({SILVER_PRICES_SQL}) s WHERE s.date = CAST(d AS DATE)) AS tickers_traded
 FROM range(TIMESTAMP '2000-01-01', TIMESTAMP '2031-01-01', INTERVAL 1 DAY) r(d)
 """
 

@@ -8,11 +8,14 @@
 * Snapshots: tables that a job rewrites from their own content are written as
   a new numbered version and read back from it; the version being read is
   never overwritten.
+* Bucketed tables: tables merged by key; a merge writes a new version of the
+  buckets it touches and leaves the others.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from datetime import date
 from functools import reduce
 
@@ -178,11 +181,14 @@ def read_silver(spark: SparkSession, path: str, schema: str, run_date: str | lis
 
 def write_gold(df: DataFrame, path: str, mode: str = "errorifexists", cluster_by: list[str] | None = None,
                partition_by: list[str] | None = None) -> None:
-    """Write (``errorifexists``) or append to a gold table; ``cluster_by``
-    sorts rows within each file so Parquet statistics skip row groups.
-    Tables that are replaced as a whole use :func:`write_snapshot` instead."""
+    """Write (``errorifexists``) or append to a gold table.
+
+    ``cluster_by`` cuts the rows into ranges of these columns, one file each, and
+    sorts them, so a filter on the first column reads few files and row groups.
+    Tables that are replaced as a whole use :func:`write_snapshot` instead.
+    """
     if cluster_by:
-        df = df.sortWithinPartitions(*cluster_by)
+        df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -247,6 +253,52 @@ def write_snapshot(df: DataFrame, path: str, cluster_by: list[str] | None = None
     return target
 
 
+# ---------------------------------------------------------------- bucketed tables
+
+#: Buckets of a table that is merged by key, unless its writer says otherwise.
+BUCKETS = 32
+
+
+def bucket_of(key: str, buckets: int = BUCKETS):
+    return F.pmod(F.hash(key), F.lit(buckets)).alias("bucket")
+
+
+def _newest_buckets(spark: SparkSession, path: str, below: int | None = None) -> dict[str, str]:
+    """Folder of each bucket's newest committed version, of those ``below`` a version if one is given."""
+    found = {}
+    for v in snapshot_versions(spark, path):
+        folder = f"{path.rstrip('/')}/v={v:08d}"
+        if (below is None or v < below) and is_committed(spark, folder):
+            found |= {name: f"{folder}/{name}" for name in list_dirs(spark, folder)}
+    return found
+
+
+def read_buckets(spark: SparkSession, path: str, schema: str, buckets: list[int] | None = None, below: int | None = None) -> DataFrame:
+    """The current rows of a bucketed table, or of some of its buckets; an absent table reads as empty."""
+    found = _newest_buckets(spark, path, below)
+    folders = [f for name, f in found.items() if buckets is None or int(name.removeprefix("bucket=")) in buckets]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def merge_buckets(batch: DataFrame, path: str, schema: str, key: str, merge: Callable[[DataFrame, DataFrame], DataFrame],
+                  cluster_by: list[str], version: int | None = None, buckets: int = BUCKETS) -> None:
+    """Bring a batch into a table that is stored in buckets by the hash of ``key``.
+
+    Only buckets that hold keys of the batch are read and written: ``merge``
+    gets their stored rows and the batch and returns their new rows, which a new
+    version of these buckets holds.  All other files stay as they are.  A
+    version that is committed already, as after a restart, isn't written again.
+    """
+    spark = batch.sparkSession
+    if version is None:
+        version = max(snapshot_versions(spark, path), default=-1) + 1
+    target = f"{path.rstrip('/')}/v={version:08d}"
+    touched = [r["bucket"] for r in batch.select(bucket_of(key, buckets)).distinct().collect()]  # at most one row a bucket
+    if touched and not is_committed(spark, target):
+        rows = merge(read_buckets(spark, path, schema, touched, version), batch).withColumn("bucket", bucket_of(key, buckets))
+        rows.repartition("bucket").sortWithinPartitions("bucket", *cluster_by).write.partitionBy("bucket").mode("append").parquet(target)
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` committed (its success marker exists)."""
     return path_exists(spark, f"{folder}/_SUCCESS")

@@ -60,52 +60,49 @@ def start_bars_to_silver(spark: SparkSession, landing: str, table: str, checkpoi
                          max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep the silver price table at ``table`` current from landed bar files.
 
-    Each micro-batch ``n`` reads the newest snapshot, merges the batch into
-    it and writes snapshot ``n + 1``; a retried batch rewrites the same
-    snapshot from the same input.  The stored rows keep their feed and landing
-    order so later merges apply the same preference.
+    The table is stored in buckets by ticker.  Micro-batch ``n`` merges its bars
+    into the buckets of their tickers and writes these as version ``n``; a
+    retried batch finds its version written.  The stored rows keep their feed
+    and landing order so later merges apply the same preference.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        def folder(v: int) -> str:
-            return f"{table.rstrip('/')}/v={v:08d}"
-
-        if storage.is_committed(spark, folder(batch_id + 1)):
-            return
-        base = [v for v in storage.snapshot_versions(spark, table) if v <= batch_id and storage.is_committed(spark, folder(v))]
-        stored = (spark.read.schema(SILVER_PRICES_STATE).parquet(folder(base[-1])) if base
-                  else spark.createDataFrame([], SILVER_PRICES_STATE))
-        merged = merge_bars(stored, prices.clean_bars(batch))
-        storage.write_snapshot(merged, table, cluster_by=["ticker", "date"], version=batch_id + 1)
+        storage.merge_buckets(prices.clean_bars(batch), table, SILVER_PRICES_STATE, "ticker", merge_bars, ["ticker", "date"], version=batch_id)
 
     return _start(_reader(spark, landing, schemas.BARS_RAW, glob, max_files_per_trigger), upsert, checkpoint, available_now)
 
 
 def read_silver_prices_state(spark: SparkSession, table: str) -> DataFrame:
-    return storage.read_snapshot(spark, table, SILVER_PRICES_STATE).select(*prices.PRICE_COLS)
+    return storage.read_buckets(spark, table, SILVER_PRICES_STATE).select(*prices.PRICE_COLS)
 
 
 # ------------------------------------------------------------------ first seen articles
 
 
+def _first_row(key, frames, state):
+    """The smallest row of an article that wasn't seen before, nothing of others."""
+    rows = pd.concat(frames)
+    if not state.exists:
+        state.update((True,))
+        yield rows.sort_values(["seq", *news.RAW_TIE_COLUMNS], na_position="last").head(1)
+
+
 def start_first_seen_articles(spark: SparkSession, landing: str, table: str, checkpoint: str, glob: str | None = None,
                               max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Emit each article id once, with its first landed row (smallest ``seq``).
 
-    Landing files arrive in ``seq`` order.  Batch ``n`` drops ids already
-    emitted by earlier batches and appends the rest under ``batch=n``; a
-    retried batch overwrites only its own folder.
+    Landing files arrive in ``seq`` order.  The state store keeps a mark for
+    every id seen, so a batch looks at its own rows only, and a restart goes on
+    from the marks of the last finished batch.  Batch ``n`` appends its articles
+    under ``batch=n``.
     """
+    rows = _reader(spark, landing, schemas.NEWS_RAW, glob, max_files_per_trigger).where(F.col("article_id") != "")
+    first = rows.groupBy("article_id").applyInPandasWithState(_first_row, schemas.NEWS_RAW, "seen boolean", "append", GroupStateTimeout.NoTimeout)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("article_id").isNotNull() & (F.col("article_id") != ""))
-        first = latest_per_key(rows, ["article_id"], [F.col("seq")] + news.tie_break(news.RAW_TIE_COLUMNS))
-        if storage.path_exists(spark, table):
-            seen = spark.read.schema(schemas.NEWS_RAW + ", batch bigint").parquet(table).where(F.col("batch") < batch_id)
-            first = first.join(seen.select("article_id"), "article_id", "left_anti")
-        _write_batch(first, f"{table}/batch={batch_id}")
-
-    return _start(_reader(spark, landing, schemas.NEWS_RAW, glob, max_files_per_trigger), emit, checkpoint, available_now)
+        _write_batch(batch, f"{table}/batch={batch_id}")
+
+    return _start(first, emit, checkpoint, available_now)
 
 
 def read_first_seen(spark: SparkSession, table: str) -> DataFrame:

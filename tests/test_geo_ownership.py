@@ -113,4 +113,4 @@ def test_flight_enrichment_rules(spark):
     got = {r.hex: (r.airline, r.emergency, r.live, r.age_band, r.vertical, r.ticker) for r in geo.enrich_flights(df).collect()}
     assert got["x"] == ("Kazcargo Express", True, True, "fresh", "climbing", "BRKA")
     assert got["y"] == ("Private", False, False, "stale", "level", None)
-    assert got["z"] == (None, None, False, "lost", "descending", None)
+    assert got["z"] == (None, False, False, "lost", "descending", None)

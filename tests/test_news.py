@@ -140,3 +140,11 @@ def test_gold_table_restarts_without_repeats(spark):
     again = append_pending_news(spark, table, s)
     assert sorted((r.article_id, r.run_date) for r in again.collect()) == sorted(
         (r.article_id, r.run_date) for r in news.gold_news_history(s).collect())
+
+
+def test_briefing_of_an_impossible_day(spark):
+    """An answer (made up for the test) whose key names no day is left out; the others are resolved."""
+    answers = [(f"briefing-2026-02-{d}", "briefing", '{"headline": "h", "kz_bullets": [{"text": "t", "ref": 0}]}', T(2026, 3, 1), "x") for d in (28, 30)]
+    gold = spark.createDataFrame([], schemas.SILVER_NEWS)
+    rows = news.resolve_briefings(spark.createDataFrame(answers, schemas.MODEL_RESPONSES), gold).collect()
+    assert [(r.briefing_date, r.url) for r in rows] == [(D(2026, 2, 28), "")]

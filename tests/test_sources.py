@@ -57,3 +57,26 @@ def test_geojson_files(spark):
 def test_schemas_parse(spark):
     for ddl in list(schemas.LANDED.values()) + [schemas.SILVER_NEWS, schemas.DIM_COMPANY, schemas.FACT_STATEMENTS]:
         assert schemas.struct(ddl).names
+
+
+def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
+    path, schema = str(tmp_path / "table"), "k string, v int"
+    newest = lambda stored, batch: stored.unionByName(batch).groupBy("k").agg(F.max("v").alias("v"))
+    merge = lambda rows, **kw: storage.merge_buckets(spark.createDataFrame(rows, schema), path, schema, "k", newest, ["k"], **kw)
+    merge([(f"k{i}", i) for i in range(500)])
+    first = set((tmp_path / "table").rglob("*.parquet"))
+    merge([("k1", 1000), ("new", 7)], version=5)
+    merge([("k1", 2000)], version=5)  # a version that is written already stays as it is
+    written = [f for f in (tmp_path / "table").rglob("*.parquet") if f not in first]
+    assert len(first) > 20 and len(written) <= 2
+    got = {r.k: r.v for r in storage.read_buckets(spark, path, schema).collect()}
+    assert got == {f"k{i}": i for i in range(500)} | {"k1": 1000, "new": 7}
+    merge([])
+    assert storage.read_buckets(spark, str(tmp_path / "none"), schema).count() == 0
+
+
+def test_clustered_table_has_a_range_of_keys_per_file(spark, tmp_path):
+    rows = spark.range(2000).select((F.col("id") % 100).alias("k"), "id")
+    storage.write_gold(rows, str(tmp_path / "gold"), cluster_by=["k", "id"])
+    files = spark.read.parquet(str(tmp_path / "gold")).withColumn("file", F.input_file_name())
+    assert files.where("k = 42").select("file").distinct().count() <= 2
