@@ -34,10 +34,13 @@ from pyspark.sql import functions as F
 from marketlake.llm.texts import saved, slices
 
 #: Records in a run, and compressed bytes of runs that one task reads.
-RUN_RECORDS, SHARE_BYTES = 1 << 22, 64 << 20
+RUN_RECORDS, SHARE_BYTES = 1 << 21, 64 << 20
 
 #: Words whose alignment a task remembers.
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 300_000
+
+#: Words encoded at once.
+NEW_WORDS = 20_000
 
 #: A single space between other characters: both tokenizers begin a token there, whatever surrounds it.
 _WORD_END = re.compile(r"(?<=\S) (?=\S)")
@@ -65,12 +68,14 @@ class Aligner:
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=piece_model)
         code = _byte_level()
-        entries = self.a.get_vocab(with_added_tokens=True)
-        self.a_bytes = {i: bytes(code[c] for c in entry) for entry, i in entries.items()}
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
+        entries = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size(with_added_tokens=True))]
+        self.a_bytes = [bytes(code[c] for c in entry) for entry in entries]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.a_sizes, self.b_sizes = (np.array([len(x) for x in held]) for held in (self.a_bytes, self.b_bytes))
         self.size_b = len(pieces)
         self.splits = not any("▁" in p.lstrip("▁") for p in pieces)  # no piece runs on into the next word
+        self.names = {end: np.array([f"{i}{end}" for i in range(max(len(entries), len(pieces)))], object) for end in ",|;"}
         self.known: dict[str, tuple | None] = {}
 
     def words(self, text: str) -> list[str]:
@@ -80,32 +85,42 @@ class Aligner:
         """For each distinct word its groups as text, numbers of A tokens, B tokens and groups, and its links; None if bytes are lost."""
         distinct = dict.fromkeys(words)
         if len(self.known) > KNOWN_WORDS:
-            self.known = {}
+            self.known = {w: self.known[w] for w in distinct if w in self.known}
         new = [w for w in distinct if w not in self.known]
-        if new:
-            for word, a, b in zip(new, self.a.encode_batch_fast([f" {w}" for w in new], add_special_tokens=False), self.b.encode(new, num_threads=1), strict=True):
-                self.known[word] = self._aligned(f" {word}".encode(), a.ids, b)
+        for at in range(0, len(new), NEW_WORDS):
+            self._learn(new[at : at + NEW_WORDS])
         return {w: self.known[w] for w in distinct}
 
-    def _aligned(self, data: bytes, a: list[int], b: list[int]) -> tuple | None:
-        if b"".join([self.a_bytes[i] for i in a]) != data or b"".join([self.b_bytes[i] for i in b]) != data:
-            return None
-        groups, links = [], []
-        i = j = first_a = first_b = 0
-        end_a, end_b = len(self.a_bytes[a[0]]), len(self.b_bytes[b[0]])
-        while True:
-            links.append(a[i] * self.size_b + b[j])
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
-                groups.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
-                if i == len(a):
-                    return ";".join(groups), len(a), len(b), len(groups), links
-                first_a, first_b = i, j
-            if step_a:
-                end_a += len(self.a_bytes[a[i]])
-            if step_b:
-                end_b += len(self.b_bytes[b[j]])
+    def _learn(self, words: list[str]) -> None:
+        """Align words, all at once: laid end to end, their ends are places where tokens of both tokenizers end."""
+        a = [e.ids for e in self.a.encode_batch_fast([f" {w}" for w in words], add_special_tokens=False)]
+        b = self.b.encode(words, num_threads=1)
+        good = []
+        for i, word in enumerate(words):
+            data = f" {word}".encode()
+            if b"".join([self.a_bytes[t] for t in a[i]]) == data == b"".join([self.b_bytes[t] for t in b[i]]):
+                good.append(i)
+            else:
+                self.known[word] = None
+        n_a, n_b = ([len(x[i]) for i in good] for x in (a, b))
+        a, b = (np.fromiter(chain.from_iterable(x[i] for i in good), np.int64) for x in (a, b))
+        ends_a, ends_b = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        last_a, last_b = np.isin(ends_a, ends_b), np.isin(ends_b, ends_a)
+        ends = np.union1d(ends_a, ends_b)  # between two of these ends, one A token and one B token share all bytes
+        links = (a[np.searchsorted(ends_a, ends)] * self.size_b + b[np.searchsorted(ends_b, ends)]).tobytes()
+        # the tokens as they are listed: group by group, A before B
+        begins_a, begins_b = (np.concatenate(([0], np.flatnonzero(last) + 1)) for last in (last_a, last_b))
+        listed = np.empty(len(a) + len(b), object)
+        listed[np.arange(len(a)) + begins_b[np.cumsum(last_a) - last_a]] = np.where(last_a, self.names["|"][a], self.names[","][a])
+        listed[np.arange(len(b)) + begins_a[np.cumsum(last_b) - last_b + 1]] = np.where(last_b, self.names[";"][b], self.names[","][b])
+        listed, groups, at, link = listed.tolist(), np.concatenate(([0], np.cumsum(last_a))).tolist(), 0, 0
+        done_a = 0
+        for i, own_a, own_b in zip(good, n_a, n_b, strict=True):
+            n_groups = groups[done_a + own_a] - groups[done_a]
+            n_links = own_a + own_b - n_groups
+            text = "".join(listed[at : at + own_a + own_b])[:-1]
+            self.known[words[i]] = (text, own_a, own_b, n_groups, links[8 * link : 8 * (link + n_links)])
+            at, link, done_a = at + own_a + own_b, link + n_links, done_a + own_a
 
 
 @lru_cache(maxsize=1)
@@ -176,14 +191,13 @@ def _encode(docs: DataFrame, byte_bpe: str, piece_model: bytes, parts: int, dige
             known = aligner.align(list(chain.from_iterable(texts)))
             texts = [words if all(known[w] for w in words) else [] for words in texts]
             index = {w: i for i, w in enumerate(known)}
-            records = [r or ("", 0, 0, 0, []) for r in known.values()]
+            records = [r or ("", 0, 0, 0, b"") for r in known.values()]
             words = np.fromiter((index[w] for w in chain.from_iterable(texts)), np.int64)
             owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-            n_links = np.array([len(r[4]) for r in records], np.int64)
-            links = np.fromiter(chain.from_iterable(r[4] for r in records), np.int64)
+            numbers = np.array([(r[1], r[2], r[3], len(r[4]) // 8) for r in records], np.int64).reshape(-1, 4)
+            n_links, links = numbers[:, 3], np.frombuffer(b"".join([r[4] for r in records]), np.int64)
             own = n_links[words]
             within = np.arange(own.sum()) - np.repeat(np.cumsum(own) - own, own)
-            numbers = np.array([(r[1], r[2], r[3], len(r[4])) for r in records], np.int64).reshape(-1, 4)
             sums = np.zeros((len(texts), 4), np.int64)
             np.add.at(sums, owner, numbers[words])
             groups = [";".join([known[w][0] for w in t]) for t in texts]
