@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from marketlake.llm.texts import light, matched, mixed, per_text, prefix_sums, saved, slices, span_hashes, text_buffer, word_bounds
+from marketlake.llm.texts import light, mixed, per_text, prefix_sums, saved, slices, span_hashes, text_buffer, word_bounds
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_lines")
 
@@ -29,8 +29,8 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 #: that because repetition in clean texts has a long tail.
 VECTOR = {"word_length": 0.05, "symbols": 0.05, "capitals": 0.08, "dup_lines": 0.1, "repeat_words": 0.1}
 
-#: Share of a group that the estimate rests on, refitting steps, documents that a group needs for its own estimate.
-BULK, STEPS, LEAST_ROWS = 0.75, 5, 200
+#: Share of a group that the estimate rests on, refitting steps, documents from which on a group's own estimate outweighs the wider one.
+BULK, STEPS, EVEN_ROWS = 0.75, 5, 200
 
 #: A document of the bulk's own distribution is rejected with this chance; at 1e-4 labelled clean documents get lost.
 CHANCE = 1e-5
@@ -144,40 +144,48 @@ def _inverse(covariance: pd.Series) -> pd.Series:
 
 
 def robust_estimates(rows: DataFrame) -> DataFrame:
-    """(group, center, spread, scale) for rows that have a group and the transformed statistics."""
+    """(group, center, spread, scale, held) for rows that have a group and the transformed statistics.
+
+    The small tables of a group's figures go to the rows, so a group of any size stays where it is.
+    """
     names = list(VECTOR)
-    medians = rows.groupBy("group").agg(*[F.percentile_approx(c, 0.5, 1000).alias(c) for c in names])
-    gaps = rows.join(medians.select("group", F.array(*names).alias("center")), "group")
+    medians = saved(rows.groupBy("group").agg(F.array(*[F.percentile_approx(c, 0.5, 1000) for c in names]).alias("center")))
+    gaps = rows.join(light(medians), "group")
     gaps = gaps.groupBy("group", "center").agg(*[F.percentile_approx(F.abs(F.col(c) - F.col("center")[i]), 0.5, 1000).alias(c) for i, c in enumerate(names)])
     flat = F.array(*[(F.col(a) * 1.4826) ** 2 if a == b else F.lit(0.0) for a in names for b in names])
     found = saved(gaps.select("group", "center", _inverse(flat).alias("spread")))
     for _ in range(STEPS):
         near = rows.join(light(found), "group").withColumn("distance", _distance())
-        limits = near.groupBy("group").agg(F.percentile_approx("distance", BULK, 1000).alias("limit"))
-        bulk = near.join(limits, "group").where("distance <= limit")
+        limits = saved(near.groupBy("group").agg(F.percentile_approx("distance", BULK, 1000).alias("limit")))
+        bulk = near.join(light(limits), "group").where("distance <= limit")
         moments = bulk.groupBy("group").agg(F.array(*[F.avg(c) for c in names]).alias("center"), F.array(*[F.covar_pop(a, b) for a in names for b in names]).alias("covariance"))
         found = saved(moments.select("group", "center", _inverse("covariance").alias("spread")))
-    last = rows.join(light(found), "group").groupBy("group").agg(F.percentile_approx(_distance(), BULK, 1000).alias("reach"))
-    return found.join(last, "group").select("group", "center", "spread", F.greatest(F.col("reach") / _chi_square(BULK), F.lit(1.0)).alias("scale"))
+    last = rows.join(light(found), "group").groupBy("group").agg(F.percentile_approx(_distance(), BULK, 1000).alias("reach"), F.count("*").alias("held"))
+    return found.join(last, "group").select("group", "center", "spread", F.greatest(F.col("reach") / _chi_square(BULK), F.lit(1.0)).alias("scale"), "held")
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", lang_col: str = "lang", source_col: str = "source", text_col: str = "text") -> DataFrame:
     """Statistics of each text, whether it fails a fixed limit, its distance from the bulk and whether it is kept.
 
     Fixed limits: at least 50 words, and at most half of them in repeated
-    three-word windows.  A language and source with few documents is judged
-    with the others of its language, and a rare language with all.  Nulls in
-    either column count as a value of their own, and a null text has no words.
+    three-word windows.  The distance is that from the bulk of the document's
+    language and source, mixed with those from the bulks of its language and of
+    all documents: the fewer documents a group has, the less its own estimate
+    counts, without a size at which it begins to.  Nulls in either column count
+    as a value of their own, and a null text has no words.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(source_col).alias("source"), F.col(text_col).cast("string").alias("text"))
     stats = saved(with_statistics(rows).withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")))
-    sizes = stats.where("not base_failed").groupBy("lang", "source").count()
-    by_lang = sizes.where(F.col("count") < LEAST_ROWS).groupBy("lang").agg(F.sum("count").alias("rest"))
-    own, others = F.to_json(F.struct("lang", "source")), F.to_json(F.struct("lang", F.lit(True).alias("others")))
-    group = F.when(F.col("count") >= LEAST_ROWS, own).when(F.col("rest") >= LEAST_ROWS, others).otherwise("all")
-    groups = saved(matched(sizes, by_lang, ["lang"]).select("lang", "source", group.alias("group")))
-    placed = _vector(matched(stats, light(groups), ["lang", "source"]))
-    found = light(saved(robust_estimates(placed.where("not base_failed"))))
-    judged = placed.join(found, "group", "left").withColumn("distance", _distance() / F.col("scale"))
-    kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= _chi_square(1 - CHANCE), F.lit(True))
-    return judged.select(F.col("id").alias(id_col), *STATISTICS[:5], "base_failed", kept.alias("kept"), "distance")
+    levels = {"own": F.to_json(F.struct("lang", "source", F.lit(2).alias("of"))), "wide": F.to_json(F.struct("lang", F.lit(1).alias("of"))), "all": F.lit("all")}
+    judged = _vector(stats)
+    each = judged.where("not base_failed").select(*VECTOR, F.explode(F.array(*levels.values())).alias("group"))
+    found = light(saved(robust_estimates(saved(each))))
+    distance = F.lit(0.0)
+    for name in ("all", "wide", "own"):  # each narrower group takes its share of the distance
+        judged = judged.withColumn("group", levels[name]).join(found, "group", "left")
+        share = F.coalesce(F.col("held") / (F.col("held") + EVEN_ROWS), F.lit(0.0)) if name != "all" else F.lit(1.0)
+        narrow = F.coalesce(_distance() / F.col("scale"), F.lit(0.0))
+        judged = judged.withColumn(f"by_{name}", share * narrow + (1 - share) * distance).drop("group", *found.columns)
+        distance = F.col(f"by_{name}")
+    kept = ~F.col("base_failed") & (distance <= _chi_square(1 - CHANCE))
+    return judged.select(F.col("id").alias(id_col), *STATISTICS[:5], "base_failed", kept.alias("kept"), distance.alias("distance"))

@@ -56,3 +56,14 @@ def test_table_keeps_good_documents(spark):
     good, bad = [found[r.doc_id].kept for r in labels if r.quality == 1], [found[r.doc_id].kept for r in labels if r.quality == 0]
     assert sum(good) > 0.97 * len(good)
     assert sum(bad) < 0.5 * len(bad)
+
+
+def test_verdicts_change_smoothly_with_the_size_of_a_source(spark):
+    """One more document moves no other's distance by much, whatever size its source has reached. Texts are made up for the test."""
+    draw = random.Random(6)
+    text = lambda longest: "\n".join(" ".join("".join(draw.choices("abcdefghij", k=draw.randint(3, longest))) for _ in range(12)) for _ in range(10))
+    rows = [(i, text(7 if i % 2 else 12), "en", "a" if i % 2 else "b", None, None, None) for i in range(420)]
+    judge = lambda n: {r.doc_id: r.distance for r in rules.judge_quality(spark.createDataFrame([r for r in rows if r[3] == "b" or r[0] < 2 * n], SCHEMA)).collect()}
+    for n in (199, 200):
+        before, after = judge(n), judge(n + 1)
+        assert all(abs(after[i] - d) < 0.5 + 0.2 * d for i, d in before.items())
