@@ -2,7 +2,9 @@
 
 All shingles stand in one global order, the rare ones first.  A similar pair
 shares a shingle among the first fifth of both sets, so only these go into
-posting lists, which are built fragment by fragment of the order.  Candidates
+posting lists, which are built fragment by fragment of the order.  The place
+that the first shared shingle has in a set bounds the overlap from above, so a
+list keeps only members that can have a partner there.  Candidates
 from the lists are then verified the same way: sets are cut into fragments,
 each counts its part of a pair's overlap, and the parts are summed per pair.
 
@@ -69,6 +71,11 @@ def _least_overlap(n: np.ndarray, similarity: int) -> np.ndarray:
     return -(-n * similarity // 100)
 
 
+def _pair_overlap(n: np.ndarray, m: np.ndarray, similarity: int) -> np.ndarray:
+    """Shingles that similar sets of n and m have in common at least."""
+    return -(-(n + m) * similarity // (100 + similarity))
+
+
 def _postings(docs: DataFrame, levels: np.ndarray, similarity: int, fragments: int) -> DataFrame:
     """(list, class, n, other): posting lists with two classes or more; a list of just two is one row with both.
 
@@ -90,8 +97,9 @@ def _postings(docs: DataFrame, levels: np.ndarray, similarity: int, fragments: i
             for a, n, k, code in zip(begins.tolist(), sizes.tolist(), firsts.tolist(), signatures(members, begins).tolist(), strict=False):
                 if n and code not in seen:
                     seen.add(code)
-                    chosen = members[a : a + n][np.argpartition(order[a : a + n], k - 1)[:k]]
-                    held.append((chosen, np.full(k, code), np.full(k, n)))
+                    first = np.argpartition(order[a : a + n], k - 1)[:k]
+                    first = first[np.argsort(order[a : a + n][first])]
+                    held.append((members[a : a + n][first], np.full(k, code), (n << 32) + np.arange(k)))
             if sum(len(x[0]) for x in held) > 1 << 20:
                 yield from _packed(held, fragments, table.value, frequent)
                 held = []
@@ -103,7 +111,10 @@ def _postings(docs: DataFrame, levels: np.ndarray, similarity: int, fragments: i
 
 
 def _packed(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]], fragments: int, levels: np.ndarray, frequent: float) -> Iterator[pa.RecordBatch]:
-    """Postings by fragment of the order; those of frequent shingles are dealt by class, and their sizes are negative."""
+    """Postings by fragment of the order; those of frequent shingles are dealt by class, and their sizes are negative.
+
+    The lower half of a size holds the shingle's place in the set.
+    """
     if not held:
         return
     shingles, classes, sizes = (np.concatenate(x) for x in zip(*held, strict=True))
@@ -127,13 +138,15 @@ def _lists(similarity: int):
                 held += batch.column(name).to_pylist()
         shingles, classes, sizes = (np.frombuffer(b"".join(p), kind) for p, kind in zip(parts, (np.uint64, np.int64, np.int64), strict=True))
         hot = sizes < 0
-        yield _rows(shingles[hot].view(np.int64), classes[hot], -sizes[hot])
+        yield _rows(shingles[hot].view(np.int64), classes[hot], -sizes[hot] >> 32)
         shingles, classes, sizes = shingles[~hot], classes[~hot], sizes[~hot]
         order = np.lexsort((classes, sizes, shingles))
         shingles, classes, sizes = shingles[order], classes[order], sizes[order]
         new = np.ones(len(order), bool)
         new[1:] = (shingles[1:] != shingles[:-1]) | (classes[1:] != classes[:-1])
-        shingles, classes, sizes = shingles[new], classes[new], sizes[new]
+        shingles, classes, sizes, places = shingles[new], classes[new], sizes[new] >> 32, sizes[new] & 0xFFFFFFFF
+        held = _with_partner(shingles, sizes, places, similarity)
+        shingles, classes, sizes, places = shingles[held], classes[held], sizes[held], places[held]
         # members are in order of size: a gap that no similar pair can span ends a list
         apart = np.ones(len(shingles) + 1, bool)
         apart[1:-1] = (shingles[1:] != shingles[:-1]) | (100 * sizes[:-1] < similarity * sizes[1:])
@@ -141,13 +154,30 @@ def _lists(similarity: int):
         lengths = np.diff(cuts)
         keys = np.add.reduceat(mixed(classes.view(np.uint64)).view(np.int64), cuts[:-1]) if len(classes) else classes
         pairs = cuts[:-1][lengths == 2]
-        yield _rows(keys[lengths == 2], classes[pairs], sizes[pairs], classes[pairs + 1])
+        shared = _pair_overlap(sizes[pairs], sizes[pairs + 1], similarity)
+        open_pairs = (places[pairs] <= sizes[pairs] - shared) & (places[pairs + 1] <= sizes[pairs + 1] - shared)
+        pairs, pair_keys = pairs[open_pairs], keys[lengths == 2][open_pairs]
+        yield _rows(pair_keys, classes[pairs], sizes[pairs], classes[pairs + 1])
         longer = np.repeat(lengths > 2, lengths)
         yield _rows(np.repeat(keys, lengths)[longer], classes[longer], sizes[longer])
 
     return build
 
 
+def _with_partner(shingles: np.ndarray, sizes: np.ndarray, places: np.ndarray, similarity: int) -> np.ndarray:
+    """Which postings, in order of shingle and size, can be the first that a similar pair shares.
+
+    The smaller set of a pair has it early enough for the rest to hold the
+    overlap; a posting stays if such a set of its list is in reach.
+    """
+    none = np.zeros(min(len(sizes), 1), bool)
+    early = places <= sizes - _pair_overlap(sizes, sizes, similarity)
+    last = np.maximum.accumulate(np.where(early, np.arange(len(sizes)), -1))[:-1]
+    smaller = np.concatenate((none, (last >= 0) & (shingles[last] == shingles[1:]) & (100 * sizes[last] >= similarity * sizes[1:])))
+    larger = np.concatenate(((shingles[1:] == shingles[:-1]) & (100 * sizes[:-1] >= similarity * sizes[1:]), none))
+    return smaller | (early & larger)
+
+
 def _rows(lists: np.ndarray, classes: np.ndarray, sizes: np.ndarray, others: np.ndarray | None = None) -> pa.RecordBatch:
     other = pa.nulls(len(lists), pa.int64()) if others is None else pa.array(others)
     return pa.RecordBatch.from_arrays([pa.array(lists), pa.array(classes), pa.array(sizes), other], ["list", "class", "n", "other"])
@@ -198,6 +228,7 @@ def _compare(similarity: int, crossing: bool):
     """
 
     def compare(keys: tuple, table: pa.Table) -> pa.Table:
+        table = table.sort_by("class")  # so that lists with nearly the same members give the same pairs
         classes, sizes, label = (table.column(c).to_numpy() for c in ("class", "n", "label"))
         if crossing and (label == label[0]).all():
             return _PAIRS.empty_table()
@@ -238,8 +269,8 @@ def _blocks(lists: DataFrame) -> DataFrame:
     sizes = lists.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     dealt = lists.join(sizes, "list").withColumn("own", F.pmod(F.xxhash64("class"), F.col("blocks")))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with")
-    both = dealt.select("list", "class", "n", "label", "sketch", "own", "blocks", other).where("blocks = 1 or own <> with")
-    return both.select("list", "class", "n", "label", "sketch", F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j"))
+    both = dealt.select("list", "class", "label", "own", "blocks", other).where("blocks = 1 or own <> with")
+    return both.select("list", "class", "label", F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j"))
 
 
 def similar_classes(docs: DataFrame, similarity: int = SIMILARITY) -> tuple[DataFrame, DataFrame]:
@@ -250,8 +281,8 @@ def similar_classes(docs: DataFrame, similarity: int = SIMILARITY) -> tuple[Data
     twos = postings.where("other is not null").select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")).distinct()
     wanted = postings.select("class").union(postings.where("other is not null").select("other")).distinct()
     sketches = saved(class_sets(docs, members, wanted, _sketch, "sketch array<long>").dropDuplicates(["class"]))
-    lists = postings.where("other is null").select("list", "class").join(sketches, "class")
-    forest = _blocks(lists.withColumn("label", F.col("class"))).groupBy("list", "i", "j").applyInArrow(_compare(similarity, False), "a long, b long")
+    lists = postings.where("other is null").select("list", "class")
+    forest = _blocks(lists.withColumn("label", F.col("class"))).join(sketches, "class").groupBy("list", "i", "j").applyInArrow(_compare(similarity, False), "a long, b long")
     tried = saved(_near(twos, sketches, similarity).union(forest).distinct())
     # a pair that crosses components later on has near partners in the same list, so its sets are here as well
     compared = tried.select(F.explode(F.array("a", "b")).alias("class")).distinct()
@@ -260,8 +291,8 @@ def similar_classes(docs: DataFrame, similarity: int = SIMILARITY) -> tuple[Data
     roots = components(links)
     labelled = lists.join(roots.select(F.col("a").alias("class"), F.col("b").alias("root")), "class", "left").withColumn("label", F.coalesce("root", "class")).drop("root")
     mixed_lists = labelled.groupBy("list").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("list")
-    crossed = saved(labelled.join(mixed_lists, "list", "left_semi").select("list", "class", "label")).join(sketches, "class")
-    rest = _blocks(crossed).groupBy("list", "i", "j").applyInArrow(_compare(similarity, True), "a long, b long")
+    crossed = saved(labelled.join(mixed_lists, "list", "left_semi").select("list", "class", "label"))
+    rest = _blocks(crossed).join(sketches, "class").groupBy("list", "i", "j").applyInArrow(_compare(similarity, True), "a long, b long")
     more = _similar(rest.distinct().join(tried, ["a", "b"], "left_anti"), sets, similarity)
     return members, components(roots.union(more))
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from marketlake.session import ensure_checkpoint_dir
 
 #: Bytes of text that one numpy pass works on; longer single texts get a slice of their own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 #: White space between words: space, tab, newline, vertical tab, form feed, carriage return.
 WHITE_SPACE = b" \t\n\v\f\r"
