@@ -37,6 +37,21 @@ def test_mix_comes_near_its_targets(spark):
         assert all(r.taken in (0, r.size, 2 * r.size, 3 * r.size) for r in own)
 
 
+def test_documents_are_drawn_at_odds_in_proportion_to_their_length(spark):
+    rows = [(i, "w " * (40 if i % 2 else 10), "en", "a" if i < 6000 else "b", None, None, None) for i in range(8000)]
+    report = M.mix_report(spark.createDataFrame(rows, SCHEMA)).collect()
+    for source in (range(6000), range(6000, 8000)):
+        own = [r for r in report if r.doc_id in source]
+        assert sum(r.taken for r in own) == pytest.approx(own[0].target, abs=40)
+        copies = [r.taken // r["size"] for r in own]
+        least = min(copies)
+        odds = []
+        for size in (10, 40):
+            more = [c > least for c, r in zip(copies, own, strict=True) if r["size"] == size]
+            odds.append(sum(more) / (len(more) - sum(more)))
+        assert odds[1] / odds[0] == pytest.approx(4, rel=0.25)
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     report = M.mix_report(docs)
