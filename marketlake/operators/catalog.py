@@ -74,6 +74,15 @@ def filing_candidates(payloads: DataFrame) -> DataFrame:
                        F.col("date0").alias("filing_date"), lang.alias("language"))
 
 
+def all_candidates(filings: DataFrame, site_reports: DataFrame) -> DataFrame:
+    """Candidates of both sources; the filing list's row wins where both have a report.
+
+    Issuers' pages tell neither a report's filing date nor its language.
+    """
+    other = site_reports.join(filings.select("report_id"), "report_id", "left_anti")
+    return filings.unionByName(other, allowMissingColumns=True)
+
+
 def upsert_reports(catalog: DataFrame, candidates: DataFrame, as_of: str) -> DataFrame:
     """The catalog plus candidates whose id it lacks; existing rows are never changed."""
     new = candidates.join(catalog.select("report_id").distinct(), "report_id", "left_anti").select(

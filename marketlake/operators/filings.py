@@ -22,6 +22,12 @@ def parsed_answers(responses: DataFrame, kind: str) -> DataFrame:
     return responses.where(F.col("kind") == kind).withColumn("v", v).where(J.is_object(F.col("v")))
 
 
+def malformed_answers(responses: DataFrame) -> DataFrame:
+    """(kind, answers): how many answers of each kind are not a JSON object."""
+    whole = F.coalesce(J.is_object(J.parse(J.strip_code_fence(F.col("text")))), F.lit(False))
+    return responses.where(~whole).groupBy("kind").agg(F.count("*").alias("answers"))
+
+
 def catalog_keys(catalog: DataFrame) -> DataFrame:
     """One catalog row per report: the smallest ``(ticker, fiscal_year)``."""
     best = latest_per_key(catalog, ["report_id"], [F.col("ticker").asc_nulls_last(), F.col("fiscal_year").asc_nulls_last(),

@@ -53,6 +53,11 @@ def normalize_news(raw: DataFrame, as_of: str) -> DataFrame:
     )
 
 
+def landed_articles(raw: DataFrame, as_of: str) -> DataFrame:
+    """Normalised articles, one row per ``(article_id, run_date)``, the largest ``seq`` winning."""
+    return latest_per_key(normalize_news(raw, as_of), ["article_id", "run_date"], [F.col("seq").desc()] + tie_break(LANDED_TIE_COLUMNS))
+
+
 def silver_news(raw: DataFrame, lexicon: DataFrame | Lexicon, as_of: str) -> DataFrame:
     """Normalise, tag and deduplicate landed articles: one row per
     ``(article_id, run_date)``, the largest ``seq`` winning.
@@ -60,8 +65,7 @@ def silver_news(raw: DataFrame, lexicon: DataFrame | Lexicon, as_of: str) -> Dat
     Tags are computed from the title and the source and type as landed, for the
     rows that stay.
     """
-    best = latest_per_key(normalize_news(raw, as_of), ["article_id", "run_date"], [F.col("seq").desc()] + tie_break(LANDED_TIE_COLUMNS))
-    return tag_articles(best, lexicon, title="title", source="raw_source", source_type="raw_source_type").select(*NEWS_COLUMNS)
+    return tag_articles(landed_articles(raw, as_of), lexicon, title="title", source="raw_source", source_type="raw_source_type").select(*NEWS_COLUMNS)
 
 
 def append_news_batch(gold: DataFrame, batch: DataFrame, run_date: str, lookback_days: int | None = 14) -> DataFrame:

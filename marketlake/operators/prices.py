@@ -222,6 +222,22 @@ def last_trading_day(silver: DataFrame, as_of: str, window_days: int = 10) -> Da
     return agg.select("ticker", F.coalesce("_d", F.date_sub(a, 1)).alias("last_day"), F.col("_d").isNotNull().alias("had_bar"))
 
 
+def price_gaps(bars: DataFrame) -> DataFrame:
+    """Runs of a feed's trading days on which a ticker has no bar in it, between two days on which it has one.
+
+    A feed trades on the days on which any ticker has a bar there.  These days
+    are numbered, and a ticker's neighbouring bars whose numbers are apart have a gap between them.
+    """
+    in_feed = Window.partitionBy("feed").orderBy("date")
+    trading = bars.select("feed", "date").distinct().select(
+        "feed", "date", F.row_number().over(in_feed).alias("n"), F.lag("date").over(in_feed).alias("day_before"), F.lead("date").over(in_feed).alias("day_after"))
+    by_day = Window.partitionBy("feed", "ticker").orderBy("date")
+    placed = bars.select("feed", "ticker", "date").distinct().join(trading, ["feed", "date"])
+    gaps = placed.select("feed", "ticker", F.lag("day_after").over(by_day).alias("first_day"), F.col("day_before").alias("last_day"),
+                         (F.col("n") - F.lag("n").over(by_day) - 1).cast("bigint").alias("days"))
+    return gaps.where("days > 0")
+
+
 def quote_board(latest: DataFrame, watchlist: DataFrame, names: DataFrame) -> DataFrame:
     """Per watchlist ticker: name, latest close and intraday change (%)."""
     w = watchlist.select("ticker").distinct()

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.operators import companies
-from marketlake.plans import layers
+from marketlake.operators import companies, prices
+from marketlake.operators import company_pages as pages
+from marketlake.plans import filings, layers
 from marketlake.session import new_run_folder
 from marketlake.sources import schemas, storage
 
@@ -69,3 +70,12 @@ def current_companies(spark: SparkSession, root: str) -> DataFrame:
 
 def company_profile(spark: SparkSession, root: str) -> DataFrame:
     return companies.company_profile(layers.company_dim(spark, root))
+
+
+def company_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The page of every company: profile, latest price, yearly range, valuation, annual figures and newest articles."""
+    facts = layers.price_facts(spark, root)
+    return pages.company_pages(
+        prices.latest_prices(facts), company_profile(spark, root), prices.period_range(facts, "2026-12-31", {"365": 365}),
+        filings.valuation(spark, root), filings.annual_summary(spark, root), layers.gold_news(spark, root),
+    )

@@ -6,12 +6,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.operators import analytics, filings, flows, prices
+from marketlake.operators import analytics, catalog, filings, flows, prices
 from marketlake.plans import layers
 from marketlake.session import new_run_folder
 from marketlake.sources import schemas, storage
 
 
+FLOWS = ("report_id string, ticker string, fiscal_year bigint, pos int, source_label string, "
+         "target_label string, value double, currency string, units string, extracted_at timestamp")
+
+
 def _statements(spark: SparkSession, root: str) -> DataFrame:
     return filings.statement_rows(layers.raw(spark, root, "report_index"), layers.raw(spark, root, "model_responses"))
 
@@ -36,6 +40,44 @@ def statement_load(spark: SparkSession, root: str) -> DataFrame:
     return stored
 
 
+def load_filings(spark: SparkSession, warehouse: str, candidates: DataFrame, responses: DataFrame, as_of: str) -> DataFrame:
+    """Carry report candidates and landed answers through the catalog into the statements and flows under ``warehouse``.
+
+    Each step builds on what the one before stored and adds only what isn't
+    there yet, so a load that was stopped is completed by the next one, and a
+    repeated one adds nothing.  Missing EBITDA is filled before a statement is
+    stored.  ``balance_issues`` lists the stored statements that don't balance, and
+    ``malformed_answers`` counts those that could not be read.
+    """
+    tables = {name: f"{warehouse}/{name}" for name in ("dim_financial_reports", "fact_financial_statements", "fact_financial_flows", "balance_issues", "malformed_answers")}
+    reports = lambda: storage.read_snapshot(spark, tables["dim_financial_reports"], schemas.REPORT_INDEX)
+    statements = lambda: storage.read_gold(spark, tables["fact_financial_statements"], schemas.FACT_STATEMENTS)
+
+    storage.write_snapshot(catalog.upsert_reports(reports(), candidates, as_of), tables["dim_financial_reports"])
+    found = filings.fill_ebitda(filings.statement_rows(reports(), responses), responses).drop("filled")
+    new = found.join(statements().select("report_id", "extracted_at"), ["report_id", "extracted_at"], "left_anti").select(*found.columns)
+    storage.write_gold(new, tables["fact_financial_statements"], mode="append", cluster_by=["ticker", "fiscal_year"])
+
+    stored = storage.read_gold(spark, tables["fact_financial_flows"], FLOWS).select("report_id", "extracted_at", "pos")
+    links = filings.flow_rows(reports(), responses, statements())
+    links = links.join(stored, ["report_id", "extracted_at", "pos"], "left_anti").select(*links.columns)
+    storage.write_gold(links, tables["fact_financial_flows"], mode="append", cluster_by=["ticker", "fiscal_year"])
+
+    storage.write_snapshot(filings.mark_extracted(reports(), statements()), tables["dim_financial_reports"])
+    storage.write_snapshot(filings.balance_check(statements()).where("flagged"), tables["balance_issues"])
+    storage.write_snapshot(filings.malformed_answers(responses), tables["malformed_answers"])
+    return statements()
+
+
+def filings_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Statements of all catalogued reports, after newly listed ones have joined the stored catalog."""
+    out = new_run_folder(spark, "filings_refresh")
+    storage.write_snapshot(layers.raw(spark, root, "report_index"), f"{out}/dim_financial_reports")
+    listed = catalog.filing_candidates(layers.raw(spark, root, "feed_payloads"))
+    linked = catalog.issuer_site_reports(layers.raw(spark, root, "site_payloads"), "issuer_page")
+    return load_filings(spark, out, catalog.all_candidates(listed, linked), layers.raw(spark, root, "model_responses"), "2027-01-01T00:00:00Z")
+
+
 def latest_statements(spark: SparkSession, root: str) -> DataFrame:
     return _latest(spark, root).select(
         "report_id", "ticker", "fiscal_year", "quarter", "currency", "units", "revenue", "operating_profit", "ebitda",
@@ -46,8 +88,7 @@ def latest_statements(spark: SparkSession, root: str) -> DataFrame:
 def flow_load(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_folder(spark, "fact_financial_flows")
     storage.write_gold(_flows(spark, root), out, mode="append", cluster_by=["ticker", "fiscal_year"])
-    return storage.read_gold(spark, out, "report_id string, ticker string, fiscal_year bigint, pos int, source_label string, "
-                             "target_label string, value double, currency string, units string, extracted_at timestamp")
+    return storage.read_gold(spark, out, FLOWS)
 
 
 def mark_extracted(spark: SparkSession, root: str) -> DataFrame:

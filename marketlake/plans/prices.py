@@ -85,6 +85,16 @@ def daily_return_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return prices.return_quantiles(layers.silver_prices(spark, root))
 
 
+def price_gap_list(spark: SparkSession, root: str) -> DataFrame:
+    """Trading days missing from a feed, as the work list for a price backfill."""
+    return prices.price_gaps(layers.silver_bars(spark, root))
+
+
+def price_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly volatility, largest fall and sensitivity to its sector's index of every ticker."""
+    return studies.price_risk(layers.silver_prices(spark, root), layers.company_dim(spark, root))
+
+
 def sector_index_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily return and index level per sector, weighted by the market cap of the trading day before."""
     return studies.sector_index(layers.silver_prices(spark, root), layers.company_dim(spark, root))
