@@ -1,7 +1,8 @@
-"""What each keyword of a tagging lexicon does to the stored articles.
+"""Finding the keywords of a lexicon in texts, and what each keyword does to the stored articles.
 
-Texts find their keywords by a join on short fragments, so the work does not
-grow with the length of the lexicon times the number of texts.
+Keywords are filed under a fragment from their start, and texts find them by a
+join on their own fragments, so the work does not grow with the length of the
+lexicon times the number of texts.
 """
 
 from __future__ import annotations
@@ -9,14 +10,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Characters at the start of a keyword by which texts find it.
-FRAGMENT = 3
+#: Lengths of fragments; a keyword is filed under the longest that it fills.
+FRAGMENTS = (1, 2, 3, 6)
 
 
 def _fragments(text: Column) -> Column:
-    """Every run of one to ``FRAGMENT`` characters of the text."""
+    """Every run of characters of the text that has one of the lengths."""
     runs = lambda n: F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1))), lambda i: F.substring(text, i, F.lit(n)))
-    return F.array_distinct(F.concat(*[runs(n) for n in range(1, FRAGMENT + 1)]))
+    return F.array_distinct(F.concat(*[runs(n) for n in FRAGMENTS]))
+
+
+def keyword_hits(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The rows of ``texts`` (title, full, ...) beside each term whose keyword they hold, which is added as ``word`` too.
+
+    Both texts are in lower case and ``full`` starts with the title.  Terms of
+    kind ``authority`` are sought in ``full``, others in the title.
+    """
+    filed = F.greatest(F.lit(1), *[F.when(F.length("word") >= n, n) for n in FRAGMENTS])
+    terms = lexicon.where("keyword <> ''").distinct().withColumn("word", F.lower("keyword"))
+    near = texts.withColumn("fragment", F.explode(_fragments(F.col("full")))).join(terms.withColumn("fragment", F.substring("word", F.lit(1), filed)), "fragment")
+    return near.where(F.contains(F.when(F.col("kind") == "authority", F.col("full")).otherwise(F.col("title")), "word")).drop("fragment")
 
 
 def _as_whole_word(text: Column, keyword: Column) -> Column:
@@ -33,13 +46,11 @@ def lexicon_audit(articles: DataFrame, lexicon: DataFrame) -> DataFrame:
     source.  A keyword without a hit has zeros.
     """
     terms = lexicon.where("keyword <> ''").select("kind", "keyword", "label").distinct()
-    sought = terms.withColumn("word", F.lower("keyword")).withColumn("fragment", F.substring("word", 1, FRAGMENT))
     title = F.lower(F.coalesce("title", F.lit("")))
     texts = articles.select("article_id", title.alias("title"), F.concat(title, F.lit(" "), F.lower(F.coalesce("source", F.lit("")))).alias("full")).distinct()
-    near = texts.withColumn("fragment", F.explode(_fragments(F.col("full")))).join(sought, "fragment")
     text = F.when(F.col("kind") == "authority", F.col("full")).otherwise(F.col("title"))
-    hits = near.withColumn("text", text).where(F.contains("text", "word"))
-    hits = hits.select("article_id", "full", "title", "kind", "label", F.struct("keyword", _as_whole_word(F.col("text"), F.col("word")).alias("whole")).alias("hit"))
+    hits = keyword_hits(texts, terms)
+    hits = hits.select("article_id", "full", "title", "kind", "label", F.struct("keyword", _as_whole_word(text, F.col("word")).alias("whole")).alias("hit"))
     tags = hits.groupBy("article_id", "full", "title", "kind", "label").agg(F.collect_set("hit").alias("hits"))
     each = tags.select("article_id", "kind", "label", (F.size("hits") == 1).alias("sole"), F.inline("hits"))
     per_article = each.groupBy("article_id", "kind", "label", "keyword").agg(F.bool_or("whole").alias("whole"), F.bool_or("sole").alias("sole"))

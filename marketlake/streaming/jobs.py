@@ -113,35 +113,21 @@ def read_first_seen(spark: SparkSession, table: str) -> DataFrame:
 
 # ------------------------------------------------------------------ daily counts
 
-COUNT_OUT = "source string, day date, articles long, rows long"
-COUNT_STATE = "rows long, ids array<string>"
-
-
-def _count_day(key, frames, state):
-    rows, ids = 0, set()
-    if state.exists:
-        rows, old = state.get
-        ids = set(old)
-    for pdf in frames:
-        rows += len(pdf)
-        ids.update(pdf["article_id"].dropna().tolist())
-    state.update((rows, sorted(ids)))
-    yield pd.DataFrame({"source": [key[0]], "day": [key[1]], "articles": [len(ids)], "rows": [rows]})
+ARTICLE_ROWS = "source string, day date, article_id string, rows bigint"
 
 
 def start_daily_counts(spark: SparkSession, landing: str, table: str, checkpoint: str, as_of: str,
                        glob: str | None = None, max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Distinct articles and cleaned rows per source and UTC publication day.
+    """Count cleaned rows per article, source and UTC publication day.
 
-    Rows are cleaned as in the silver news load.  State is kept per (source,
-    day): the row count and the day's article ids, so a late row updates its
-    day whenever it arrives.  Each batch appends the updated counts under
-    ``batch=n``; the newest row per key is the current count.
+    Rows are cleaned as in the silver news load.  The state store holds one
+    number per article, so the busiest day of a source is spread over all tasks, and a
+    late row updates its article whenever it arrives.  Each batch appends the
+    articles it changed under ``batch=n``; :func:`read_daily_counts` adds them up.
     """
     raw = _reader(spark, landing, schemas.NEWS_RAW, glob, max_files_per_trigger)
     clean = news.normalize_news(raw, as_of).select("source", F.to_date("pub_date").alias("day"), "article_id")
-    counted = clean.groupBy("source", "day").applyInPandasWithState(
-        _count_day, COUNT_OUT, COUNT_STATE, "update", GroupStateTimeout.NoTimeout)
+    counted = clean.groupBy("source", "day", "article_id").agg(F.count(F.lit(1)).alias("rows"))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, f"{table}/batch={batch_id}")
@@ -150,7 +136,10 @@ def start_daily_counts(spark: SparkSession, landing: str, table: str, checkpoint
 
 
 def read_daily_counts(spark: SparkSession, table: str) -> DataFrame:
-    if not storage.path_exists(spark, table):
-        return spark.createDataFrame([], COUNT_OUT)
-    df = spark.read.schema(COUNT_OUT + ", batch bigint").parquet(table)
-    return latest_per_key(df, ["source", "day"], [F.col("batch").desc()]).drop("batch")
+    """Distinct articles and rows per source and day; an article's rows only grow, so its largest count is the newest."""
+    if storage.path_exists(spark, table):
+        counts = spark.read.schema(ARTICLE_ROWS + ", batch bigint").parquet(table)
+    else:
+        counts = spark.createDataFrame([], ARTICLE_ROWS)
+    newest = counts.groupBy("source", "day", "article_id").agg(F.max("rows").alias("rows"))
+    return newest.groupBy("source", "day").agg(F.count("article_id").alias("articles"), F.sum("rows").alias("rows"))

@@ -2,6 +2,7 @@
 
 import datetime
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -35,11 +36,33 @@ def test_streams_read_tables_of_several_files(spark, tmp_path):
     assert streams.bars_stream_silver(spark, str(tmp_path)).exceptAll(whole).count() == 0
 
 
-def test_long_lists(spark):
-    terms = [("company", f"name{i:05d}x", f"T{i:05d}", None) for i in range(6000)] + [("positive", "grows", None, None)]
-    lexicon = tagging.Lexicon.from_table(spark.createDataFrame(terms, "kind string, keyword string, label string, weight int"))
-    title = spark.createDataFrame([("name00007x and name05999x grows",)], "t string")
-    assert title.select(tagging.label_set(F.col("t"), lexicon.labels["company"]), tagging.impact(F.col("t"), lexicon)).first()[:] == ("T00007,T05999", "positive")
+def test_long_lexicons_give_the_tags_of_plain_search(spark):
+    draw = random.Random(5)
+    word = lambda least, most: "".join(draw.choices("abcdé ж", k=draw.randint(least, most)))
+    kinds = [*tagging.TAG_KINDS, "positive", "negative", "authority"]
+    terms = [(draw.choice(kinds), word(5, 12).upper(), f"L{draw.randint(0, 3000)}", draw.randint(1, 5)) for _ in range(100_000)]
+    terms += [("company", "a", None, None), ("company", "", "none", None), (None, "a", "none", 9), ("positive", "ж", None, None), ("topic", "bc", "short", None)]
+    rows = [(i, word(0, 60), word(0, 20), draw.choice(["legal", "news", None])) for i in range(60)] + [(60, None, None, None), (61, "a", "", ""), (61, "a", "", "")]
+    articles = spark.createDataFrame(rows, "seq long, title string, source string, source_type string")
+    lexicon = spark.createDataFrame(terms, "kind string, keyword string, label string, weight int")
+    want = []
+    for seq, title, source, source_type in rows:
+        title = title or ""
+        full = f"{title} {source or ''}"
+        hits = [(k, la, w) for k, kw, la, w in terms if kw and kw.lower() in (full if k == "authority" else title)]
+        labels = [",".join(sorted({la for k, la, _ in hits if k == kind and la})) for kind in ("company", "sector", "country", "topic")]
+        good, bad = (any(k == kind for k, *_ in hits) for kind in ("positive", "negative"))
+        weight = max([2 if source_type == "legal" else 1, *[w for k, _, w in hits if k == "authority"]])
+        category = next((n for n, found in zip(("company", "sector", "country"), labels) if found), "general")
+        want.append((seq, *labels, "mixed" if good and bad else "positive" if good else "negative" if bad else "unknown", weight, source_type == "legal", category))
+    got = tagging.tag_articles(articles, lexicon).select("seq", *tagging.TAG_COLUMNS).collect()
+    assert sorted(map(tuple, got)) == sorted(want)
+    few = lexicon.where("keyword in ('a', 'ж', 'bc') or kind is null")
+    assert tagging.Lexicon.from_table(few) and not tagging.Lexicon.from_table(lexicon)
+    assert tagging.tag_articles(articles, few).columns == tagging.tag_articles(articles, lexicon).columns
+
+
+def test_long_ticker_lists(spark):
     silver = spark.createDataFrame([], "ticker string, shortName string, sector string, industry string, country string, marketCap bigint, currency string, run_date date")
     one = silver.union(spark.createDataFrame([("A", "A", None, None, None, 1, None, datetime.date(2026, 1, 1))], silver.schema))
     listed = spark.range(11000).select(F.format_string("L%05d", "id").alias("ticker"))

@@ -5,10 +5,13 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlake.operators import geo
 from marketlake.sources import files, schemas, storage
+from marketlake.sources.tables import read_table
+from tests.conftest import data_dir
 
 D = dt.date
 
@@ -80,3 +83,12 @@ def test_clustered_table_has_a_range_of_keys_per_file(spark, tmp_path):
     storage.write_gold(rows, str(tmp_path / "gold"), cluster_by=["k", "id"])
     files = spark.read.parquet(str(tmp_path / "gold")).withColumn("file", F.input_file_name())
     assert files.where("k = 42").select("file").distinct().count() <= 2
+
+
+def test_other_time_zones_are_refused(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        with pytest.raises(ValueError, match="New_York"):
+            read_table(spark, data_dir("sf0.001"), "bars_raw")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
