@@ -39,12 +39,6 @@ def flow_graph(flows: DataFrame) -> DataFrame:
     )
 
 
-def graph_links(graph: DataFrame) -> DataFrame:
-    return graph.select(*GRAPH, F.posexplode("links").alias("idx", "link")).select(
-        *GRAPH, "idx", F.col("link.source").alias("source"), F.col("link.target").alias("target"), F.col("link.value").alias("value")
-    )
-
-
 def line_item_classes(flows: DataFrame) -> DataFrame:
     labels = flows.select(F.col("source_label").alias("label")).union(flows.select(F.col("target_label").alias("label"))).distinct()
     return labels.select("label", classify_line_item(F.col("label")).alias("kind"))
@@ -88,19 +82,23 @@ def collapse_minor_flows(graph: DataFrame, share: float = 0.06) -> DataFrame:
         *GRAPH, "l.source", "l.target", "l.value")
 
 
+def _revenue(links: Column) -> Column:
+    """What leaves the nodes of one graph that nothing flows into."""
+    targets = F.transform(links, lambda x: x["target"])
+    return _sum_values(F.filter(links, lambda x: ~F.array_contains(targets, x["source"])))
+
+
 def flow_totals(graph: DataFrame, share: float = 0.06) -> DataFrame:
     """Revenue, net income, costs, net margin and cost ratio per graph, each
     computed from the graph's own arrays."""
     links = F.col("links")
-    targets = F.transform(links, lambda x: x["target"])
-    revenue = _sum_values(F.filter(links, lambda x: ~F.array_contains(targets, x["source"])))
     c = F.col("collapsed")
     c_sources = F.transform(c, lambda x: x["source"])
     net_node = F.get(F.filter(F.col("nodes"), lambda n: is_net_profit_label(n)), 0)
     net_income = F.when(net_node.isNotNull(), _sum_values(F.filter(c, lambda x: x["target"] == net_node)))
     costs = _sum_values(F.filter(c, lambda x: ~F.array_contains(c_sources, x["target"]) & classify_line_item(x["target"]).isin("cost", "other")))
     base = graph.select(*GRAPH, "links", "nodes", collapsed_links(links, share).alias("collapsed"))
-    out = base.select(*GRAPH, revenue.alias("revenue"), net_income.alias("net_income"), costs.alias("costs"))
+    out = base.select(*GRAPH, _revenue(links).alias("revenue"), net_income.alias("net_income"), costs.alias("costs"))
     rev = F.when(F.col("revenue") != 0, F.col("revenue"))
     return out.select(*GRAPH, "revenue", "net_income", "costs", (F.lit(100.0) * F.col("net_income") / rev).alias("net_margin"),
                       (F.lit(100.0) * F.col("costs") / rev).alias("cost_ratio"))
@@ -109,8 +107,7 @@ def flow_totals(graph: DataFrame, share: float = 0.06) -> DataFrame:
 def flow_shares(graph: DataFrame, share: float = 0.06) -> DataFrame:
     """Each collapsed link and node as a percentage of its graph's revenue,
     with its line-item kind; a node's value is the larger of its inflow and outflow."""
-    totals = flow_totals(graph, share).select(*GRAPH, "revenue")
-    base = graph.select(*GRAPH, collapsed_links(F.col("links"), share).alias("c")).join(totals, GRAPH)
+    base = graph.select(*GRAPH, collapsed_links(F.col("links"), share).alias("c"), _revenue(F.col("links")).alias("revenue"))
     c = F.col("c")
     link_rows = F.transform(c, lambda x: F.struct(F.lit("link").alias("element"), x["source"].alias("source"), x["target"].alias("target"),
                                                   x["target"].alias("label"), x["value"].alias("value")))

@@ -144,7 +144,7 @@ def enrich_flights(flights: DataFrame, airlines: DataFrame | None = None, ticker
     if airlines is None:
         airlines = spark.createDataFrame(sorted(DEFAULT_AIRLINES.items()), "prefix string, airline string")
     prefixes = ticker_prefixes if ticker_prefixes is not None else DEFAULT_TICKER_PREFIXES
-    al = F.broadcast(airlines.select("prefix", "airline"))
+    al = airlines.select("prefix", "airline")
     cs = F.upper(F.col("callsign"))
     df = flights.withColumn("_p3", F.substring(cs, 1, 3)).withColumn("_p2", F.substring(cs, 1, 2))
     df = df.join(al.select(F.col("prefix").alias("_p3"), F.col("airline").alias("_a3")), "_p3", "left")

@@ -58,3 +58,15 @@ def test_listing_stubs(spark):
     out = companies.add_listing_stubs(s, listed).collect()
     stubs = sorted((r.ticker, r.run_date) for r in out if r.shortName is None)
     assert stubs == [("AAAA", D(2025, 1, 2)), ("ZZZZ", D(2025, 1, 1)), ("ZZZZ", D(2025, 1, 2))]
+
+
+def test_current_and_changed_companies(spark):
+    day, end = dt.date(2026, 1, 1), dt.date(9999, 12, 31)
+    versions = [("A", "s", 1, False), ("A", "s", 2, True), ("B", None, 5, True), ("C", "s", 5, True), ("D", "s", None, True), ("E", "s", 5, False)]
+    dim = spark.createDataFrame([(i, t, t, s, "i", "KZ", cap, "KZT", day, end, now) for i, (t, s, cap, now) in enumerate(versions)],
+                                "company_key long, ticker string, shortName string, sector string, industry string, country string, marketCap long, currency string, valid_from date, valid_to date, is_current boolean")
+    assert sorted((r.company_key, r.ticker, r.marketCap) for r in companies.current_companies(dim).collect()) == [(1, "A", 2), (2, "B", 5), (3, "C", 5), (4, "D", None)]
+    # A is as its current version, B gets a sector, C loses its value, D stays without one, E has no current version and F is new.
+    snapshot = [("A", "s", 2), ("B", "s", 5), ("C", "s", None), ("D", "s", None), ("E", "s", 6), ("F", "s", 1)]
+    rows = spark.createDataFrame([(t, t, s, "i", "KZ", cap, "KZT") for t, s, cap in snapshot], "ticker string, shortName string, sector string, industry string, country string, marketCap long, currency string")
+    assert {r.ticker for r in companies.changed_keys(dim, rows).collect()} == {"B", "C"}

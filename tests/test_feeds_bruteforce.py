@@ -1,5 +1,6 @@
 """Payload parsers against plain-Python parsers over every landed payload."""
 
+import datetime as dt
 import hashlib
 import json
 import re
@@ -104,3 +105,13 @@ def test_airborne_flights(spark):
                 want.add((r.seq, i, int((alt * 0.3048 + 0.5) // 1), (a.get("flight") or "").strip() or None))
     got = {(r.seq, r.pos, r.alt_m, r.callsign) for r in geo.airborne_flights(payloads).collect()}
     assert got == want
+
+
+def test_year_end_rate_is_that_of_the_last_decision(spark):
+    day = lambda y, m, d: dt.date(y, m, d)
+    run = day(2025, 6, 1)
+    rows = [(1, 0, day(2024, 3, 1), 14.75, run), (1, 2, day(2024, 11, 29), 15.25, run), (1, 1, day(2024, 11, 29), 15.0, run), (1, 3, day(2025, 3, 7), 16.5, run),
+            (1, 4, day(2026, 1, 1), 99.0, run), (1, 5, None, 98.0, run), (2, 0, day(2024, 1, 1), 9.0, run)]
+    decisions = spark.createDataFrame(rows, "seq long, pos int, decision_date date, rate double, run_date date")
+    got = sorted((r.date, r.value, r.country, r.indicator_name) for r in feeds.year_end_rates(decisions).collect())
+    assert got == [("2024", 9.0, "KZ", "interest_rate"), ("2024", 15.25, "KZ", "interest_rate"), ("2025", 16.5, "KZ", "interest_rate")]

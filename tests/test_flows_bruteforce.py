@@ -65,5 +65,17 @@ def test_against_python(spark):
         assert close(r.revenue, rev) and close(r.net_income, net) and close(r.costs, costs), r
     shares = flows.flow_shares(g).collect()
     assert {(r.ticker, r.fiscal_year) for r in shares} == set(graphs)
+    values = defaultdict(list)
     for r in shares:
         assert r.kind == kind(r.label)
+        revenue = totals(*graphs[(r.ticker, r.fiscal_year)])[0]
+        assert close(r.share_pct, 100 * r.value / revenue if revenue else None)
+        values[(r.ticker, r.fiscal_year)].append((r.element, r.source, r.target or "", round(r.value, 6)))
+    for key, (links, _) in graphs.items():
+        want, through = [], defaultdict(lambda: [0.0, 0.0])
+        for s, t, v in collapse(links):
+            want.append(("link", s, t, round(v, 6)))
+            through[s][0] += v
+            through[t][1] += v
+        want += [("node", n, "", round(max(v), 6)) for n, v in through.items()]
+        assert sorted(values[key]) == sorted(want), key
