@@ -84,9 +84,9 @@ def _folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="url-rules-")
 
 
-def candidates(host: str, path: str, lengths: list[int]) -> list[bytes]:
-    """Strings of all the rules that could cover a URL; ``lengths`` are those of the rules' paths."""
-    labels = host.split(".")
+def candidates(host: str, path: str, lengths: list[int], depth: int) -> list[bytes]:
+    """Strings of all the rules that could cover a URL; ``lengths`` are those of the rules' paths, ``depth`` the most labels of their hosts."""
+    labels = host.split(".")[-depth:]
     hosts = [".".join(labels[i:]) for i in range(len(labels))]
     return [(h + path[:n]).encode() for n in lengths if n <= len(path) for h in hosts if h]
 
@@ -105,6 +105,7 @@ def judge(urls: DataFrame, url_col: str = "url", rules: Iterable[tuple[str, str,
     spark: SparkSession = urls.sparkSession
     spark.sparkContext.addFile(os.path.join(_folder().name, name))
     lengths = sorted({len(path) for _, path, _ in rules})
+    depth = max((host.count(".") + 1 for host, *_ in rules), default=1)
     host, path = url_parts(F.col(url_col).cast("string"))
     rest = [c for c in urls.columns if c.lower() not in ("host", "path", "rule", "blocked")]
     rows = urls.select(F.struct(*[F.col(f"`{c}`") for c in rest]).alias("row"), host.alias("host"), path.alias("path"))
@@ -112,7 +113,7 @@ def judge(urls: DataFrame, url_col: str = "url", rules: Iterable[tuple[str, str,
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rule_array = _opened(name)
         for batch in batches:
-            asked = [candidates(h, p, lengths) for h, p in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist(), strict=True)]
+            asked = [candidates(h, p, lengths, depth) for h, p in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist(), strict=True)]
             hits = rule_array.find([s for each in asked for s in each])
             found, block, start = [], [], 0
             for each in asked:

@@ -38,3 +38,8 @@ def test_stored_strings_settle_equal_hashes(tmp_path, monkeypatch):
     found = held.find([b"cd/", b"ab/", b"xx/", b"e/", b""])
     assert found[2] == found[4] == -1
     assert [int(held.blocks[i]) for i in found[[0, 1, 3]]] == [0, 1, 1]
+
+
+def test_hosts_of_many_labels(spark):
+    urls = spark.createDataFrame([("http://" + "a." * 20_000 + "example.com/en/x",)] * 50, "url string")
+    assert {(r.rule, r.n) for r in U.judge(urls).select("rule", F.length("host").alias("n")).collect()} == {("example.com/en/", 40_011)}
