@@ -8,11 +8,9 @@ before, so a restart neither loses nor repeats rows.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from marketlake.operators import news, prices
 from marketlake.operators.common import latest_per_key
@@ -79,30 +77,32 @@ def read_silver_prices_state(spark: SparkSession, table: str) -> DataFrame:
 # ------------------------------------------------------------------ first seen articles
 
 
-def _first_row(key, frames, state):
-    """The smallest row of an article that wasn't seen before, nothing of others."""
-    rows = pd.concat(frames)
-    if not state.exists:
-        state.update((True,))
-        yield rows.sort_values(["seq", *news.RAW_TIE_COLUMNS], na_position="last").head(1)
+def _first_rows_of_new(batch: DataFrame) -> DataFrame:
+    """The smallest row of each article that a mark (``unseen``) in the batch names; marks sort before rows."""
+    w = Window.partitionBy("article_id").orderBy(F.col("unseen").desc(), F.col("seq"), *news.tie_break(news.RAW_TIE_COLUMNS))
+    marked = F.max("unseen").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = batch.withColumns({"_place": F.row_number().over(w), "_marked": marked})
+    return placed.where((F.col("_place") == 2) & F.col("_marked")).select(*schemas.struct(schemas.NEWS_RAW).names)
 
 
 def start_first_seen_articles(spark: SparkSession, landing: str, table: str, checkpoint: str, glob: str | None = None,
                               max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Emit each article id once, with its first landed row (smallest ``seq``).
 
-    Landing files arrive in ``seq`` order.  The state store keeps a mark for
-    every id seen, so a batch looks at its own rows only, and a restart goes on
-    from the marks of the last finished batch.  Batch ``n`` appends its articles
-    under ``batch=n``.
+    Landing files arrive in ``seq`` order.  The state store keeps every id seen
+    and nothing else, so a batch looks at its own rows only, and a restart goes on
+    from the ids of the last finished batch.  A batch gets its rows together
+    with a mark for each id that is new.  Batch ``n`` appends its articles under
+    ``batch=n``.
     """
     rows = _reader(spark, landing, schemas.NEWS_RAW, glob, max_files_per_trigger).where(F.col("article_id") != "")
-    first = rows.groupBy("article_id").applyInPandasWithState(_first_row, schemas.NEWS_RAW, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    marks = rows.select("article_id").dropDuplicates(["article_id"]).withColumn("unseen", F.lit(True))
+    marked = rows.withColumn("unseen", F.lit(False)).unionByName(marks, allowMissingColumns=True)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, f"{table}/batch={batch_id}")
+        _write_batch(_first_rows_of_new(batch), f"{table}/batch={batch_id}")
 
-    return _start(first, emit, checkpoint, available_now)
+    return _start(marked, emit, checkpoint, available_now)
 
 
 def read_first_seen(spark: SparkSession, table: str) -> DataFrame:

@@ -72,3 +72,20 @@ def test_first_seen_and_daily_counts(spark):
     clean = news.normalize_news(raw, layers.AS_OF_NEWS).select("source", F.to_date("pub_date").alias("day"), "article_id")
     exact = clean.groupBy("source", "day").agg(F.count_distinct("article_id").alias("articles"), F.count(F.lit(1)).alias("rows"))
     assert counts.count() == exact.count() and counts.exceptAll(exact).count() == 0
+
+
+def test_first_seen_needs_no_work_per_article_outside_spark(spark, capfd):
+    """Thousands of articles a second: rows are settled by Spark's own operators, and the folder is read as one source."""
+    run = tempfile.mkdtemp(prefix="first-seen-")
+    landing, table = os.path.join(run, "landing"), os.path.join(run, "first")
+    rows = lambda *r: spark.createDataFrame([(i, t, s, "rss", "2026-01-01") for i, t, s in r], "article_id string, title string, seq long, feed string, run_date string")
+    for batch in [rows(("a", "late", 2), ("a", "first", 1), ("a", "a tie", 1), ("", "none", 0), ("b", None, 3)), rows(("a", "again", 0), ("c", "new", 5), ("c", "newer", 6))]:
+        batch.coalesce(1).write.mode("append").parquet(landing)
+        query = jobs.start_first_seen_articles(spark, landing, table, os.path.join(run, "ckpt"))
+        query.awaitTermination()
+    assert {(r.article_id, r.title, r.seq) for r in jobs.read_first_seen(spark, table).collect()} == {("a", "a tie", 1), ("b", None, 3), ("c", "new", 5)}
+    assert jobs.read_first_seen(spark, table).count() == 3
+    assert len(query.lastProgress.sources) == 1
+    query.explain()
+    plan = capfd.readouterr().out
+    assert "Deduplicate" in plan and "Pandas" not in plan
