@@ -115,3 +115,12 @@ def test_year_end_rate_is_that_of_the_last_decision(spark):
     decisions = spark.createDataFrame(rows, "seq long, pos int, decision_date date, rate double, run_date date")
     got = sorted((r.date, r.value, r.country, r.indicator_name) for r in feeds.year_end_rates(decisions).collect())
     assert got == [("2024", 9.0, "KZ", "interest_rate"), ("2024", 15.25, "KZ", "interest_rate"), ("2025", 16.5, "KZ", "interest_rate")]
+
+
+def test_both_forms_of_wide_quotes_stack_alike(spark):
+    columns = spark.sql("SELECT date'2026-01-05' date, 1 `Open_A`, 2 `Close_A`, 3 `Open_B`, double(null) `Close_B`, 4 `Close_C`")
+    nested = spark.sql("SELECT date'2026-01-05' date, map('A', named_struct('Open', 1, 'Close', 2), 'B', named_struct('Open', 3, 'Close', null), 'C', named_struct('Open', null, 'Close', 4)) quotes")
+    want = {("2026-01-05", "A", 1.0, None, None, 2.0, None, None), ("2026-01-05", "C", None, None, None, 4.0, None, None)}
+    one, other = feeds.stack_quotes(columns, ["A", "B", "C"]), feeds.stack_quotes(nested)
+    assert one.dtypes == other.dtypes
+    assert {tuple(r) for r in one.collect()} == {tuple(r) for r in other.collect()} == want
