@@ -170,13 +170,11 @@ def reload_news_history(spark: SparkSession, warehouse: str, landed: DataFrame,
     stored history is what counts, so days that were stored earlier are kept.
     """
     history, silver = f"{warehouse}/history", f"{warehouse}/silver/news"
-    filed = quality.news_history(landed, start, end)
-    for feed in [r["feed"] for r in filed.select("feed").distinct().collect()]:  # the few feeds there are
-        storage.write_bronze(filed.where(F.col("feed") == feed), history, feed)
+    storage.write_bronze_sources(quality.news_history(landed, start, end), history, "feed")
     stored = storage.read_bronze_history(spark, history, storage.list_dirs(spark, history), schemas.NEWS_RAW)
     named = stored.where(F.col("title").isNotNull()).withColumn("_day", F.try_to_date("run_date", "yyyy-MM-dd"))
     lines = latest_per_key(named, ["article_id", "_day"], quality.newest_line(stored.columns)).drop("_day")
-    storage.write_silver(news.silver_news(lines, lexicon, as_of), silver)
+    storage.write_silver(news.tagged_news(news.normalize_news(lines, as_of), lexicon), silver)  # one line per article and day is left
     return storage.read_silver(spark, silver, schemas.SILVER_NEWS)
 
 

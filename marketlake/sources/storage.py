@@ -1,6 +1,6 @@
 """Table storage on any Spark file system path.
 
-* Bronze: NDJSON files, one folder per ``run_date``.
+* Bronze: compressed NDJSON files, one folder per ``run_date``.
 * Silver: Parquet partitioned by ``run_date``; a write replaces only the
   partitions it contains.
 * Gold: Parquet tables, overwritten or appended, sorted within files by their
@@ -48,15 +48,15 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 # ---------------------------------------------------------------- bronze
 
 
-def _partitioned_writer(df: DataFrame, path: str):
-    """Writer by ``run_date`` that replaces only the days present in ``df``.
+def _partitioned_writer(df: DataFrame, path: str, *above: str):
+    """Writer by ``run_date``, below the columns ``above`` if any, that replaces only the days present in ``df``.
 
     A table that does not exist yet has nothing to replace, so it is written
     directly; otherwise dynamic partition overwrite stages the new days and
     swaps only those folders.  Rows are brought together by day first, so a day
     has one file, or a few of even size if it is large.
     """
-    w = df.hint("rebalance", F.col("run_date")).write.partitionBy("run_date")
+    w = df.hint("rebalance", F.col("run_date")).write.partitionBy(*above, "run_date")
     if path_exists(df.sparkSession, path):
         return w.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     return w.mode("errorifexists")
@@ -65,7 +65,15 @@ def _partitioned_writer(df: DataFrame, path: str):
 def write_bronze(df: DataFrame, root: str, source: str) -> None:
     """Write records as NDJSON under ``root/source/run_date=<d>/``, replacing those days."""
     path = f"{root.rstrip('/')}/{source}"
-    _partitioned_writer(df, path).json(path)
+    _partitioned_writer(df, path).json(path, compression="gzip")
+
+
+def write_bronze_sources(df: DataFrame, root: str, source_col: str) -> None:
+    """Write the records of several sources in one job, those of each under ``root/of=<source>/run_date=<d>/``, replacing those days.
+
+    ``df`` is computed once, however many sources there are.  The folders ``of=<source>`` are read like any source's.
+    """
+    _partitioned_writer(df.withColumn("of", F.col(source_col)), root, "of").json(root, compression="gzip")
 
 
 def read_bronze(spark: SparkSession, root: str, source: str, schema: str, run_date: str | None = None) -> DataFrame:

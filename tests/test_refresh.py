@@ -120,3 +120,26 @@ def test_history_of_absent_days_and_feeds(spark, tmp_path):
     assert read(["2026-01-02", "2026-01-03"]) == [("a", "2026-01-02")] * 2
     assert len(read()) == 3
     assert storage.read_bronze_history(spark, str(tmp_path), ["none"], "k string, run_date string").count() == 0
+
+
+def test_history_is_computed_once_for_all_feeds(spark, tmp_path):
+    """However many feeds there are, the landed articles are read in one job, and an older history keeps its other days."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def reload(*rows):
+        news = spark.createDataFrame([(f, i, t, d, d, n) for f, i, t, d, n in rows], "feed string, article_id string, title string, pub_date string, run_date string, seq long")
+        news = spark.createDataFrame([], schemas.NEWS_RAW).unionByName(news, allowMissingColumns=True)
+        stored = refresh.reload_news_history(spark, str(tmp_path), news.mapInArrow(counted, news.schema), lexicon, "2025-01-01", "2025-12-31")
+        return {(r.article_id, r.title, str(r.run_date)) for r in stored.collect()}
+
+    lexicon = spark.createDataFrame([("topic", "oil", "t", None)], "kind string, keyword string, label string, weight int")
+    feeds = ["birzha_news", "delovoy", "stepnoy", "zakon_portal", "rss", "channel"]
+    first = [(f, f, "old", "2025-03-01", n) for n, f in enumerate(feeds)]
+    assert reload(*first) == {(f, "old", "2025-03-01") for f in feeds}
+    assert read.value <= 3 * len(first)  # one for each way of filing
+    assert reload(("rss", "rss", "new", "2025-03-01", 9), ("rss", "later", "x", "2025-03-02", 10)) == {(f, "new" if f == "rss" else "old", "2025-03-01") for f in feeds} | {("later", "x", "2025-03-02")}
