@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from marketlake.operators import company_pages as pages
 from marketlake.operators import keywords
 
@@ -15,7 +17,9 @@ def _alone(text, word):
     return any(not (i and text[i - 1].isalnum()) and not text[i + len(word) : i + len(word) + 1].isalnum() for i in places)
 
 
-def test_audit_matches_plain_search(spark):
+@pytest.mark.parametrize("short", [0, keywords.SHORT_LEXICON])
+def test_audit_matches_plain_search(spark, monkeypatch, short):
+    monkeypatch.setattr(keywords, "SHORT_LEXICON", short)
     want = {}
     for kind, word, label in {t for t in TERMS if t[1]}:
         found = [set(), set(), set()]
@@ -52,3 +56,14 @@ def test_company_pages(spark):
     assert [(a.fiscal_year, a.revenue_bn) for a in got["CCCC"].annual] == [(2025, 3.0), (2025, 2.0), (2024, 1.0)] and got["CCCC"].news == []
     newest = {r.ticker: r.news for r in pages.newest_articles(articles, latest, k=1).collect()}
     assert [n.article_id for n in newest["AAAA"]] == ["x"]
+
+
+def test_short_lexicon_needs_no_fragments(spark, monkeypatch):
+    """A short lexicon is tried on the texts as they are; both ways find the same."""
+    texts = spark.createDataFrame([("oil up", "oil up at ab"), ("", " "), ("ab", "ab x")], "title string, full string")
+    terms = spark.createDataFrame([("topic", "OIL", "o"), ("topic", "ab", "a"), ("authority", "ab", None), ("topic", "", "n")], "kind string, keyword string, label string")
+    found = lambda hits: sorted((r.title, r.kind, r.word) for r in hits.collect())
+    short = keywords.keyword_hits(texts, terms)
+    assert "Generate" not in short._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr(keywords, "SHORT_LEXICON", 1)
+    assert found(short) == found(keywords.keyword_hits(texts, terms)) == [("ab", "authority", "ab"), ("ab", "topic", "ab"), ("oil up", "authority", "ab"), ("oil up", "topic", "oil")]
