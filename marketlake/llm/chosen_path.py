@@ -143,7 +143,8 @@ def _pairs(dealt: DataFrame, sets: DataFrame, compare: Callable, similarity: int
                 a, b = (np.concatenate(x) for x in zip(*found, strict=True))
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
-    rows = dealt.join(sets.select("class", "n", "sketch"), "class").repartition("node", "i", "j").sortWithinPartitions("node", "i", "j")
+    # in order of class, so that the same sets give the same pairs in every node that they share
+    rows = dealt.join(sets.select("class", "n", "sketch"), "class").repartition("node", "i", "j").sortWithinPartitions("node", "i", "j", "class")
     return rows.mapInArrow(scan, "a long, b long").distinct()
 
 

@@ -2,6 +2,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlake.llm import chosen_path as C
 from marketlake.llm import queries
@@ -50,3 +51,13 @@ def test_crowd_that_only_its_origin_links(spark, monkeypatch):
 def test_odd_rows(spark):
     _check(odd_documents(spark))
     assert C.near_copies(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_nodes_with_the_same_copies_give_the_same_pairs(spark):
+    """Each pair's whole sets are sent to be confirmed, so there are no more pairs than a forest has, however many nodes hold the copies."""
+    sets = spark.range(40).selectExpr("id class", "300L n", f"cast(repeat('a', {C.SKETCH_BITS // 8}) as binary) sketch")
+    draw = random.Random(3)
+    rows = [(node, c, 0, 0) for node in range(6) for c in draw.sample(range(40), 40)]
+    dealt = spark.createDataFrame(rows, "node long, class long, i long, j long").coalesce(1)
+    pairs = C._pairs(dealt, F.broadcast(sets), C._forest, C.SIMILARITY).collect()
+    assert {(r.a, r.b) for r in pairs} == {(0, b) for b in range(1, 40)} and len(pairs) == 39
