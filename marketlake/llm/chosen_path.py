@@ -12,7 +12,10 @@ parent, as among near copies of one text.  Such a crowd is dealt in blocks, with
 a few of its sets in every block.  Within a block, parity sketches bound how
 different two sets are, and a spanning forest of the sets that may be similar is
 confirmed on whole sets.  Then the sets that are not linked with the largest part
-of their node are compared with all its other sets, so no link is lost by size.
+of their node are compared with all its other sets, so no link is lost by size:
+first each with the nearest one, which links most of them, then with all that are
+still apart.  Sketches grow with their sets, because the whole sets of every pair
+that they let through have to be sent.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,12 +39,22 @@ SIMILARITY = 85
 #: Independent trees, children that a set goes to from a node, and minwise tokens to choose from.
 TREES, BRANCHES, TOKENS = 3, 2, 16
 
-#: Sets that are compared at once, sets of a larger node that stand in all its blocks, bits of a parity sketch.
-BLOCK, SHARED, SKETCH_BITS = 2048, 16, 1024
+#: Sets that are compared at once, and sets of a larger node that stand in all its blocks.
+BLOCK, SHARED = 2048, 16
+
+#: Bits of a parity sketch: at least so many in all and for each member of the set, rounded up to a power of two.
+SKETCH_BITS, MEMBER_BITS = 1024, 4
 
 _MULTIPLIERS = np.random.default_rng(20240611).integers(1, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def _sketch(members: np.ndarray) -> bytes:
+    """For each slot, the parity of the number of members in it."""
+    bits = max(SKETCH_BITS, 1 << (MEMBER_BITS * len(members) - 1).bit_length()) if len(members) else SKETCH_BITS
+    slots = (members & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits(np.bincount(slots, minlength=bits) & 1 == 1).tobytes()
+
+
 def _described(docs: DataFrame) -> DataFrame:
     """(id, n, class, tokens, sketch) of every document: size and fingerprint of its set, minwise tokens and parity sketch."""
 
@@ -51,8 +65,7 @@ def _described(docs: DataFrame) -> DataFrame:
             for k, factor in enumerate(_MULTIPLIERS if len(filled) else ()):
                 least = np.minimum.reduceat(members * factor, begins[:-1][filled])
                 tokens[filled, k] = (least >> np.uint64(16)).astype(np.uint32).view(np.int32)
-            slots = (members & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
-            sketches = [np.packbits(np.bincount(slots[a:b], minlength=SKETCH_BITS) & 1 == 1).tobytes() for a, b in zip(begins[:-1], begins[1:], strict=True)]
+            sketches = [_sketch(members[a:b]) for a, b in zip(begins[:-1], begins[1:], strict=True)]
             lists = pa.ListArray.from_arrays(pa.array(np.arange(0, tokens.size + 1, TOKENS), pa.int32()), pa.array(tokens.ravel()))
             columns = [part.column("id"), pa.array(np.diff(begins)), pa.array(signatures(members, begins)), lists, pa.array(sketches, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["id", "n", "class", "tokens", "sketch"])
@@ -84,8 +97,7 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]
     """The rows of each (node, i, j), which stand together; a group may run on over batches."""
 
     def columns(table: pa.Table) -> dict[str, np.ndarray]:
-        own = {c: table.column(c).to_numpy() for c in table.column_names if c != "sketch"}
-        return own | {"sketch": np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(table.num_rows, -1)}
+        return {c: table.column(c).to_numpy() for c in table.column_names} | {"bytes": pc.binary_length(table.column("sketch")).to_numpy()}
 
     def cut(table: pa.Table) -> tuple[dict[str, np.ndarray], np.ndarray]:
         held = columns(table)
@@ -105,12 +117,24 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]
         yield columns(pa.Table.from_batches(rest))
 
 
+def _apart(own: bytes, sketches: np.ndarray) -> np.ndarray:
+    """In how many slots each of the ``sketches``, which are of one length, differs from ``own``; a longer one is folded to the shorter."""
+    one, many = np.frombuffer(own, np.uint64), np.frombuffer(b"".join(sketches), np.uint64).reshape(len(sketches), -1)
+    words = min(len(one), many.shape[1])
+    folded = [np.bitwise_xor.reduce(x.reshape(-1, x.shape[1] // words, words), axis=1) if x.shape[1] > words else x for x in (one[None], many)]
+    return np.bitwise_count(folded[0] ^ folded[1]).sum(axis=1, dtype=np.int64)
+
+
 def _near(group: dict[str, np.ndarray], i: int, others: np.ndarray, similarity: int) -> np.ndarray:
-    """Those of the ``others`` whose sketch and size allow that they are similar to set i."""
-    n, m = group["n"][others], group["n"][i]
+    """Those of the ``others`` whose sketch and size allow that they are similar to set i, the nearest first."""
+    m = group["n"][i]
+    others = others[100 * np.minimum(group["n"][others], m) >= similarity * np.maximum(group["n"][others], m)]
+    sizes, lengths, apart = group["n"][others] + m, group["bytes"][others], np.zeros(len(others), np.int64)
+    for length in np.unique(lengths):
+        apart[lengths == length] = _apart(group["sketch"][i], group["sketch"][others[lengths == length]])
     # |x - y| + |y - x| <= (|x| + |y|) (100 - s) / (100 + s) for similar sets, and parity can only hide differences
-    apart = np.bitwise_count(group["sketch"][others] ^ group["sketch"][i]).sum(axis=1, dtype=np.int64)
-    return others[(apart * (100 + similarity) <= (n + m) * (100 - similarity)) & (100 * np.minimum(n, m) >= similarity * np.maximum(n, m))]
+    near = np.flatnonzero(apart * (100 + similarity) <= sizes * (100 - similarity))
+    return others[near[np.argsort(apart[near] / sizes[near], kind="stable")]]
 
 
 def _forest(group: dict[str, np.ndarray], similarity: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -133,6 +157,12 @@ def _crossing(group: dict[str, np.ndarray], similarity: int) -> Iterator[tuple[i
         yield i, _near(group, i, others[group["label"][others] != group["label"][i]], similarity)
 
 
+def _nearest(group: dict[str, np.ndarray], similarity: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Of the pairs of ``_crossing``, the nearest one of each asking set."""
+    for i, hits in _crossing(group, similarity):
+        yield i, hits[:1]
+
+
 def _pairs(dealt: DataFrame, sets: DataFrame, compare: Callable, similarity: int) -> DataFrame:
     """Distinct pairs (a, b) of classes that ``compare`` finds in the groups (node, i, j) of ``dealt``."""
 
@@ -169,7 +199,6 @@ def _unconnected(nodes: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, members: DataFrame, similarity: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar."""
-    pairs = saved(pairs)
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
     sets = saved(class_sets(docs, members, wanted, lambda members: [(members.view(np.int64),)], "shingles array<long>"))
     own = lambda name: light(saved(pairs.select(F.col(name).alias("class")).distinct()))
@@ -195,8 +224,11 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     nodes = saved(_nodes(sets))
     tried = saved(_pairs(_in_blocks(nodes), sets, _forest, similarity))
     roots = components(_confirmed(tried, rows, members, similarity))
-    labels = roots.select(F.col("a").alias("class"), F.col("b").alias("label"))
-    more = _pairs(_unconnected(nodes, labels), sets, _crossing, similarity).join(tried, ["a", "b"], "left_anti")
-    roots = components(roots.union(_confirmed(more, rows, members, similarity)))
+    for compare in (_nearest, _crossing):
+        labels = roots.select(F.col("a").alias("class"), F.col("b").alias("label"))
+        more = saved(_pairs(_unconnected(nodes, labels), sets, compare, similarity).join(tried, ["a", "b"], "left_anti"))
+        if not more.isEmpty():
+            roots = components(roots.union(_confirmed(more, rows, members, similarity)))
+            tried = tried.union(more)
     found = component_ids(members, roots)
     return found.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))

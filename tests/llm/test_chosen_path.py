@@ -1,6 +1,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,3 +62,39 @@ def test_nodes_with_the_same_copies_give_the_same_pairs(spark):
     dealt = spark.createDataFrame(rows, "node long, class long, i long, j long").coalesce(1)
     pairs = C._pairs(dealt, F.broadcast(sets), C._forest, C.SIMILARITY).collect()
     assert {(r.a, r.b) for r in pairs} == {(0, b) for b in range(1, 40)} and len(pairs) == 39
+
+
+def test_long_texts_below_the_threshold_are_not_sent_to_be_confirmed(spark, monkeypatch):
+    """Copies of a long text that have some 75 percent in common: each pair let through would send two large sets."""
+    sent = []
+    confirmed = C._confirmed
+    monkeypatch.setattr(C, "_confirmed", lambda pairs, *rest: sent.append(pairs.count()) or confirmed(pairs, *rest))
+    draw = random.Random(4)
+    origin = [f"w{i}" for i in range(4000)]
+    rows = []
+    for i in range(40):
+        words = origin.copy()
+        for at in draw.sample(range(0, 4000, 5), 60):
+            words[at] = f"e{i}x{at}"
+        rows.append((i, " ".join(words), None, None, None, None, None))
+    found = _check(spark.createDataFrame(rows, SCHEMA).repartition(5))
+    assert len({f[3] for f in found}) == 40
+    assert sum(sent) == 0
+
+
+def test_sets_apart_from_the_largest_part_first_ask_the_nearest_one():
+    """All sets are alike but for one slot in the first; only one pair of each asking set is sent, and the nearest."""
+    sketches = np.array([bytes([k]) + bytes(C.SKETCH_BITS // 8 - 1) for k in (1, 0, 0, 1, 0)], object)
+    group = {"class": np.arange(5), "n": np.full(5, 300), "bytes": np.full(5, C.SKETCH_BITS // 8), "sketch": sketches, "asks": np.arange(5) < 1, "label": np.arange(5)}
+    assert [(i, hits.tolist()) for i, hits in C._crossing(group, C.SIMILARITY)] == [(0, [3, 1, 2, 4])]
+    assert [(i, hits.tolist()) for i, hits in C._nearest(group, C.SIMILARITY)] == [(0, [3])]
+
+
+def test_sketches_of_different_length_are_compared_slot_by_slot():
+    draw = np.random.default_rng(2)
+    common = draw.integers(0, 2**63, 250, dtype=np.uint64)
+    longer = np.concatenate((common, draw.integers(0, 2**63, 20, dtype=np.uint64)))
+    short, long = C._sketch(common), C._sketch(longer)
+    assert len(long) == 2 * len(short)
+    for own, other in ((short, long), (long, short)):
+        assert 10 < C._apart(own, np.array([other], object))[0] <= 20
